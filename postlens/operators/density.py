@@ -31,7 +31,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 EPS = 4.5
@@ -48,10 +48,6 @@ MAX_BLOCKS = 100_000
 # Points, blocks and tile pairs
 
 
-def _sq_dist(a: Column, b: Column) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, x: acc + x)
-
-
 def unique_points(vectors: DataFrame, numeric_dims: int) -> tuple[DataFrame, DataFrame]:
     """Collapse identical vectors: (uid, w, vec, num, cat) and the membership (id, uid).
 
@@ -98,30 +94,80 @@ def tiled_points(points: DataFrame, blocks: DataFrame) -> DataFrame:
     )
 
 
-def block_pairs(
-    blocks: DataFrame, bound: Column | None = None, ordered: bool = False, left_blocks: DataFrame | None = None
-) -> DataFrame:
-    """Candidate block pairs (a, b) with their exact tail distance ``lb`` (squared).
+def _block_arrays(blocks: DataFrame) -> dict[str, np.ndarray]:
+    """The block table as NumPy arrays sorted by block id (bounded by ``MAX_BLOCKS`` rows)."""
+    rows = blocks.select("block", "cat", "tiles", "bw", "lo", "hi").orderBy("block").collect()
+    if not rows:
+        return {"block": np.zeros(0, dtype=np.int64)}
+    return {
+        "block": np.array([r.block for r in rows], dtype=np.int64),
+        "cat": np.array([r.cat for r in rows], dtype=np.float64).reshape(len(rows), -1),
+        "tiles": np.array([r.tiles for r in rows], dtype=np.int32),
+        "bw": np.array([r.bw for r in rows], dtype=np.int64),
+        "lo": np.array([r.lo for r in rows], dtype=np.float64).reshape(len(rows), -1),
+        "hi": np.array([r.hi for r in rows], dtype=np.float64).reshape(len(rows), -1),
+    }
+
+
+BLOCK_PAIRS_DDL = "a bigint, ta int, b bigint, tb int"
+
+
+def _pair_frame(a: dict, rows: np.ndarray, left: np.ndarray, cols: np.ndarray) -> pd.DataFrame:
+    return pd.DataFrame({
+        "a": a["block"][left[rows]], "ta": a["tiles"][left[rows]],
+        "b": a["block"][cols], "tb": a["tiles"][cols],
+    })
+
 
-    With ``ordered`` every direction is listed; otherwise a <= b. ``bound``
-    filters on the lower bound; ``left_blocks`` (a ``block`` column) limits
-    the left side. The right side is the bounded block table, broadcast.
+def block_pairs(blocks: DataFrame, eps: float | None = None, k: int | None = None,
+                left_blocks: DataFrame | None = None) -> DataFrame:
+    """Candidate block pairs (a, ta, b, tb), computed without a join between block rows.
+
+    The block table is bounded by the product of the category counts, so it
+    is broadcast as arrays; each task takes a slice of left blocks and tests
+    them against every block with NumPy.
+
+    With ``eps``: unordered pairs (a <= b) whose tail distance is within eps.
+    With ``k``: ordered pairs from each left block to every block that can
+    hold one of its points' k nearest neighbours. The radius per left block
+    is an upper bound from the numeric boxes: the smallest box-to-box upper
+    distance at which the blocks already cover k posts.
     """
-    if left_blocks is not None:
-        blocks_left = blocks.join(F.broadcast(left_blocks.select("block").distinct()), "block")
-    else:
-        blocks_left = blocks
-    left = blocks_left.select(
-        F.col("block").alias("a"), F.col("cat").alias("ca"), F.col("tiles").alias("ta"),
-        F.col("lo").alias("loa"), F.col("hi").alias("hia"),
-    )
-    right = blocks.select(
-        F.col("block").alias("b"), F.col("cat").alias("cb"), F.col("tiles").alias("tb"), F.col("bw").alias("bwb"),
-        F.col("lo").alias("lob"), F.col("hi").alias("hib"),
-    )
-    cond = F.lit(True) if ordered else F.col("a") <= F.col("b")
-    pairs = left.join(F.broadcast(right), cond).withColumn("lb", _sq_dist(F.col("ca"), F.col("cb")))
-    return pairs.where(bound) if bound is not None else pairs
+    spark = blocks.sparkSession
+    arrays = _block_arrays(blocks)
+    if len(arrays["block"]) == 0:
+        return spark.createDataFrame([], BLOCK_PAIRS_DDL)
+    shared = spark.sparkContext.broadcast(arrays)
+    eps2 = None if eps is None else eps * eps
+    # Left blocks per NumPy step, so one step holds a few million tail entries.
+    step = max(1, 4_000_000 // max(1, arrays["cat"].size))
+
+    def compute(frames):
+        a = shared.value
+        for frame in frames:
+            left = np.searchsorted(a["block"], frame["block"].to_numpy())
+            for start in range(0, len(left), step):
+                part = left[start:start + step]
+                diff = a["cat"][part][:, None, :] - a["cat"][None, :, :]
+                lb = np.einsum("ijk,ijk->ij", diff, diff)
+                if eps2 is not None:
+                    keep = (lb <= eps2) & (a["block"][None, :] >= a["block"][part][:, None])
+                else:
+                    gap = np.maximum(np.abs(a["hi"][part][:, None, :] - a["lo"][None, :, :]),
+                                     np.abs(a["hi"][None, :, :] - a["lo"][part][:, None, :]))
+                    ub = lb + np.einsum("ijk,ijk->ij", gap, gap)
+                    order = np.argsort(ub, axis=1, kind="stable")
+                    covered = np.cumsum(a["bw"][order], axis=1)
+                    reach = (covered >= k).argmax(axis=1)
+                    has = covered[:, -1] >= k
+                    radius2 = np.where(has, np.take_along_axis(ub, order, axis=1)[np.arange(len(part)), reach], np.inf)
+                    keep = lb <= radius2[:, None]
+                rows, cols = np.nonzero(keep)
+                yield _pair_frame(a, rows, part, cols)
+
+    left = (left_blocks if left_blocks is not None else blocks).select("block").distinct()
+    parallelism = spark.sparkContext.defaultParallelism
+    return left.repartition(parallelism).mapInPandas(compute, BLOCK_PAIRS_DDL)
 
 
 def tile_pairs(pairs: DataFrame, symmetric: bool) -> DataFrame:
@@ -141,27 +187,36 @@ def tile_pairs(pairs: DataFrame, symmetric: bool) -> DataFrame:
 
 
 def pair_rows(left_points: DataFrame, right_points: DataFrame, tps: DataFrame) -> DataFrame:
-    """Rows (batch, pair, side, point columns...) for every tile pair; side 0 is the left tile.
+    """Rows (batch, pair, side, point columns, v0..vN) for every tile pair; side 0 is the left tile.
 
-    A tile paired with itself appears once, as side 0.
+    A tile paired with itself appears once, as side 0. Vectors travel as
+    plain double columns so Arrow hands them to NumPy without per-row
+    objects. Tile pairs are spread over batches, and batches over a fixed
+    number of partitions, so the Python work is parallel however small the
+    shuffle is.
     """
+    spark = tps.sparkSession
+    width = left_points.select(F.size("vec")).first()[0]
     n_pairs = tps.count()
-    batches = max(1, math.ceil(n_pairs / PAIRS_PER_BATCH))
-    left = left_points.join(
-        tps, (left_points["block"] == tps["a"]) & (left_points["tile"] == tps["i"])
-    ).select("pair", F.lit(0).alias("side"), *[left_points[c] for c in left_points.columns])
-    right = right_points.join(
-        tps.where(~F.col("same")), (right_points["block"] == tps["b"]) & (right_points["tile"] == tps["j"])
-    ).select("pair", F.lit(1).alias("side"), *[right_points[c] for c in right_points.columns])
-    return left.unionByName(right).withColumn("batch", F.pmod(F.col("pair"), F.lit(batches)))
+    parallelism = spark.sparkContext.defaultParallelism
+    batches = max(parallelism * 4, math.ceil(n_pairs / PAIRS_PER_BATCH))
 
+    def expand(points: DataFrame, side: int, cond) -> DataFrame:
+        keep = [points[c] for c in points.columns if c != "vec"]
+        return points.join(tps, cond(points)).select(
+            "pair", F.lit(side).alias("side"), *keep, *[points["vec"][i].alias(f"v{i}") for i in range(width)]
+        )
 
-# ---------------------------------------------------------------------------
-# NumPy kernels (run inside applyInPandas, one call per batch of tile pairs)
+    left = expand(left_points, 0, lambda p: (p["block"] == tps["a"]) & (p["tile"] == tps["i"]))
+    right = expand(
+        right_points, 1, lambda p: (p["block"] == tps["b"]) & (p["tile"] == tps["j"]) & ~tps["same"]
+    )
+    rows = left.unionByName(right).withColumn("batch", F.pmod(F.col("pair"), F.lit(batches)))
+    return rows.repartition(min(batches, parallelism * 4), "batch")
 
 
-def _matrix(values) -> np.ndarray:
-    return np.stack([np.asarray(v, dtype=np.float64) for v in values]) if len(values) else np.zeros((0, 0))
+# ---------------------------------------------------------------------------
+# NumPy kernels (run inside applyInPandas, one call per batch of tile pairs)
 
 
 def _sq_distances(x: np.ndarray, y: np.ndarray, chunk: int = 64) -> np.ndarray:
@@ -173,27 +228,48 @@ def _sq_distances(x: np.ndarray, y: np.ndarray, chunk: int = 64) -> np.ndarray:
     return out
 
 
-def _sides(group: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame, bool]:
-    left = group[group["side"] == 0]
-    right = group[group["side"] == 1]
-    if right.empty:
-        return left, left, True
-    return left, right, False
+class _Batch:
+    """A batch of tile pairs as NumPy arrays, with the row ranges of each pair's two sides."""
+
+    def __init__(self, frame: pd.DataFrame):
+        frame = frame.sort_values(["pair", "side"], kind="stable")
+        self.frame = frame
+        vcols = [c for c in frame.columns if c.startswith("v") and c[1:].isdigit()]
+        vcols.sort(key=lambda c: int(c[1:]))
+        self.x = frame[vcols].to_numpy(dtype=np.float64)
+        pair = frame["pair"].to_numpy()
+        self.side = frame["side"].to_numpy()
+        self.starts = np.flatnonzero(np.r_[True, pair[1:] != pair[:-1]]) if len(pair) else np.zeros(0, int)
+        self.ends = np.r_[self.starts[1:], len(pair)].astype(int)
+
+    def column(self, name: str) -> np.ndarray:
+        return self.frame[name].to_numpy()
+
+    def pairs(self):
+        """(left rows, right rows, same) per tile pair; a self-paired tile has right == left."""
+        for s, e in zip(self.starts.tolist(), self.ends.tolist()):
+            m = s + int(np.searchsorted(self.side[s:e], 1))
+            left = np.arange(s, m)
+            if m == e:
+                yield left, left, True
+            else:
+                yield left, np.arange(m, e), False
 
 
 def neighbour_count_kernel(eps: float):
     eps2 = eps * eps
 
-    def kernel(batch: pd.DataFrame) -> pd.DataFrame:
+    def kernel(frame: pd.DataFrame) -> pd.DataFrame:
+        b = _Batch(frame)
+        uid, w = b.column("uid"), b.column("w")
         uids, counts = [], []
-        for _, group in batch.groupby("pair", sort=False):
-            left, right, same = _sides(group)
-            within = _sq_distances(_matrix(left["vec"].values), _matrix(right["vec"].values)) <= eps2
-            uids.append(left["uid"].values)
-            counts.append(within @ right["w"].values)
+        for left, right, same in b.pairs():
+            within = _sq_distances(b.x[left], b.x[right]) <= eps2
+            uids.append(uid[left])
+            counts.append(within @ w[right])
             if not same:
-                uids.append(right["uid"].values)
-                counts.append(within.T @ left["w"].values)
+                uids.append(uid[right])
+                counts.append(within.T @ w[left])
         if not uids:
             return pd.DataFrame({"uid": pd.Series(dtype="int64"), "n": pd.Series(dtype="int64")})
         return pd.DataFrame({"uid": np.concatenate(uids), "n": np.concatenate(counts).astype("int64")})
@@ -210,26 +286,27 @@ def _k_smallest(d2: np.ndarray, weights: np.ndarray, k: int) -> list[list[float]
         return [[] for _ in range(d2.shape[0])]
     part = np.partition(expanded, take - 1, axis=1)[:, :take]
     part.sort(axis=1)
-    return [list(np.sqrt(r)) for r in part]
+    return list(np.sqrt(part))
 
 
 def k_smallest_kernel(k: int, symmetric: bool):
-    def kernel(batch: pd.DataFrame) -> pd.DataFrame:
+    def kernel(frame: pd.DataFrame) -> pd.DataFrame:
+        b = _Batch(frame)
+        uid, w = b.column("uid"), b.column("w")
         uids, dists = [], []
-        for _, group in batch.groupby("pair", sort=False):
-            left, right, same = _sides(group)
-            d2 = _sq_distances(_matrix(left["vec"].values), _matrix(right["vec"].values))
-            uids.extend(left["uid"].tolist())
-            dists.extend(_k_smallest(d2, right["w"].values, k))
+        for left, right, same in b.pairs():
+            d2 = _sq_distances(b.x[left], b.x[right])
+            uids.extend(uid[left].tolist())
+            dists.extend(_k_smallest(d2, w[right], k))
             if symmetric and not same:
-                uids.extend(right["uid"].tolist())
-                dists.extend(_k_smallest(d2.T, left["w"].values, k))
+                uids.extend(uid[right].tolist())
+                dists.extend(_k_smallest(d2.T, w[left], k))
         return pd.DataFrame({"uid": pd.Series(uids, dtype="int64"), "d": pd.Series(dists, dtype=object)})
 
     return kernel
 
 
-def _find(parent: np.ndarray, i: int) -> int:
+def _find(parent: list, i: int) -> int:
     while parent[i] != i:
         parent[i] = parent[parent[i]]
         i = parent[i]
@@ -240,26 +317,24 @@ def core_forest_kernel(eps: float):
     """Spanning forest of the core-core graph inside each tile pair (at most n - 1 edges)."""
     eps2 = eps * eps
 
-    def kernel(batch: pd.DataFrame) -> pd.DataFrame:
+    def kernel(frame: pd.DataFrame) -> pd.DataFrame:
+        b = _Batch(frame)
+        uid = b.column("uid")
         src, dst = [], []
-        for _, group in batch.groupby("pair", sort=False):
-            left, right, same = _sides(group)
-            within = _sq_distances(_matrix(left["vec"].values), _matrix(right["vec"].values)) <= eps2
-            lu = left["uid"].values
-            ru = right["uid"].values
-            n_left = len(lu)
-            parent = np.arange(n_left + (0 if same else len(ru)))
+        for left, right, same in b.pairs():
+            within = _sq_distances(b.x[left], b.x[right]) <= eps2
+            n_left = len(left)
+            parent = list(range(n_left if same else n_left + len(right)))
             rows, cols = np.nonzero(within)
             for r, c in zip(rows.tolist(), cols.tolist()):
-                a = r
-                b = c if same else n_left + c
-                if a == b:
+                a, z = r, (c if same else n_left + c)
+                if a == z:
                     continue
-                ra, rb = _find(parent, a), _find(parent, b)
-                if ra != rb:
-                    parent[ra] = rb
-                    src.append(int(lu[r]))
-                    dst.append(int(ru[c]))
+                ra, rz = _find(parent, a), _find(parent, z)
+                if ra != rz:
+                    parent[ra] = rz
+                    src.append(int(uid[left[r]]))
+                    dst.append(int(uid[right[c]]))
         return pd.DataFrame({"src": pd.Series(src, dtype="int64"), "dst": pd.Series(dst, dtype="int64")})
 
     return kernel
@@ -268,24 +343,27 @@ def core_forest_kernel(eps: float):
 def border_label_kernel(eps: float):
     """For each non-core point, the smallest label among core points within eps."""
     eps2 = eps * eps
+    none = np.iinfo(np.int64).max
 
-    def best(query: pd.DataFrame, data: pd.DataFrame, within: np.ndarray, uids: list, labels: list) -> None:
-        is_core = data["core"].values.astype(bool)
-        lab = np.where(is_core, data["label"].fillna(-1).values.astype("int64"), np.iinfo(np.int64).max)
-        masked = np.where(within, lab[None, :], np.iinfo(np.int64).max)
-        smallest = masked.min(axis=1) if masked.shape[1] else np.full(len(query), np.iinfo(np.int64).max)
-        keep = (~query["core"].values.astype(bool)) & (smallest != np.iinfo(np.int64).max)
-        uids.extend(query["uid"].values[keep].tolist())
-        labels.extend(smallest[keep].tolist())
-
-    def kernel(batch: pd.DataFrame) -> pd.DataFrame:
+    def kernel(frame: pd.DataFrame) -> pd.DataFrame:
+        b = _Batch(frame)
+        uid = b.column("uid")
+        core = b.column("core").astype(bool)
+        label = np.where(core, b.frame["label"].fillna(-1).to_numpy().astype("int64"), none)
         uids, labels = [], []
-        for _, group in batch.groupby("pair", sort=False):
-            left, right, same = _sides(group)
-            within = _sq_distances(_matrix(left["vec"].values), _matrix(right["vec"].values)) <= eps2
-            best(left, right, within, uids, labels)
+
+        def best(query: np.ndarray, data: np.ndarray, within: np.ndarray) -> None:
+            masked = np.where(within, label[data][None, :], none)
+            smallest = masked.min(axis=1) if len(data) else np.full(len(query), none)
+            keep = ~core[query] & (smallest != none)
+            uids.extend(uid[query][keep].tolist())
+            labels.extend(smallest[keep].tolist())
+
+        for left, right, same in b.pairs():
+            within = _sq_distances(b.x[left], b.x[right]) <= eps2
+            best(left, right, within)
             if not same:
-                best(right, left, within.T, uids, labels)
+                best(right, left, within.T)
         return pd.DataFrame({"uid": pd.Series(uids, dtype="int64"), "label": pd.Series(labels, dtype="int64")})
 
     return kernel
@@ -303,7 +381,8 @@ def _points_and_blocks(vectors: DataFrame, numeric_dims: int):
 
 
 def _radius_tile_pairs(blocks: DataFrame, eps: float) -> DataFrame:
-    return tile_pairs(block_pairs(blocks, F.col("lb") <= F.lit(eps * eps)), symmetric=True)
+    """Tile pairs of the block pairs within ``eps``, stored once (they feed two joins per pass)."""
+    return tile_pairs(block_pairs(blocks, eps=eps), symmetric=True).checkpoint()
 
 
 def weighted_neighbour_counts(tiled: DataFrame, blocks: DataFrame, eps: float) -> DataFrame:
@@ -349,18 +428,8 @@ def k_distance(vectors: DataFrame, k: int = K_NEIGHBOURS, eps: float = EPS, nume
 
     # Second round: per block with unresolved points, an upper bound on every
     # point's k-th distance from the block boxes, then all blocks within it.
-    pairs = block_pairs(blocks, ordered=True, left_blocks=unresolved.select("block"))
-    span = F.zip_with(
-        F.zip_with(F.col("hia"), F.col("lob"), lambda h, lo: F.abs(h - lo)),
-        F.zip_with(F.col("hib"), F.col("loa"), lambda h, lo: F.abs(h - lo)),
-        lambda x, y: F.greatest(x, y),
-    )
-    upper = F.col("lb") + F.aggregate(span, F.lit(0.0), lambda acc, x: acc + x * x)
-    by_upper = Window.partitionBy("a").orderBy("ub").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    covered = pairs.withColumn("ub", upper).withColumn("covered", F.sum("bwb").over(by_upper))
-    radius = covered.where(F.col("covered") >= k).groupBy("a").agg(F.min("ub").alias("r2"))
-    wide = pairs.join(radius, "a", "left").where(F.col("r2").isNull() | (F.col("lb") <= F.col("r2")))
-    tps2 = tile_pairs(wide, symmetric=False)
+    wide = block_pairs(blocks, k=k, left_blocks=unresolved.select("block"))
+    tps2 = tile_pairs(wide, symmetric=False).checkpoint()
     second = pair_rows(unresolved, tiled, tps2).groupBy("batch").applyInPandas(
         k_smallest_kernel(k, symmetric=False), "uid bigint, d array<double>"
     )
@@ -395,7 +464,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     current = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct().checkpoint()
     for _ in range(max_rounds):
         nxt = _star_round(_star_round(current, large=True), large=False).checkpoint()
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
+        changed = nxt.exceptAll(current).unionByName(current.exceptAll(nxt)).limit(1).count()
         current = nxt
         if changed == 0:
             break

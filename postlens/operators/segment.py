@@ -36,41 +36,54 @@ def category_levels(features: DataFrame, columns: Sequence[str] = CATEGORICAL_FE
     return {c: list(row[c]) for c in columns}
 
 
-def raw_feature_vector(levels: dict[str, list], numeric: Sequence[str] = NUMERIC_FEATURES) -> F.Column:
-    """Unscaled feature vector: numeric values, viral 0/1, and one-hot levels minus the first of each."""
+def feature_entries(levels: dict[str, list], numeric: Sequence[str] = NUMERIC_FEATURES) -> list[F.Column]:
+    """Unscaled features: numeric values, viral 0/1, and one-hot levels minus the first of each."""
     entries = [F.col(c).cast("double") for c in numeric]
     entries.append(F.coalesce(F.col("is_viral").cast("double"), F.lit(0.0)))
     for column, column_levels in levels.items():
         for level in column_levels[1:]:
             entries.append(F.when(F.col(column) == F.lit(level), F.lit(1.0)).otherwise(F.lit(0.0)))
-    return F.array(*entries)
+    return entries
 
 
-def standardize(df: DataFrame, column: str = "raw") -> DataFrame:
-    """Z-score every position of an array column with the population deviation; constant positions give 0.
+def standardize_columns(df: DataFrame, names: Sequence[str], out: str) -> DataFrame:
+    """Replace scalar columns ``names`` by one array ``out`` of their z-scores.
 
-    One global aggregate computes the mean and deviation of every position;
-    the scaled array is then a per-row expression.
+    Population deviation; a constant column gives 0. One global aggregate
+    computes every mean and deviation (partial per partition, a few numbers
+    per column); the scaling is then a per-row expression.
     """
-    width = df.select(F.size(F.col(column)).alias("n")).agg(F.max("n")).first()[0] or 0
     moments = df.agg(
-        *[F.avg(F.col(column)[i]).alias(f"m{i}") for i in range(width)],
-        *[F.stddev_pop(F.col(column)[i]).alias(f"s{i}") for i in range(width)],
+        *[F.avg(c).alias(f"m{i}") for i, c in enumerate(names)],
+        *[F.stddev_pop(c).alias(f"s{i}") for i, c in enumerate(names)],
     ).first()
-    means = F.array(*[F.lit(float(moments[f"m{i}"] or 0.0)) for i in range(width)])
-    devs = F.array(*[F.lit(float(moments[f"s{i}"] or 0.0)) for i in range(width)])
-    scaled = F.zip_with(
-        F.zip_with(F.col(column), means, lambda x, m: x - m), devs,
-        lambda d, s: F.when(s > 0, d / s).otherwise(F.lit(0.0)),
-    )
-    return df.withColumn(column, scaled)
+    scaled = []
+    for i, c in enumerate(names):
+        mean, dev = moments[f"m{i}"], moments[f"s{i}"]
+        if mean is None or not dev:
+            scaled.append(F.lit(0.0))
+        else:
+            scaled.append((F.col(c) - F.lit(float(mean))) / F.lit(float(dev)))
+    rest = [c for c in df.columns if c not in set(names)]
+    return df.select(*rest, F.array(*scaled).alias(out))
+
+
+def standardize(df: DataFrame, column: str = "raw") -> DataFrame:
+    """Z-score every position of an array column (population deviation; constant positions give 0)."""
+    width = df.select(F.size(F.col(column)).alias("n")).agg(F.max("n")).first()[0] or 0
+    names = [f"_x{i}" for i in range(width)]
+    kept = [c for c in df.columns if c != column]
+    split = df.select(*kept, *[F.col(column)[i].alias(n) for i, n in enumerate(names)])
+    return standardize_columns(split, names, column)
 
 
 def encode_features(features: DataFrame) -> DataFrame:
     """One standardised numeric vector per post: (id, features array<double>)."""
     levels = category_levels(features)
-    raw = features.select("id", raw_feature_vector(levels).alias("raw"))
-    return standardize(raw, "raw").select("id", F.col("raw").alias("features"))
+    entries = feature_entries(levels)
+    names = [f"_f{i}" for i in range(len(entries))]
+    wide = features.select("id", *[e.alias(n) for e, n in zip(entries, names)])
+    return standardize_columns(wide, names, "features").select("id", "features")
 
 
 def cluster_sizes(clusters: DataFrame) -> DataFrame:
