@@ -11,9 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens.operators import density, segment
-from postlens.plans.reports import enriched
+from postlens.plans.reports import ENRICHED_WITH_SLOT_SQL, enriched
 from postlens.session import job_dir
 
+SEGMENTATION_FEATURES_SQL = f"""
+SELECT id, likes, comments, shares, theme, followers, text_length, day_of_week, time_of_day, nbr_hashtags,
+       is_viral, engagement_category
+FROM ({ENRICHED_WITH_SLOT_SQL})
+"""
+
 
 def _features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segment.segmentation_features(enriched(spark, tables_dir))

@@ -66,3 +66,17 @@ def test_theme_and_batch_csv_files_hold_every_collected_row(spark):
     assert per_theme == want
     per_run = {r.run: r.rows for r in jobs.write_batch_csv(spark, tables).collect()}
     assert per_run == {r.run: r["count"] for r in raw.groupBy("run").count().collect()}
+
+
+@pytest.mark.parametrize("name", ["kpi_bundle", "export_kpis_csv", "write_theme_csv", "write_batch_csv"])
+def test_job_summaries_match_duckdb(spark, name):
+    tables = _tables("sf0.01")
+    assert_same(getattr(jobs, name)(spark, tables), tables, getattr(jobs, name.upper() + "_SQL"))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_segmentation_features_match_duckdb(spark, folder):
+    from postlens.plans import segmentation
+
+    tables = _tables(folder)
+    assert_same(segmentation.segmentation_features(spark, tables), tables, segmentation.SEGMENTATION_FEATURES_SQL)
