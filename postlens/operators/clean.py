@@ -73,6 +73,14 @@ def exclude_themes(df: DataFrame, themes: Iterable[str] = EXCLUDED_THEMES, colum
     return df.where(~F.col(column).isin(list(themes)))
 
 
+def _sources_of(targets: Iterable[str], mapping: Mapping[str, str]) -> list[str]:
+    """Raw theme values that become one of ``targets`` after recoding."""
+    wanted = set(targets)
+    sources = {old for old, new in mapping.items() if new in wanted}
+    sources |= {t for t in wanted if t not in mapping}
+    return sorted(sources)
+
+
 def clean_posts(
     posts: DataFrame,
     mapping: Mapping[str, str] = LEGACY_THEMES,
@@ -81,13 +89,26 @@ def clean_posts(
     seed: int = SAMPLE_SEED,
     excluded: Iterable[str] = EXCLUDED_THEMES,
 ) -> DataFrame:
-    """Recode legacy themes, cap the dominant theme, then drop excluded themes."""
-    return (
-        posts.transform(lambda d: recode_theme(d, mapping))
-        .where(F.col("theme").isNotNull())
-        .transform(lambda d: cap_theme(d, capped_theme, cap, seed))
-        .transform(lambda d: exclude_themes(d, excluded))
+    """Recode legacy themes, cap the dominant theme, then drop excluded themes.
+
+    Equivalent to recoding first, but each branch filters on the raw theme
+    values that recode into it, so both filters reach the Parquet scan: the
+    capped branch reads only the dominant theme's rows.
+    """
+    capped_sources = _sources_of([capped_theme], mapping)
+    dropped_sources = _sources_of(excluded, mapping)
+    theme = F.col("theme")
+    key = sample_rank_key(F.col("id"), seed)
+    capped = (
+        posts.where(theme.isin(capped_sources))
+        .transform(lambda d: recode_theme(d, mapping))
+        .withColumn("_sample_key", key)
+        .orderBy("_sample_key", "id")
+        .limit(cap)
+        .drop("_sample_key")
     )
+    others = posts.where(~theme.isin(capped_sources + dropped_sources)).transform(lambda d: recode_theme(d, mapping))
+    return capped.unionByName(others)
 
 
 def theme_counts(cleaned: DataFrame) -> DataFrame:
