@@ -44,6 +44,20 @@ PAIRS_PER_BATCH = 64
 MAX_BLOCKS = 100_000
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared checkpoint folder, computing it once.
+
+    The plan is cached while the checkpoint job runs (a plain checkpoint
+    computes its input twice) and released once the files are written; the
+    returned frame reads the checkpoint files and has no lineage.
+    """
+    df = df.persist()
+    try:
+        return df.checkpoint()
+    finally:
+        df.unpersist()
+
+
 # ---------------------------------------------------------------------------
 # Points, blocks and tile pairs
 
@@ -120,7 +134,7 @@ def _pair_frame(a: dict, rows: np.ndarray, left: np.ndarray, cols: np.ndarray) -
 
 
 def block_pairs(blocks: DataFrame, eps: float | None = None, k: int | None = None,
-                left_blocks: DataFrame | None = None) -> DataFrame:
+                left_blocks: DataFrame | None = None, left_radius: DataFrame | None = None) -> DataFrame:
     """Candidate block pairs (a, ta, b, tb), computed without a join between block rows.
 
     The block table is bounded by the product of the category counts, so it
@@ -129,8 +143,9 @@ def block_pairs(blocks: DataFrame, eps: float | None = None, k: int | None = Non
 
     With ``eps``: unordered pairs (a <= b) whose tail distance is within eps.
     With ``k``: ordered pairs from each left block to every block that can
-    hold one of its points' k nearest neighbours. The radius per left block
-    is an upper bound from the numeric boxes: the smallest box-to-box upper
+    hold one of its points' k nearest neighbours. The squared radius per
+    left block is ``r2`` from ``left_radius`` (block, r2) when known, else an
+    upper bound from the numeric boxes: the smallest box-to-box upper
     distance at which the blocks already cover k posts.
     """
     spark = blocks.sparkSession
@@ -146,6 +161,7 @@ def block_pairs(blocks: DataFrame, eps: float | None = None, k: int | None = Non
         a = shared.value
         for frame in frames:
             left = np.searchsorted(a["block"], frame["block"].to_numpy())
+            known = frame["r2"].to_numpy(dtype=np.float64, na_value=np.nan) if "r2" in frame else None
             for start in range(0, len(left), step):
                 part = left[start:start + step]
                 diff = a["cat"][part][:, None, :] - a["cat"][None, :, :]
@@ -161,11 +177,17 @@ def block_pairs(blocks: DataFrame, eps: float | None = None, k: int | None = Non
                     reach = (covered >= k).argmax(axis=1)
                     has = covered[:, -1] >= k
                     radius2 = np.where(has, np.take_along_axis(ub, order, axis=1)[np.arange(len(part)), reach], np.inf)
+                    if known is not None:
+                        given = known[start:start + step]
+                        radius2 = np.where(np.isnan(given), radius2, given)
                     keep = lb <= radius2[:, None]
                 rows, cols = np.nonzero(keep)
                 yield _pair_frame(a, rows, part, cols)
 
-    left = (left_blocks if left_blocks is not None else blocks).select("block").distinct()
+    if left_radius is not None:
+        left = left_radius.select("block", F.col("r2").cast("double").alias("r2"))
+    else:
+        left = (left_blocks if left_blocks is not None else blocks).select("block").distinct()
     parallelism = spark.sparkContext.defaultParallelism
     return left.repartition(parallelism).mapInPandas(compute, BLOCK_PAIRS_DDL)
 
@@ -313,19 +335,37 @@ def _find(parent: list, i: int) -> int:
     return i
 
 
-def core_forest_kernel(eps: float):
-    """Spanning forest of the core-core graph inside each tile pair (at most n - 1 edges)."""
+def core_links_kernel(eps: float):
+    """Per tile pair: a spanning forest of the core-core graph (kind 0, at most n - 1 edges)
+    and every (non-core, core) pair within eps (kind 1).
+
+    A non-core point has fewer than min_samples neighbours, so it yields
+    fewer than min_samples kind-1 rows in total.
+    """
     eps2 = eps * eps
 
     def kernel(frame: pd.DataFrame) -> pd.DataFrame:
         b = _Batch(frame)
         uid = b.column("uid")
-        src, dst = [], []
+        core = b.column("core").astype(bool)
+        kinds, src, dst = [], [], []
+
+        def border(query: np.ndarray, data: np.ndarray, within: np.ndarray) -> None:
+            hit = within & (~core[query])[:, None] & core[data][None, :]
+            rows, cols = np.nonzero(hit)
+            kinds.extend([1] * len(rows))
+            src.extend(uid[query[rows]].tolist())
+            dst.extend(uid[data[cols]].tolist())
+
         for left, right, same in b.pairs():
             within = _sq_distances(b.x[left], b.x[right]) <= eps2
+            border(left, right, within)
+            if not same:
+                border(right, left, within.T)
             n_left = len(left)
             parent = list(range(n_left if same else n_left + len(right)))
-            rows, cols = np.nonzero(within)
+            both_core = within & core[left][:, None] & core[right][None, :]
+            rows, cols = np.nonzero(both_core)
             for r, c in zip(rows.tolist(), cols.tolist()):
                 a, z = r, (c if same else n_left + c)
                 if a == z:
@@ -333,38 +373,14 @@ def core_forest_kernel(eps: float):
                 ra, rz = _find(parent, a), _find(parent, z)
                 if ra != rz:
                     parent[ra] = rz
+                    kinds.append(0)
                     src.append(int(uid[left[r]]))
                     dst.append(int(uid[right[c]]))
-        return pd.DataFrame({"src": pd.Series(src, dtype="int64"), "dst": pd.Series(dst, dtype="int64")})
-
-    return kernel
-
-
-def border_label_kernel(eps: float):
-    """For each non-core point, the smallest label among core points within eps."""
-    eps2 = eps * eps
-    none = np.iinfo(np.int64).max
-
-    def kernel(frame: pd.DataFrame) -> pd.DataFrame:
-        b = _Batch(frame)
-        uid = b.column("uid")
-        core = b.column("core").astype(bool)
-        label = np.where(core, b.frame["label"].fillna(-1).to_numpy().astype("int64"), none)
-        uids, labels = [], []
-
-        def best(query: np.ndarray, data: np.ndarray, within: np.ndarray) -> None:
-            masked = np.where(within, label[data][None, :], none)
-            smallest = masked.min(axis=1) if len(data) else np.full(len(query), none)
-            keep = ~core[query] & (smallest != none)
-            uids.extend(uid[query][keep].tolist())
-            labels.extend(smallest[keep].tolist())
-
-        for left, right, same in b.pairs():
-            within = _sq_distances(b.x[left], b.x[right]) <= eps2
-            best(left, right, within)
-            if not same:
-                best(right, left, within.T)
-        return pd.DataFrame({"uid": pd.Series(uids, dtype="int64"), "label": pd.Series(labels, dtype="int64")})
+        return pd.DataFrame({
+            "kind": pd.Series(kinds, dtype="int32"),
+            "src": pd.Series(src, dtype="int64"),
+            "dst": pd.Series(dst, dtype="int64"),
+        })
 
     return kernel
 
@@ -375,19 +391,20 @@ def border_label_kernel(eps: float):
 
 def _points_and_blocks(vectors: DataFrame, numeric_dims: int):
     points, membership = unique_points(vectors, numeric_dims)
-    points = points.checkpoint()
-    blocks = block_table(points, numeric_dims).checkpoint()
+    points = stored(points)
+    blocks = stored(block_table(points, numeric_dims))
     return points, membership, blocks, tiled_points(points, blocks)
 
 
 def _radius_tile_pairs(blocks: DataFrame, eps: float) -> DataFrame:
     """Tile pairs of the block pairs within ``eps``, stored once (they feed two joins per pass)."""
-    return tile_pairs(block_pairs(blocks, eps=eps), symmetric=True).checkpoint()
+    return stored(tile_pairs(block_pairs(blocks, eps=eps), symmetric=True))
 
 
-def weighted_neighbour_counts(tiled: DataFrame, blocks: DataFrame, eps: float) -> DataFrame:
+def weighted_neighbour_counts(tiled: DataFrame, blocks: DataFrame, eps: float,
+                              tps: DataFrame | None = None) -> DataFrame:
     """(uid, n): weighted number of points within eps of each unique point, itself included."""
-    tps = _radius_tile_pairs(blocks, eps)
+    tps = _radius_tile_pairs(blocks, eps) if tps is None else tps
     rows = pair_rows(tiled, tiled, tps)
     partial = rows.groupBy("batch").applyInPandas(neighbour_count_kernel(eps), "uid bigint, n bigint")
     return partial.groupBy("uid").agg(F.sum("n").alias("n"))
@@ -422,14 +439,24 @@ def k_distance(vectors: DataFrame, k: int = K_NEIGHBOURS, eps: float = EPS, nume
     first = pair_rows(tiled, tiled, tps).groupBy("batch").applyInPandas(
         k_smallest_kernel(k, symmetric=True), "uid bigint, d array<double>"
     )
-    first = _merge_k(first, k).checkpoint()
+    first = stored(_merge_k(first, k))
     resolved = first.where((F.size("d") >= k) & (F.element_at("d", k) <= F.lit(eps)))
     unresolved = tiled.join(resolved.select("uid"), "uid", "left_anti")
 
-    # Second round: per block with unresolved points, an upper bound on every
-    # point's k-th distance from the block boxes, then all blocks within it.
-    wide = block_pairs(blocks, k=k, left_blocks=unresolved.select("block"))
-    tps2 = tile_pairs(wide, symmetric=False).checkpoint()
+    # Second round: per block with unresolved points, a radius that holds
+    # every such point's k nearest posts: the largest k-th candidate distance
+    # found in round one (a real upper bound), or, when a point had fewer
+    # than k candidates, a bound from the block boxes. Every block within
+    # that radius of the block is searched.
+    bound = F.when(F.size("d") >= k, F.element_at("d", k) * F.element_at("d", k))
+    radius = (
+        unresolved.join(first, "uid", "left")
+        .groupBy("block")
+        .agg(F.max(bound).alias("r2"), F.count_if(bound.isNull()).alias("open"))
+        .select("block", F.when(F.col("open") == 0, F.col("r2")).alias("r2"))
+    )
+    wide = block_pairs(blocks, k=k, left_radius=radius)
+    tps2 = stored(tile_pairs(wide, symmetric=False))
     second = pair_rows(unresolved, tiled, tps2).groupBy("batch").applyInPandas(
         k_smallest_kernel(k, symmetric=False), "uid bigint, d array<double>"
     )
@@ -461,9 +488,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     Alternates large-star and small-star rounds until a round changes
     nothing; every round is checkpointed so lineage stays short.
     """
-    current = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct().checkpoint()
+    current = stored(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct())
     for _ in range(max_rounds):
-        nxt = _star_round(_star_round(current, large=True), large=False).checkpoint()
+        nxt = stored(_star_round(_star_round(current, large=True), large=False))
         changed = nxt.exceptAll(current).unionByName(current.exceptAll(nxt)).limit(1).count()
         current = nxt
         if changed == 0:
@@ -483,11 +510,10 @@ def dense_rank_of(values: DataFrame, column: str) -> DataFrame:
     Values are range-partitioned and sorted; each partition's offset comes
     from the row counts of the partitions before it (one row per partition).
     """
-    ordered = (
+    ordered = stored(
         values.select(column).distinct().orderBy(column)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint()
     )
     sizes = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
@@ -505,29 +531,28 @@ def dbscan(vectors: DataFrame, eps: float = EPS, min_samples: int = MIN_SAMPLES,
     non-core post within ``eps`` of a core takes the lowest such cluster.
     """
     points, membership, blocks, tiled = _points_and_blocks(vectors, numeric_dims)
-    counts = weighted_neighbour_counts(tiled, blocks, eps)
-    flagged = tiled.join(counts, "uid").withColumn("core", F.col("n") >= F.lit(min_samples)).drop("n").checkpoint()
-
-    cores = flagged.where("core").select("uid", "w", "vec", "block", "tile")
     tps = _radius_tile_pairs(blocks, eps)
-    forest = pair_rows(cores, cores, tps).groupBy("batch").applyInPandas(
-        core_forest_kernel(eps), "src bigint, dst bigint"
-    )
-    components = connected_components(cores.select(F.col("uid").alias("node")), forest)
+    counts = weighted_neighbour_counts(tiled, blocks, eps, tps)
+    flagged = stored(tiled.join(counts, "uid").withColumn("core", F.col("n") >= F.lit(min_samples)).drop("n"))
+
+    links = stored(pair_rows(flagged, flagged, tps).groupBy("batch").applyInPandas(
+        core_links_kernel(eps), "kind int, src bigint, dst bigint"
+    ))
+    cores = flagged.where("core").select(F.col("uid").alias("node"))
+    components = connected_components(cores, links.where("kind = 0"))
     core_labels = components.select(F.col("node").alias("uid"), "label")
-
-    labelled = flagged.join(core_labels, "uid", "left").select("uid", "w", "vec", "block", "tile", "core", "label")
-    border = pair_rows(labelled, labelled, tps).groupBy("batch").applyInPandas(
-        border_label_kernel(eps), "uid bigint, label bigint"
-    ).groupBy("uid").agg(F.min("label").alias("border_label"))
-
+    border = (
+        links.where("kind = 1")
+        .join(core_labels.select(F.col("uid").alias("dst"), "label"), "dst")
+        .groupBy(F.col("src").alias("uid"))
+        .agg(F.min("label").alias("label"))
+    )
     ranks = dense_rank_of(core_labels, "label")
     unit_labels = (
-        flagged.select("uid")
-        .join(core_labels, "uid", "left")
-        .join(border, "uid", "left")
-        .select("uid", F.coalesce(F.col("label"), F.col("border_label")).alias("label"))
-        .join(ranks, "label", "left")
-        .select("uid", F.coalesce(F.col("rank"), F.lit(-1)).cast("bigint").alias("cluster"))
+        core_labels.unionByName(border)
+        .join(ranks, "label")
+        .select("uid", F.col("rank").cast("bigint").alias("cluster"))
+    )
+    return membership.join(unit_labels, "uid", "left").select(
+        "id", F.coalesce(F.col("cluster"), F.lit(-1)).cast("bigint").alias("cluster")
     )
-    return membership.join(unit_labels, "uid").select("id", "cluster")

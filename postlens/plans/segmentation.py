@@ -38,8 +38,17 @@ def encode_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encoded vectors, written under the shared folder and read back.
+
+    Encoding reads the features three times (levels, moments, vectors), so
+    they are cached for the duration of this job and released after it.
+    """
     path = job_dir(spark, "segmentation", "vectors")
-    encode_features(spark, tables_dir).write.mode("overwrite").parquet(path)
+    features = _features(spark, tables_dir).persist()
+    try:
+        segment.encode_features(features).write.mode("overwrite").parquet(path)
+    finally:
+        features.unpersist()
     return spark.read.parquet(path)
 
 
