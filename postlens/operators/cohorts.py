@@ -109,3 +109,25 @@ def cohort_comparison(enriched: DataFrame) -> DataFrame:
         .join(F.broadcast(tags), "cohort", "left")
         .select("cohort", "posts", "mean_text_length", "mean_followers", "top_theme", "top_hashtag")
     )
+
+
+def theme_timing_lift(enriched: DataFrame) -> DataFrame:
+    """Per theme, weekday and slot: posts, mean engagement and its lift over the theme's own mean.
+
+    The theme mean is taken over the theme's posts that have a slot, from the
+    aggregated slot rows (at most 35 per theme), so the window never sees
+    post rows.
+    """
+    slots = (
+        enriched.where(F.col("day_of_week").isNotNull() & F.col("hour").isNotNull())
+        .groupBy("theme", "day_of_week", calendar.time_of_day(F.col("hour")).alias("time_of_day"))
+        .agg(F.count(F.lit(1)).alias("posts"), F.sum("engagement_total").alias("_total"))
+    )
+    per_theme = Window.partitionBy("theme")
+    theme_mean = F.sum("_total").over(per_theme) / F.sum("posts").over(per_theme)
+    return slots.select(
+        "theme", "day_of_week", "time_of_day", "posts",
+        (F.col("_total") / F.col("posts")).alias("mean_engagement_total"),
+        theme_mean.alias("theme_mean_engagement_total"),
+        ((F.col("_total") / F.col("posts")) / F.when(theme_mean != 0, theme_mean)).alias("lift"),
+    )

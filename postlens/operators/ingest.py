@@ -178,3 +178,24 @@ def latest_followers(followers: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("captured_at", "followers")).alias("m"))
         .select("author_link", F.col("m.captured_at").alias("captured_at"), F.col("m.followers").alias("followers"))
     )
+
+
+def run_time(run: Column) -> Column:
+    """Capture time encoded in a run name '<node>_HH_MM_DD_MM_YYYY'; null when the name has another form."""
+    stamp = F.regexp_extract(run, r"_([0-9]{2}_[0-9]{2}_[0-9]{2}_[0-9]{2}_[0-9]{4})$", 1)
+    return F.try_to_timestamp(F.when(stamp != "", stamp), F.lit("HH_mm_dd_MM_yyyy")).cast("timestamp_ntz")
+
+
+def author_follower_growth(authors: DataFrame) -> DataFrame:
+    """Follower count of each author at each run and its change since the author's previous lookup.
+
+    Repeated lookups of a (run, link) collapse to one row. Runs are ordered by
+    the capture time in their name, then by name. The window is partitioned
+    by author link, so it holds one row per run of one author.
+    """
+    lookups = follower_lookup(authors).withColumn("run_time", run_time(F.col("run")))
+    previous = Window.partitionBy("author_link").orderBy(F.col("run_time").asc_nulls_first(), F.col("run"))
+    return lookups.select(
+        "author_link", "run", "run_time", "followers",
+        F.lag("followers").over(previous).alias("previous_followers"),
+    ).withColumn("growth", F.col("followers") - F.col("previous_followers"))

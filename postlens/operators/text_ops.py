@@ -36,3 +36,18 @@ def post_sentiment(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
         .groupBy("id")
         .agg(F.coalesce(F.avg("polarity"), F.lit(0.0)).alias("sentiment"))
     )
+
+
+def hashtag_trend(posts: DataFrame) -> DataFrame:
+    """Weekly use of each hashtag (lower-cased): occurrences and distinct posts per ISO week.
+
+    Posts without a date belong to no week. Weeks start on Monday.
+    """
+    tagged = posts.where(F.col("date").isNotNull()).select(
+        "id",
+        F.date_trunc("week", F.col("date")).cast("date").alias("week"),
+        F.explode(text.hashtag_array(F.col("text"))).alias("tag"),
+    )
+    return tagged.groupBy("week", F.lower("tag").alias("hashtag")).agg(
+        F.count(F.lit(1)).alias("occurrences"), F.countDistinct("id").alias("posts")
+    )

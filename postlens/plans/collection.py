@@ -216,3 +216,23 @@ def daily_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, read_table(spark, tables_dir, "search_pages"), read_table(spark, tables_dir, "profile_pages"), target
     )
     return history.read_history(spark, target)
+
+
+AUTHOR_FOLLOWER_GROWTH_SQL = r"""
+WITH l AS (
+  SELECT author_link, run, max(followers) AS followers FROM authors
+  WHERE author_link IS NOT NULL AND author_link <> 'N/A' GROUP BY 1, 2
+), t AS (
+  SELECT *, CAST(try_strptime(nullif(regexp_extract(run, '_([0-9]{2}_[0-9]{2}_[0-9]{2}_[0-9]{2}_[0-9]{4})$', 1), ''),
+                              '%H_%M_%d_%m_%Y') AS TIMESTAMP) AS run_time FROM l
+)
+SELECT author_link, run, run_time, followers,
+       lag(followers) OVER (PARTITION BY author_link ORDER BY run_time NULLS FIRST, run) AS previous_followers,
+       followers - lag(followers) OVER (PARTITION BY author_link ORDER BY run_time NULLS FIRST, run) AS growth
+FROM t
+"""
+
+
+def author_follower_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Follower count of each author per run and its change since the previous run."""
+    return ingest.author_follower_growth(read_table(spark, tables_dir, "authors"))

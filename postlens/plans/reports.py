@@ -466,3 +466,34 @@ def explode_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
 def post_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lexicon polarity of every post, in [-1, 1]."""
     return text_ops.post_sentiment(_posts(spark, tables_dir), read_table(spark, tables_dir, "lexicon"))
+
+
+# ---------------------------------------------------------------------------
+# Trends and lifts
+
+HASHTAG_TREND_SQL = r"""
+SELECT CAST(date_trunc('week', date) AS DATE) AS week, lower(tag) AS hashtag, count(*) AS occurrences,
+       count(DISTINCT id) AS posts
+FROM (SELECT id, date, unnest(regexp_extract_all(text, '#[\p{L}\p{N}_]+')) AS tag FROM posts WHERE date IS NOT NULL)
+GROUP BY 1, 2
+"""
+
+THEME_TIMING_LIFT_SQL = f"""
+WITH s AS (
+  SELECT theme, day_of_week, time_of_day, count(*) AS posts, sum(engagement_total) AS total
+  FROM ({ENRICHED_WITH_SLOT_SQL}) WHERE day_of_week IS NOT NULL AND time_of_day IS NOT NULL GROUP BY 1, 2, 3
+), m AS (SELECT *, sum(total) OVER (PARTITION BY theme) / sum(posts) OVER (PARTITION BY theme) AS tm FROM s)
+SELECT theme, day_of_week, time_of_day, posts, total / posts AS mean_engagement_total,
+       tm AS theme_mean_engagement_total, (total / posts) / nullif(tm, 0) AS lift
+FROM m
+"""
+
+
+def hashtag_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly occurrences and posts of each hashtag over the whole history."""
+    return text_ops.hashtag_trend(_posts(spark, tables_dir))
+
+
+def theme_timing_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per theme, how much each weekday and slot lifts engagement over the theme's mean."""
+    return cohorts.theme_timing_lift(enriched(spark, tables_dir))

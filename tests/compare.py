@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import math
 import os
@@ -39,6 +40,8 @@ def _norm(value):
             pass
     if isinstance(value, pd.Timestamp):
         return value.to_pydatetime().replace(tzinfo=None)
+    if isinstance(value, dt.date) and not isinstance(value, dt.datetime):
+        return dt.datetime(value.year, value.month, value.day)
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     if hasattr(value, "tolist"):

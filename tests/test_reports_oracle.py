@@ -15,7 +15,7 @@ REPORTS_WITH_SQL = [
     "engagement_shares_timing", "theme_share", "weekday_share", "best_slots", "timing_profile",
     "cohort_comparison", "describe_numeric", "describe_categorical", "driver_correlations",
     "correlation_matrix", "length_stats_by_engagement", "length_stats_by_virality", "box_stats",
-    "explode_hashtags", "post_sentiment",
+    "explode_hashtags", "post_sentiment", "hashtag_trend", "theme_timing_lift",
 ]
 
 
