@@ -114,3 +114,9 @@ def clean_posts(
 def theme_counts(cleaned: DataFrame) -> DataFrame:
     """Number of posts per theme."""
     return cleaned.groupBy("theme").agg(F.count(F.lit(1)).alias("count"))
+
+
+def order_posts(posts: DataFrame, preview: int | None = None) -> DataFrame:
+    """Posts in id order; with ``preview`` only the first rows (a per-partition top-k, not a full sort)."""
+    ordered = posts.orderBy("id")
+    return ordered.limit(preview) if preview is not None else ordered

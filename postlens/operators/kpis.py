@@ -131,6 +131,7 @@ def slot_means(cohort: DataFrame, value: str, alias: str) -> DataFrame:
         cohort.where(F.col("day_of_week").isNotNull() & F.col("hour").isNotNull())
         .groupBy(F.col("day_of_week"), slot.alias("time_of_day"))
         .agg(F.avg(value).alias(alias))
+        .orderBy("day_of_week", "time_of_day")
     )
 
 

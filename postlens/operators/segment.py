@@ -97,6 +97,13 @@ def cluster_profile(features: DataFrame, clusters: DataFrame) -> DataFrame:
     return stats.describe_numeric(joined, stats.NUMERIC_FEATURES, group_by="cluster").drop("nulls")
 
 
+def cluster_categorical_profile(features: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Count, distinct values, top value and its frequency of every categorical feature per cluster."""
+    return stats.describe_categorical(
+        features.join(clusters, "id"), ("theme", "time_of_day", "is_viral", "engagement_category"), group_by="cluster"
+    )
+
+
 def project_2d(vectors: DataFrame, clusters: DataFrame) -> DataFrame:
     """Projection of every vector on the two leading principal axes, with its cluster.
 

@@ -14,6 +14,7 @@ from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 NUMERIC_FEATURES = ("likes", "comments", "shares", "followers", "text_length", "day_of_week", "nbr_hashtags")
 CORRELATION_FEATURES = ("likes", "comments", "shares", "followers", "text_length", "nbr_hashtags")
@@ -23,6 +24,11 @@ CORRELATION_TARGETS = ("engagement_total", "shares")
 QUARTILES = (0.25, 0.5, 0.75)
 
 
+def numeric_columns(df: DataFrame, exclude: Sequence[str] = ("day_of_week",)) -> list[str]:
+    """Names of the numeric columns of ``df`` (from its schema), minus ``exclude``."""
+    return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType) and f.name not in set(exclude)]
+
+
 def describe_numeric(df: DataFrame, columns: Sequence[str] = NUMERIC_FEATURES, group_by: str | None = None) -> DataFrame:
     """Count, nulls, mean, sample deviation, min, quartiles and max of each column.
 
@@ -56,20 +62,31 @@ def describe_numeric(df: DataFrame, columns: Sequence[str] = NUMERIC_FEATURES, g
     )
 
 
-def describe_categorical(df: DataFrame, columns: Sequence[str] = CATEGORICAL_FEATURES) -> DataFrame:
+def describe_categorical(df: DataFrame, columns: Sequence[str] = CATEGORICAL_FEATURES,
+                         group_by: str | None = None) -> DataFrame:
     """Count, distinct values, most frequent value (ties by smallest) and its frequency per column.
 
     Values are compared as text; booleans read 'true' / 'false'. The data is
     unpivoted to (column, value) and reduced per partition before the
     shuffle, so the shuffle carries one row per distinct value per partition.
+    With ``group_by`` there is one row per group and column (groups without
+    a value in a column are left out).
     """
     pairs = ", ".join(f"'{c}', CAST(`{c}` AS STRING)" for c in columns)
+    keys = [group_by] if group_by else []
     counts = (
-        df.select(F.expr(f"stack({len(columns)}, {pairs}) AS (column, value)"))
+        df.select(*keys, F.expr(f"stack({len(columns)}, {pairs}) AS (column, value)"))
         .where(F.col("value").isNotNull())
-        .groupBy("column", "value")
+        .groupBy(*keys, "column", "value")
         .agg(F.count(F.lit(1)).alias("n"))
     )
+    if group_by:
+        return counts.groupBy(group_by, "column").agg(
+            F.sum("n").alias("count"),
+            F.count(F.lit(1)).alias("unique"),
+            F.min_by(F.col("value"), F.struct((-F.col("n")).alias("n"), F.col("value").alias("v"))).alias("top"),
+            F.max("n").alias("freq"),
+        )
     per_column = counts.groupBy("column").agg(
         F.sum("n").alias("count"),
         F.count(F.lit(1)).alias("unique"),
