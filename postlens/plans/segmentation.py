@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postlens.operators import density, segment
 from postlens.plans.reports import ENRICHED_WITH_SLOT_SQL, enriched
-from postlens.session import job_dir
+from postlens.session import output_dir
 
 SEGMENTATION_FEATURES_SQL = f"""
 SELECT id, likes, comments, shares, theme, followers, text_length, day_of_week, time_of_day, nbr_hashtags,
@@ -27,7 +27,7 @@ def _features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def segmentation_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The eleven clustering features of every enriched post, written as Parquet and read back."""
-    path = job_dir(spark, "segmentation", "features")
+    path = output_dir(spark, tables_dir, "segmentation", "features")
     _features(spark, tables_dir).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -43,7 +43,7 @@ def _vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     Encoding reads the features three times (levels, moments, vectors), so
     they are cached for the duration of this job and released after it.
     """
-    path = job_dir(spark, "segmentation", "vectors")
+    path = output_dir(spark, tables_dir, "segmentation", "vectors")
     features = _features(spark, tables_dir).persist()
     try:
         segment.encode_features(features).write.mode("overwrite").parquet(path)
@@ -73,7 +73,7 @@ def segment_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Density cluster of every enriched post; the clustered posts are written as Parquet."""
     features = segmentation_features(spark, tables_dir)
     vectors = _vectors(spark, tables_dir)
-    return cluster_posts(features, vectors, job_dir(spark, "segmentation", "clustered_posts"))
+    return cluster_posts(features, vectors, output_dir(spark, tables_dir, "segmentation", "clustered_posts"))
 
 
 def cluster_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,12 +84,12 @@ def cluster_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cluster_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Summary statistics of every numeric feature per cluster."""
     clusters = segment_posts(spark, tables_dir)
-    features = spark.read.parquet(job_dir(spark, "segmentation", "features"))
+    features = spark.read.parquet(output_dir(spark, tables_dir, "segmentation", "features"))
     return segment.cluster_profile(features, clusters)
 
 
 def project_2d(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two principal coordinates and the cluster of every post."""
     clusters = segment_posts(spark, tables_dir)
-    vectors = spark.read.parquet(job_dir(spark, "segmentation", "vectors"))
+    vectors = spark.read.parquet(output_dir(spark, tables_dir, "segmentation", "vectors"))
     return segment.project_2d(vectors, clusters)

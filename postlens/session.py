@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -59,6 +60,16 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
     return os.path.join(checkpoint_root(spark), "postlens", *parts)
 
 
+def output_dir(spark: SparkSession, tables_dir: str, *parts: str) -> str:
+    """The output folder of a named job over one tables folder.
+
+    Outputs of jobs over different tables folders never share a path; a
+    rerun over the same folder replaces its previous output.
+    """
+    key = hashlib.md5(os.path.abspath(tables_dir).encode("utf-8")).hexdigest()[:12]
+    return job_dir(spark, key, *parts)
+
+
 def fresh_dir(spark: SparkSession, *parts: str) -> str:
     """A new, unique folder under the shared checkpoint root, for one run's scratch output."""
     return job_dir(spark, *parts, uuid.uuid4().hex)
