@@ -43,6 +43,39 @@ def sample_rank_key(id_col: Column, seed: int = SAMPLE_SEED) -> Column:
     return F.md5(F.concat(F.lit(f"{seed}:"), id_col.cast("string")))
 
 
+# The final merge of a per-partition top-k receives (partitions x cap) rows
+# in one task; above this many rows the cap first narrows the candidates.
+MERGE_ROWS_LIMIT = 1_000_000
+# Hex digits of the sample key used to narrow candidates, and the bounds
+# tried (each a quarter of the previous), all counted in one pass.
+KEY_PREFIX_DIGITS = 12
+KEY_BOUNDS = 24
+
+
+def smallest_by_key(rows: DataFrame, key: Column, cap: int) -> DataFrame:
+    """The ``cap`` rows with the smallest (key, id), for a uniformly distributed hex key.
+
+    With few partitions this is a per-partition top-k. With many, one pass
+    counts the rows under a ladder of key-prefix bounds; the smallest bound
+    holding at least ``cap`` rows keeps only a few times ``cap`` candidates,
+    and the top-k runs on those. All rows below the bound are kept, so the
+    result is exact.
+    """
+    ranked = rows.withColumn("_sample_key", key)
+    if ranked.rdd.getNumPartitions() * cap > MERGE_ROWS_LIMIT:
+        prefix = F.substring(F.col("_sample_key"), 1, KEY_PREFIX_DIGITS)
+        space = 16 ** KEY_PREFIX_DIGITS
+        bounds = [format(space >> (2 * j), f"0{KEY_PREFIX_DIGITS}x") if j else None for j in range(KEY_BOUNDS)]
+        counts = ranked.agg(*[
+            (F.count(F.lit(1)) if b is None else F.count_if(prefix < F.lit(b))).alias(f"c{j}")
+            for j, b in enumerate(bounds)
+        ]).first()
+        usable = [j for j in range(KEY_BOUNDS) if counts[f"c{j}"] >= cap and bounds[j] is not None]
+        if usable:
+            ranked = ranked.where(prefix < F.lit(bounds[max(usable)]))
+    return ranked.orderBy("_sample_key", "id").limit(cap).drop("_sample_key")
+
+
 def cap_theme(
     df: DataFrame,
     theme: str = CAPPED_THEME,
@@ -52,18 +85,9 @@ def cap_theme(
 ) -> DataFrame:
     """Keep ``min(cap, n)`` posts of ``theme`` (smallest sample key, ties by id) and all others.
 
-    Posts with a null theme match neither branch and are dropped. The capped
-    branch plans as a per-partition top-k (``TakeOrderedAndProject``), so only
-    ``cap`` rows per partition ever move.
+    Posts with a null theme match neither branch and are dropped.
     """
-    key = sample_rank_key(F.col("id"), seed)
-    capped = (
-        df.where(F.col(column) == F.lit(theme))
-        .withColumn("_sample_key", key)
-        .orderBy("_sample_key", "id")
-        .limit(cap)
-        .drop("_sample_key")
-    )
+    capped = smallest_by_key(df.where(F.col(column) == F.lit(theme)), sample_rank_key(F.col("id"), seed), cap)
     others = df.where(F.col(column) != F.lit(theme))
     return capped.unionByName(others)
 
@@ -98,14 +122,10 @@ def clean_posts(
     capped_sources = _sources_of([capped_theme], mapping)
     dropped_sources = _sources_of(excluded, mapping)
     theme = F.col("theme")
-    key = sample_rank_key(F.col("id"), seed)
-    capped = (
-        posts.where(theme.isin(capped_sources))
-        .transform(lambda d: recode_theme(d, mapping))
-        .withColumn("_sample_key", key)
-        .orderBy("_sample_key", "id")
-        .limit(cap)
-        .drop("_sample_key")
+    capped = smallest_by_key(
+        posts.where(theme.isin(capped_sources)).transform(lambda d: recode_theme(d, mapping)),
+        sample_rank_key(F.col("id"), seed),
+        cap,
     )
     others = posts.where(~theme.isin(capped_sources + dropped_sources)).transform(lambda d: recode_theme(d, mapping))
     return capped.unionByName(others)

@@ -58,3 +58,14 @@ def test_cap_keeps_exactly_the_smallest_sample_keys(spark):
     )
     got = sorted(r.k for r in kept.select(clean.sample_rank_key(F.col("id")).alias("k")).collect())
     assert got == keys[:220]
+
+
+def test_narrowed_cap_equals_plain_top_k(spark, monkeypatch):
+    # Enough dominant-theme rows that the narrowing keeps only part of them.
+    posts = spark.read.parquet(os.path.join(_tables("sf0.1"), "posts.parquet"))
+    plain = sorted(r.id for r in clean.clean_posts(posts).where("theme = 'IA'").select("id").collect())
+    monkeypatch.setattr(clean, "MERGE_ROWS_LIMIT", 0)
+    narrowed_posts = clean.clean_posts(posts.repartition(16))
+    narrowed = sorted(r.id for r in narrowed_posts.where("theme = 'IA'").select("id").collect())
+    assert "search_theme" not in narrowed_posts.columns
+    assert narrowed == plain and len(plain) == 220
