@@ -237,6 +237,42 @@ def pair_rows(left_points: DataFrame, right_points: DataFrame, tps: DataFrame) -
     return rows.repartition(min(batches, parallelism * 4), "batch")
 
 
+def query_rows(queries: DataFrame, points: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Rows for a directed search: each query point against every data tile its block pairs with.
+
+    Grouped by data tile (and by chunks of at most ``TILE`` queries), so every
+    data point travels once per query chunk and only the few query points
+    are copied to each partner tile. Same row layout as :func:`pair_rows`.
+    """
+    spark = points.sparkSession
+    width = points.select(F.size("vec")).first()[0]
+    parallelism = spark.sparkContext.defaultParallelism
+    targets = pairs.select("a", "b", F.explode(F.sequence(F.lit(0), F.col("tb") - 1)).alias("j"))
+    asked = queries.join(targets, queries["block"] == targets["a"]).select(
+        *[queries[c] for c in queries.columns], "b", "j"
+    )
+    chunks = stored(
+        asked.groupBy("b", "j").agg(F.ceil(F.count(F.lit(1)) / F.lit(TILE)).cast("int").alias("chunks"))
+    )
+    n_groups = chunks.agg(F.sum("chunks")).first()[0] or 0
+    batches = max(parallelism * 4, math.ceil(n_groups / PAIRS_PER_BATCH))
+    left = asked.join(chunks, ["b", "j"]).withColumn("q", F.pmod(F.xxhash64("uid"), F.col("chunks")).cast("int"))
+    left = left.select(
+        F.xxhash64("b", "j", "q").alias("pair"), F.lit(0).alias("side"),
+        "uid", "w", "block", "tile", *[F.col("vec")[i].alias(f"v{i}") for i in range(width)],
+    )
+    data = points.join(
+        chunks.withColumn("q", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))),
+        (points["block"] == F.col("b")) & (points["tile"] == F.col("j")),
+    )
+    right = data.select(
+        F.xxhash64("b", "j", "q").alias("pair"), F.lit(1).alias("side"),
+        "uid", "w", "block", "tile", *[F.col("vec")[i].alias(f"v{i}") for i in range(width)],
+    )
+    rows = left.unionByName(right).withColumn("batch", F.pmod(F.col("pair"), F.lit(batches)))
+    return rows.repartition(min(batches, parallelism * 4), "batch")
+
+
 # ---------------------------------------------------------------------------
 # NumPy kernels (run inside applyInPandas, one call per batch of tile pairs)
 
@@ -455,9 +491,8 @@ def k_distance(vectors: DataFrame, k: int = K_NEIGHBOURS, eps: float = EPS, nume
         .agg(F.max(bound).alias("r2"), F.count_if(bound.isNull()).alias("open"))
         .select("block", F.when(F.col("open") == 0, F.col("r2")).alias("r2"))
     )
-    wide = block_pairs(blocks, k=k, left_radius=radius)
-    tps2 = stored(tile_pairs(wide, symmetric=False))
-    second = pair_rows(unresolved, tiled, tps2).groupBy("batch").applyInPandas(
+    wide = stored(block_pairs(blocks, k=k, left_radius=radius))
+    second = query_rows(unresolved, tiled, wide).groupBy("batch").applyInPandas(
         k_smallest_kernel(k, symmetric=False), "uid bigint, d array<double>"
     )
     second = _merge_k(second, k)
