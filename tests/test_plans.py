@@ -69,3 +69,20 @@ def test_narrowed_cap_equals_plain_top_k(spark, monkeypatch):
     narrowed = sorted(r.id for r in narrowed_posts.where("theme = 'IA'").select("id").collect())
     assert "search_theme" not in narrowed_posts.columns
     assert narrowed == plain and len(plain) == 220
+
+
+@pytest.mark.parametrize("folder", ["sf0.1", "odd"])
+def test_approximate_quantiles_land_within_rank_tolerance(spark, folder):
+    import numpy as np
+
+    posts = spark.read.parquet(os.path.join(_tables(folder), "posts.parquet"))
+    values = np.sort(np.array([r.x for r in posts.select(
+        (F.col("likes") + F.col("comments") + F.col("shares")).alias("x")).collect()]))
+    n = len(values)
+    for row in reports.approx_engagement_quantiles(spark, _tables(folder)).collect():
+        first = np.searchsorted(values, row.value, side="left")
+        last = np.searchsorted(values, row.value, side="right") - 1
+        assert first <= last, "value must be present in the data"
+        target = row.q * (n - 1)
+        closest = min(max(target, first), last)
+        assert abs(closest - target) <= 0.001 * n
