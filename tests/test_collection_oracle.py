@@ -81,3 +81,23 @@ def test_segmentation_features_match_duckdb(spark, folder):
 
     tables = _tables(folder)
     assert_same(segmentation.segmentation_features(spark, tables), tables, segmentation.SEGMENTATION_FEATURES_SQL)
+
+
+def test_exported_csv_reads_back_the_same_values(spark):
+    from postlens.operators import kpis
+    from postlens.session import output_dir
+    from postlens.sources import csv_files
+
+    tables = _tables("sf0.01")
+    jobs.export_kpis_csv(spark, tables).collect()
+    parquet_dir = os.path.join(output_dir(spark, tables, "kpi_bundle"), "kpis")
+    csv_dir = output_dir(spark, tables, "kpi_csv")
+    for name in kpis.KPI_TABLES:
+        table = spark.read.parquet(os.path.join(parquet_dir, name))
+        back = csv_files.read_table_csv(spark, os.path.join(csv_dir, name), table.schema)
+        assert table.exceptAll(back).count() == 0 and back.exceptAll(table).count() == 0, name
+        header = open(next(
+            os.path.join(os.path.join(csv_dir, name), f) for f in os.listdir(os.path.join(csv_dir, name))
+            if f.endswith(".csv")
+        ), encoding="utf-8").readline().strip()
+        assert header == ",".join(table.columns)
