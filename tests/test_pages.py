@@ -90,3 +90,27 @@ def test_follower_caption_pages(spark):
     got = [r.followers for r in pages.extract_followers(df).orderBy("author_link").collect()]
     assert got == [9517, 1234, 0, 0, 0, 2000]
     assert pages.extract_followers(df).where(F.col("followers").isNull()).count() == 0
+
+
+def test_count_buttons_read_direct_spans_and_last_match_wins():
+    block = (
+        '<div class="feed-shared-update-v2">'
+        '<a class="update-components-actor__meta-link" href="https://example.com/in/x?a=1&amp;b=%C3%A9">'
+        '<span dir="ltr">Name &amp; Co</span></a>'
+        '<button class="social-details-social-counts__btn"><div><span>9 comments</span></div></button>'
+        '<button class="social-details-social-counts__btn"><span>2 Comments</span></button>'
+        '<button class="social-details-social-counts__btn"><span>5 commentaires</span></button>'
+        '<button class="social-details-social-counts__btn"><span>7 shares</span></button>'
+        '</div>'
+    )
+    (row,) = pages.post_blocks("<html><body>" + block + "</body></html>")
+    assert row["author_link"] == "https://example.com/in/x?a=1&b=%C3%A9"
+    assert row["author"] == "Name & Co"
+    assert (row["comments"], row["shares"], row["likes"], row["text"]) == ("5", "7", "0", "N/A")
+
+
+def test_nested_blocks_are_each_a_row():
+    inner = '<div class="x feed-shared-update-v2"><span class="break-words">inner</span></div>'
+    outer = f'<div class="feed-shared-update-v2"><span class="break-words">outer</span>{inner}</div>'
+    rows = pages.post_blocks(f"<html><body>{outer}</body></html>")
+    assert [r["text"] for r in rows] == ["outer", "inner"]
