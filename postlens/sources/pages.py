@@ -176,9 +176,22 @@ def _extract_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield frame
 
 
+def _spread(pages: DataFrame) -> DataFrame:
+    """Spread pages over the cluster's cores when the input has fewer partitions than cores.
+
+    Parsing is CPU-bound Python, so a small input stored as one file would
+    otherwise parse on one core; a large input already has many partitions
+    and is left as it is (no shuffle of the HTML).
+    """
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        return pages.repartition(cores)
+    return pages
+
+
 def extract_posts(search_pages: DataFrame) -> DataFrame:
     """One raw string row per post block of every saved search page; repeated pages repeat rows."""
-    return search_pages.select("run", "theme", "captured_at", "html").mapInPandas(
+    return _spread(search_pages.select("run", "theme", "captured_at", "html")).mapInPandas(
         _extract_batches, EXTRACTED_POSTS_DDL
     )
 
@@ -196,7 +209,7 @@ def _caption_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def profile_captions(profile_pages: DataFrame) -> DataFrame:
     """(author_link, captured_at, caption) per saved profile page; caption null when missing."""
-    return profile_pages.select("author_link", "captured_at", "html").mapInPandas(
+    return _spread(profile_pages.select("author_link", "captured_at", "html")).mapInPandas(
         _caption_batches, "author_link string, captured_at timestamp_ntz, caption string"
     )
 
