@@ -364,19 +364,22 @@ def k_smallest_kernel(k: int, symmetric: bool):
     return kernel
 
 
-def _find(parent: list, i: int) -> int:
-    while parent[i] != i:
-        parent[i] = parent[parent[i]]
-        i = parent[i]
-    return i
+def _find(parent: dict, i: int) -> int:
+    root = i
+    while parent.get(root, root) != root:
+        root = parent[root]
+    while parent.get(i, i) != root:
+        parent[i], i = root, parent[i]
+    return root
 
 
 def core_links_kernel(eps: float):
-    """Per tile pair: a spanning forest of the core-core graph (kind 0, at most n - 1 edges)
-    and every (non-core, core) pair within eps (kind 1).
+    """Per batch of tile pairs: a spanning forest of the core-core graph (kind 0) and every
+    (non-core, core) pair within eps (kind 1).
 
-    A non-core point has fewer than min_samples neighbours, so it yields
-    fewer than min_samples kind-1 rows in total.
+    One union-find spans the whole batch, so the forest has fewer edges than
+    the batch has distinct cores. A non-core point has fewer than
+    min_samples neighbours, so it yields fewer than min_samples kind-1 rows.
     """
     eps2 = eps * eps
 
@@ -385,6 +388,7 @@ def core_links_kernel(eps: float):
         uid = b.column("uid")
         core = b.column("core").astype(bool)
         kinds, src, dst = [], [], []
+        parent: dict = {}
 
         def border(query: np.ndarray, data: np.ndarray, within: np.ndarray) -> None:
             hit = within & (~core[query])[:, None] & core[data][None, :]
@@ -398,20 +402,16 @@ def core_links_kernel(eps: float):
             border(left, right, within)
             if not same:
                 border(right, left, within.T)
-            n_left = len(left)
-            parent = list(range(n_left if same else n_left + len(right)))
-            both_core = within & core[left][:, None] & core[right][None, :]
-            rows, cols = np.nonzero(both_core)
-            for r, c in zip(rows.tolist(), cols.tolist()):
-                a, z = r, (c if same else n_left + c)
-                if a == z:
+            rows, cols = np.nonzero(within & core[left][:, None] & core[right][None, :])
+            for u, v in zip(uid[left[rows]].tolist(), uid[right[cols]].tolist()):
+                if u == v:
                     continue
-                ra, rz = _find(parent, a), _find(parent, z)
-                if ra != rz:
-                    parent[ra] = rz
+                ru, rv = _find(parent, u), _find(parent, v)
+                if ru != rv:
+                    parent[ru] = rv
                     kinds.append(0)
-                    src.append(int(uid[left[r]]))
-                    dst.append(int(uid[right[c]]))
+                    src.append(u)
+                    dst.append(v)
         return pd.DataFrame({
             "kind": pd.Series(kinds, dtype="int32"),
             "src": pd.Series(src, dtype="int64"),
