@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.operators import clean, cohorts, features, kpis, stats, text_ops
+from postlens.operators import clean, cohorts, features, kpis, reach, stats, text_ops
 from postlens.operators.quantiles import approx_quantiles, nearest_rank_quantiles
 from postlens.sources.tables import read_table
 
@@ -494,3 +494,38 @@ def hashtag_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 def theme_timing_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per theme, how much each weekday and slot lifts engagement over the theme's mean."""
     return cohorts.theme_timing_lift(enriched(spark, tables_dir))
+
+
+HASHTAG_ENGAGEMENT_LIFT_SQL = rf"""
+WITH e AS ({ENRICH_POSTS_SQL}),
+tot AS (SELECT count(*) AS n, sum(engagement_total) AS s FROM e),
+t AS (
+  SELECT hashtag, count(*) AS posts, sum(engagement_total) AS s
+  FROM (SELECT id, engagement_total,
+               unnest(list_distinct(list_transform(regexp_extract_all(hashtags, '#[\p{{L}}\p{{N}}_]+'),
+                                                   lambda x: lower(x)))) AS hashtag
+        FROM e)
+  GROUP BY hashtag HAVING count(*) >= 5
+)
+SELECT t.hashtag, t.posts, t.s / t.posts AS mean_engagement_with,
+       CASE WHEN tot.n - t.posts > 0 THEN (tot.s - t.s) / (tot.n - t.posts) END AS mean_engagement_without,
+       (t.s / t.posts) / nullif(CASE WHEN tot.n - t.posts > 0 THEN (tot.s - t.s) / (tot.n - t.posts) END, 0) AS lift
+FROM t, tot
+"""
+
+AUTHOR_REACH_SQL = f"""
+SELECT author_link, count(*) AS posts, avg(engagement_total) AS mean_engagement_total,
+       avg(CASE WHEN coalesce(is_viral, false) THEN 1.0 ELSE 0.0 END) AS viral_share,
+       arg_max(followers, id) AS followers
+FROM ({ENRICH_POSTS_SQL}) WHERE author_link <> 'N/A' GROUP BY author_link
+"""
+
+
+def hashtag_engagement_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Engagement of posts using each common hashtag against posts not using it."""
+    return reach.hashtag_engagement_lift(enriched(spark, tables_dir))
+
+
+def author_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per author: posts, mean engagement, viral share and latest follower count."""
+    return reach.author_reach(enriched(spark, tables_dir))
