@@ -105,6 +105,43 @@ def validate_raw_posts(raw_posts: DataFrame) -> DataFrame:
     )
 
 
+def run_quality(raw_posts: DataFrame) -> DataFrame:
+    """Per collection run and rule: rows of the run failing it, the run's rows and the failing share.
+
+    The same rules as :func:`validate_raw_posts`, counted per run in one
+    pass for the row rules; repeats are counted per run as rows minus
+    distinct keys, combined map-side.
+    """
+    conditions = _rule_conditions()
+    per_rule = raw_posts.groupBy("run").agg(
+        F.count(F.lit(1)).alias("rows"), *[F.count_if(c).alias(name) for name, c in conditions.items()]
+    )
+    stacked = per_rule.select(
+        "run", "rows",
+        F.expr(f"stack({len(conditions)}, " + ", ".join(f"'{n}', `{n}`" for n in conditions) + ") AS (rule, failing_rows)"),
+    )
+    repeated_rows = (
+        raw_posts.groupBy(*RAW_POST_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("run").agg(F.sum(F.col("n") - 1).alias("failing_rows"), F.sum("n").alias("rows"))
+        .select("run", "rows", F.lit("repeated_row").alias("rule"), "failing_rows")
+    )
+    keyed = raw_posts.withColumn("_post", _known_link(F.col("author_link")) & F.col("text").isNotNull())
+    repeated_posts = (
+        keyed.groupBy("run", "author_link", "text", "_post").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("run")
+        .agg(
+            F.sum(F.when(F.col("_post"), F.col("n") - 1).otherwise(F.lit(0))).alias("failing_rows"),
+            F.sum("n").alias("rows"),
+        )
+        .select("run", "rows", F.lit("repeated_post").alias("rule"), "failing_rows")
+    )
+    return stacked.unionByName(repeated_rows).unionByName(repeated_posts).select(
+        "run", "rule", F.col("failing_rows").cast("bigint").alias("failing_rows"),
+        F.col("rows").cast("bigint").alias("rows"),
+        (F.col("failing_rows") / F.col("rows")).alias("share"),
+    )
+
+
 # New ids carry the sign bit, so they never meet the positive serial ids of
 # an existing history; the next 43 bits hash the run and the low 20 bits
 # number the run's rows.

@@ -237,3 +237,28 @@ FROM t
 def author_follower_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Follower count of each author per run and its change since the previous run."""
     return ingest.author_follower_growth(read_table(spark, tables_dir, "authors"))
+
+
+RUN_QUALITY_SQL = rf"""
+WITH r AS (SELECT * FROM raw_posts),
+n AS (SELECT run, count(*) AS rows FROM r GROUP BY run),
+f AS (
+  SELECT run, 'missing_author' AS rule, count(*) FILTER (WHERE author_link IS NULL OR author_link = 'N/A') AS failing_rows FROM r GROUP BY run
+  UNION ALL SELECT run, 'missing_text', count(*) FILTER (WHERE text IS NULL OR text = 'N/A') FROM r GROUP BY run
+  UNION ALL SELECT run, 'bad_likes', count(*) FILTER (WHERE NOT coalesce(regexp_matches(trim(likes), {_PLAIN}), false)) FROM r GROUP BY run
+  UNION ALL SELECT run, 'bad_comments', count(*) FILTER (WHERE NOT coalesce(regexp_matches(trim(comments), {_PLAIN}), false)) FROM r GROUP BY run
+  UNION ALL SELECT run, 'bad_shares', count(*) FILTER (WHERE NOT coalesce(regexp_matches(trim(shares), {_PLAIN}), false)) FROM r GROUP BY run
+  UNION ALL SELECT run, 'bad_date', count(*) FILTER (WHERE NOT coalesce({_DATE_OK}, false)) FROM r GROUP BY run
+  UNION ALL SELECT run, 'repeated_row', count(*) - count(DISTINCT r) FROM r GROUP BY run
+  UNION ALL SELECT run, 'repeated_post',
+    count(*) FILTER (WHERE author_link IS NOT NULL AND author_link <> 'N/A' AND text IS NOT NULL)
+    - count(DISTINCT (author_link, text)) FILTER (WHERE author_link IS NOT NULL AND author_link <> 'N/A' AND text IS NOT NULL)
+  FROM r GROUP BY run
+)
+SELECT f.run, f.rule, f.failing_rows, n.rows, f.failing_rows / n.rows AS share FROM f JOIN n ON n.run = f.run
+"""
+
+
+def run_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per collection run, how many of its rows fail each data-quality rule."""
+    return ingest.run_quality(read_table(spark, tables_dir, "raw_posts"))

@@ -18,7 +18,7 @@ def _tables(folder: str) -> str:
 
 @pytest.mark.parametrize("name", [
     "theme_quota", "distinct_authors", "attach_followers", "validate_raw_posts", "dedup_posts", "snapshot_history",
-    "author_follower_growth",
+    "author_follower_growth", "run_quality",
 ])
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_collection_matches_duckdb(spark, name, folder):
