@@ -374,10 +374,10 @@ def _find(parent: dict, i: int) -> int:
 
 
 def core_links_kernel(eps: float):
-    """Per batch of tile pairs: a spanning forest of the core-core graph (kind 0) and every
+    """Per batch of tile pairs: the core-core components as stars (kind 0) and every
     (non-core, core) pair within eps (kind 1).
 
-    One union-find spans the whole batch, so the forest has fewer edges than
+    One union-find spans the whole batch, so the stars have fewer edges than
     the batch has distinct cores. A non-core point has fewer than
     min_samples neighbours, so it yields fewer than min_samples kind-1 rows.
     """
@@ -404,14 +404,18 @@ def core_links_kernel(eps: float):
                 border(right, left, within.T)
             rows, cols = np.nonzero(within & core[left][:, None] & core[right][None, :])
             for u, v in zip(uid[left[rows]].tolist(), uid[right[cols]].tolist()):
-                if u == v:
-                    continue
-                ru, rv = _find(parent, u), _find(parent, v)
-                if ru != rv:
-                    parent[ru] = rv
-                    kinds.append(0)
-                    src.append(u)
-                    dst.append(v)
+                if u != v:
+                    ru, rv = _find(parent, u), _find(parent, v)
+                    if ru != rv:
+                        parent[max(ru, rv)] = min(ru, rv)
+        # Emit each batch component as a star on its smallest member, which
+        # the global component rounds then only need to merge.
+        for node in list(parent):
+            root = _find(parent, node)
+            if root != node:
+                kinds.append(0)
+                src.append(node)
+                dst.append(root)
         return pd.DataFrame({
             "kind": pd.Series(kinds, dtype="int32"),
             "src": pd.Series(src, dtype="int64"),
