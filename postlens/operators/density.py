@@ -521,6 +521,12 @@ def _star_round(edges: DataFrame, large: bool) -> DataFrame:
     return out.where(F.col("src") != F.col("dst")).distinct()
 
 
+def _signature(edges: DataFrame) -> tuple:
+    """Edge count and hash sum of an edge set: one cheap aggregate over stored edges."""
+    row = edges.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)")).alias("h")).first()
+    return row["n"], row["h"]
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """(node, label): label is the smallest node of the node's component.
 
@@ -528,11 +534,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     nothing; every round is checkpointed so lineage stays short.
     """
     current = stored(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct())
+    signature = _signature(current)
     for _ in range(max_rounds):
         nxt = stored(_star_round(_star_round(current, large=True), large=False))
-        changed = nxt.exceptAll(current).unionByName(current.exceptAll(nxt)).limit(1).count()
-        current = nxt
-        if changed == 0:
+        nxt_signature = _signature(nxt)
+        # Different signatures prove a change; equal ones are confirmed exactly.
+        changed = nxt_signature != signature or (
+            nxt.exceptAll(current).unionByName(current.exceptAll(nxt)).limit(1).count() > 0
+        )
+        current, signature = nxt, nxt_signature
+        if not changed:
             break
     else:
         raise RuntimeError("connected components did not converge")
