@@ -511,7 +511,11 @@ def _star_round(edges: DataFrame, large: bool) -> DataFrame:
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     if large:
         low = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m"))
-        out = both.where(F.col("dst") > F.col("src")).join(low, "src").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
+        out = (
+            both.where(F.col("dst") > F.col("src"))
+            .join(low, "src")
+            .select(F.col("dst").alias("src"), F.col("m").alias("dst"))
+        )
     else:
         smaller = both.where(F.col("dst") < F.col("src"))
         low = smaller.groupBy("src").agg(F.min("dst").alias("m"))
@@ -523,7 +527,9 @@ def _star_round(edges: DataFrame, large: bool) -> DataFrame:
 
 def _signature(edges: DataFrame) -> tuple:
     """Edge count and hash sum of an edge set: one cheap aggregate over stored edges."""
-    row = edges.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)")).alias("h")).first()
+    row = edges.agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)")).alias("h")
+    ).first()
     return row["n"], row["h"]
 
 
