@@ -262,3 +262,8 @@ SELECT f.run, f.rule, f.failing_rows, n.rows, f.failing_rows / n.rows AS share F
 def run_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per collection run, how many of its rows fail each data-quality rule."""
     return ingest.run_quality(read_table(spark, tables_dir, "raw_posts"))
+
+
+def page_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per saved search page, the post blocks found and how many lack each field."""
+    return pages.page_coverage(read_table(spark, tables_dir, "search_pages"))

@@ -219,3 +219,38 @@ def extract_followers(profile_pages: DataFrame) -> DataFrame:
     return profile_captions(profile_pages).select(
         "author_link", "captured_at", captions.follower_count(F.col("caption")).alias("followers")
     )
+
+
+PAGE_COVERAGE_DDL = (
+    "run string, theme string, captured_at timestamp_ntz, blocks int, missing_text int, missing_age_label int, "
+    "missing_likes int, missing_author_link int"
+)
+
+
+def _coverage_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        out = []
+        for run, theme, captured_at, html in zip(batch["run"], batch["theme"], batch["captured_at"], batch["html"]):
+            rows = post_blocks(html)
+            out.append({
+                "run": run, "theme": theme, "captured_at": captured_at, "blocks": len(rows),
+                "missing_text": sum(r["text"] == MISSING for r in rows),
+                "missing_age_label": sum(r["age_label"] == MISSING for r in rows),
+                "missing_likes": sum(r["likes"] == "0" for r in rows),
+                "missing_author_link": sum(r["author_link"] == MISSING for r in rows),
+            })
+        frame = pd.DataFrame(out, columns=[f.strip().split(" ")[0] for f in PAGE_COVERAGE_DDL.split(",")])
+        for column in ("blocks", "missing_text", "missing_age_label", "missing_likes", "missing_author_link"):
+            frame[column] = frame[column].astype("int32")
+        yield frame
+
+
+def page_coverage(search_pages: DataFrame) -> DataFrame:
+    """Per saved search page: post blocks found and how many lack each field.
+
+    A sudden rise in missing fields points at a change in the page markup.
+    ``missing_likes`` counts blocks whose likes read as the default '0'.
+    """
+    return _spread(search_pages.select("run", "theme", "captured_at", "html")).mapInPandas(
+        _coverage_batches, PAGE_COVERAGE_DDL
+    )

@@ -114,3 +114,13 @@ def test_nested_blocks_are_each_a_row():
     outer = f'<div class="feed-shared-update-v2"><span class="break-words">outer</span>{inner}</div>'
     rows = pages.post_blocks(f"<html><body>{outer}</body></html>")
     assert [r["text"] for r in rows] == ["outer", "inner"]
+
+
+def test_page_coverage_counts_blocks_and_missing_fields(spark):
+    page = _page([_block(POSTS[0], True), _block(POSTS[1], False), _block(POSTS[2], True)])
+    df = spark.createDataFrame([("r1", "IA", dt.datetime(2025, 1, 1), page), ("r2", "IA", dt.datetime(2025, 1, 1), _page([]))],
+                               "run string, theme string, captured_at timestamp_ntz, html string")
+    got = {r.run: tuple(r)[3:] for r in pages.page_coverage(df).collect()}
+    assert got == {"r1": (3, 1, 1, 1, 1), "r2": (0, 0, 0, 0, 0)}
+    extracted = pages.extract_posts(df)
+    assert extracted.count() == sum(v[0] for v in got.values())
