@@ -49,7 +49,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir")
     if not root:
-        root = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_postlens")
+        root = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "postlens_work")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.removeprefix("file:")
