@@ -131,3 +131,31 @@ def theme_timing_lift(enriched: DataFrame) -> DataFrame:
         theme_mean.alias("theme_mean_engagement_total"),
         ((F.col("_total") / F.col("posts")) / F.when(theme_mean != 0, theme_mean)).alias("lift"),
     )
+
+
+def monthly_slot_lift(enriched: DataFrame) -> DataFrame:
+    """Per month, weekday and slot of viral posts: posts, mean engagement and its lift over the
+    month's viral mean, to see whether the best publishing slots drift over time.
+
+    The month mean comes from the aggregated slot rows of that month (at
+    most 35), so the window never sees post rows.
+    """
+    slots = (
+        enriched.where(
+            F.coalesce(F.col("is_viral"), F.lit(False)) & F.col("day_of_week").isNotNull() & F.col("hour").isNotNull()
+        )
+        .groupBy(
+            F.date_trunc("month", F.col("date")).cast("date").alias("month"),
+            "day_of_week",
+            calendar.time_of_day(F.col("hour")).alias("time_of_day"),
+        )
+        .agg(F.count(F.lit(1)).alias("posts"), F.sum("engagement_total").alias("_total"))
+    )
+    per_month = Window.partitionBy("month")
+    month_mean = F.sum("_total").over(per_month) / F.sum("posts").over(per_month)
+    return slots.select(
+        "month", "day_of_week", "time_of_day", "posts",
+        (F.col("_total") / F.col("posts")).alias("mean_engagement_total"),
+        month_mean.alias("month_mean_engagement_total"),
+        ((F.col("_total") / F.col("posts")) / F.when(month_mean != 0, month_mean)).alias("lift"),
+    )

@@ -529,3 +529,22 @@ def hashtag_engagement_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
 def author_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per author: posts, mean engagement, viral share and latest follower count."""
     return reach.author_reach(enriched(spark, tables_dir))
+
+
+MONTHLY_SLOT_LIFT_SQL = f"""
+WITH s AS (
+  SELECT CAST(date_trunc('month', date) AS DATE) AS month, day_of_week, time_of_day, count(*) AS posts,
+         sum(engagement_total) AS total
+  FROM ({ENRICHED_WITH_SLOT_SQL})
+  WHERE coalesce(is_viral, false) AND day_of_week IS NOT NULL AND time_of_day IS NOT NULL
+  GROUP BY 1, 2, 3
+), m AS (SELECT *, sum(total) OVER (PARTITION BY month) / sum(posts) OVER (PARTITION BY month) AS mm FROM s)
+SELECT month, day_of_week, time_of_day, posts, total / posts AS mean_engagement_total,
+       mm AS month_mean_engagement_total, (total / posts) / nullif(mm, 0) AS lift
+FROM m
+"""
+
+
+def monthly_slot_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month, how much each weekday and slot lifts viral engagement over the month's mean."""
+    return cohorts.monthly_slot_lift(enriched(spark, tables_dir))

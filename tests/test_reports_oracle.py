@@ -16,7 +16,7 @@ REPORTS_WITH_SQL = [
     "cohort_comparison", "describe_numeric", "describe_categorical", "driver_correlations",
     "correlation_matrix", "length_stats_by_engagement", "length_stats_by_virality", "box_stats",
     "explode_hashtags", "post_sentiment", "hashtag_trend", "theme_timing_lift",
-    "hashtag_engagement_lift", "author_reach",
+    "hashtag_engagement_lift", "author_reach", "monthly_slot_lift",
 ]
 
 
