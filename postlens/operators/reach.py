@@ -53,3 +53,29 @@ def author_reach(enriched: DataFrame) -> DataFrame:
             F.max_by("followers", "id").alias("followers"),
         )
     )
+
+
+def follower_engagement_bands(enriched: DataFrame) -> DataFrame:
+    """Engagement per follower-count band (powers of ten), to separate an author's reach from content.
+
+    ``follower_band`` is the number of digits of the count minus one (0 for
+    1-9, 1 for 10-99, ...) and -1 for an unknown (0 or null) count;
+    ``band_floor`` is the smallest count of the band.
+    """
+    followers = F.col("followers")
+    band = F.when(followers > 0, F.length(followers.cast("string")) - 1).otherwise(F.lit(-1)).cast("int")
+    return (
+        enriched.groupBy(band.alias("follower_band"))
+        .agg(
+            F.count(F.lit(1)).alias("posts"),
+            F.avg("engagement_total").alias("mean_engagement_total"),
+            F.median("engagement_total").alias("median_engagement_total"),
+            F.avg(F.coalesce(F.col("is_viral"), F.lit(False)).cast("double")).alias("viral_share"),
+        )
+        .select(
+            "follower_band",
+            F.when(F.col("follower_band") >= 0, F.pow(F.lit(10), F.col("follower_band")).cast("bigint"))
+            .otherwise(F.lit(0).cast("bigint")).alias("band_floor"),
+            "posts", "mean_engagement_total", "median_engagement_total", "viral_share",
+        )
+    )

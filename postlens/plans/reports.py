@@ -548,3 +548,21 @@ FROM m
 def monthly_slot_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per month, how much each weekday and slot lifts viral engagement over the month's mean."""
     return cohorts.monthly_slot_lift(enriched(spark, tables_dir))
+
+
+FOLLOWER_ENGAGEMENT_BANDS_SQL = f"""
+SELECT follower_band, CASE WHEN follower_band >= 0 THEN CAST(10 ** follower_band AS BIGINT) ELSE 0 END AS band_floor,
+       posts, mean_engagement_total, median_engagement_total, viral_share
+FROM (
+  SELECT CAST(CASE WHEN followers > 0 THEN length(CAST(followers AS VARCHAR)) - 1 ELSE -1 END AS INTEGER) AS follower_band,
+         count(*) AS posts, avg(engagement_total) AS mean_engagement_total,
+         median(engagement_total) AS median_engagement_total,
+         avg(CASE WHEN coalesce(is_viral, false) THEN 1.0 ELSE 0.0 END) AS viral_share
+  FROM ({ENRICH_POSTS_SQL}) GROUP BY 1
+)
+"""
+
+
+def follower_engagement_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Engagement and viral share per follower-count band."""
+    return reach.follower_engagement_bands(enriched(spark, tables_dir))
