@@ -51,3 +51,36 @@ def hashtag_trend(posts: DataFrame) -> DataFrame:
     return tagged.groupBy("week", F.lower("tag").alias("hashtag")).agg(
         F.count(F.lit(1)).alias("occurrences"), F.countDistinct("id").alias("posts")
     )
+
+
+# Sentiment scores within this distance of zero count as neutral; scores are
+# compared at this many decimals.
+NEUTRAL_BAND = 0.1
+SCORE_DECIMALS = 9
+
+
+def sentiment_engagement(enriched: DataFrame, lexicon: DataFrame, neutral: float = NEUTRAL_BAND) -> DataFrame:
+    """Posts, mean and median engagement and viral share per tone ('negative', 'neutral', 'positive').
+
+    Each enriched post is scored with :func:`post_sentiment`; the scores join
+    back on the unique post id.
+    """
+    scores = post_sentiment(enriched.select("id", "text"), lexicon)
+    # Rounded first, so a mean that sits on a band edge does not flip with summation order.
+    score = F.round(F.col("sentiment"), SCORE_DECIMALS)
+    tone = (
+        F.when(score < F.lit(-neutral), F.lit("negative"))
+        .when(score > F.lit(neutral), F.lit("positive"))
+        .otherwise(F.lit("neutral"))
+    )
+    return (
+        enriched.select("id", "engagement_total", "is_viral")
+        .join(scores, "id")
+        .groupBy(tone.alias("tone"))
+        .agg(
+            F.count(F.lit(1)).alias("posts"),
+            F.avg("engagement_total").alias("mean_engagement_total"),
+            F.median("engagement_total").alias("median_engagement_total"),
+            F.avg(F.coalesce(F.col("is_viral"), F.lit(False)).cast("double")).alias("viral_share"),
+        )
+    )

@@ -566,3 +566,22 @@ FROM (
 def follower_engagement_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Engagement and viral share per follower-count band."""
     return reach.follower_engagement_bands(enriched(spark, tables_dir))
+
+
+SENTIMENT_ENGAGEMENT_SQL = rf"""
+WITH e AS ({ENRICH_POSTS_SQL}),
+w AS (SELECT id, unnest(list_transform(regexp_extract_all(text, '\p{{L}}+'), lambda x: lower(x))) AS word FROM e),
+s AS (SELECT id, avg(l.polarity) AS sentiment FROM w JOIN lexicon l ON l.word = w.word GROUP BY id),
+t AS (SELECT e.id, e.engagement_total, e.is_viral, round(coalesce(s.sentiment, 0.0), 9) AS sentiment
+      FROM e LEFT JOIN s ON s.id = e.id)
+SELECT CASE WHEN sentiment < -0.1 THEN 'negative' WHEN sentiment > 0.1 THEN 'positive' ELSE 'neutral' END AS tone,
+       count(*) AS posts, avg(engagement_total) AS mean_engagement_total,
+       median(engagement_total) AS median_engagement_total,
+       avg(CASE WHEN coalesce(is_viral, false) THEN 1.0 ELSE 0.0 END) AS viral_share
+FROM t GROUP BY 1
+"""
+
+
+def sentiment_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Engagement and viral share of negative, neutral and positive posts."""
+    return text_ops.sentiment_engagement(enriched(spark, tables_dir), read_table(spark, tables_dir, "lexicon"))
