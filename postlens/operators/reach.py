@@ -79,3 +79,16 @@ def follower_engagement_bands(enriched: DataFrame) -> DataFrame:
             "posts", "mean_engagement_total", "median_engagement_total", "viral_share",
         )
     )
+
+
+def posting_frequency(enriched: DataFrame) -> DataFrame:
+    """Per known author and ISO week (Monday start): posts published and their mean engagement.
+
+    Posts without a date belong to no week. One partial-then-final
+    aggregation; a prolific author spreads over many (author, week) keys.
+    """
+    return (
+        enriched.where((F.col("author_link") != F.lit(MISSING)) & F.col("date").isNotNull())
+        .groupBy("author_link", F.date_trunc("week", F.col("date")).cast("date").alias("week"))
+        .agg(F.count(F.lit(1)).alias("posts"), F.avg("engagement_total").alias("mean_engagement_total"))
+    )

@@ -585,3 +585,17 @@ FROM t GROUP BY 1
 def sentiment_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Engagement and viral share of negative, neutral and positive posts."""
     return text_ops.sentiment_engagement(enriched(spark, tables_dir), read_table(spark, tables_dir, "lexicon"))
+
+
+POSTING_FREQUENCY_SQL = f"""
+SELECT author_link, CAST(date_trunc('week', date) AS DATE) AS week, count(*) AS posts,
+       avg(engagement_total) AS mean_engagement_total
+FROM ({ENRICH_POSTS_SQL})
+WHERE author_link <> 'N/A' AND date IS NOT NULL
+GROUP BY 1, 2
+"""
+
+
+def posting_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts per author and week with their mean engagement."""
+    return reach.posting_frequency(enriched(spark, tables_dir))

@@ -17,7 +17,7 @@ REPORTS_WITH_SQL = [
     "correlation_matrix", "length_stats_by_engagement", "length_stats_by_virality", "box_stats",
     "explode_hashtags", "post_sentiment", "hashtag_trend", "theme_timing_lift",
     "hashtag_engagement_lift", "author_reach", "monthly_slot_lift",
-    "follower_engagement_bands", "sentiment_engagement",
+    "follower_engagement_bands", "sentiment_engagement", "posting_frequency",
 ]
 
 
