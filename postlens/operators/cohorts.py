@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions import calendar, text
+from postlens.operators.clean import recode_theme
 from postlens.operators.kpis import cohort_condition
 
 COHORT_NAMES = ("viral", "fort")
@@ -159,3 +160,21 @@ def monthly_slot_lift(enriched: DataFrame) -> DataFrame:
         month_mean.alias("month_mean_engagement_total"),
         ((F.col("_total") / F.col("posts")) / F.when(month_mean != 0, month_mean)).alias("lift"),
     )
+
+
+def theme_growth(posts: DataFrame) -> DataFrame:
+    """Per theme (legacy names folded) and month of publication: posts and mean engagement.
+
+    Reads the whole history, without the cap, so the counts show how much
+    each theme is actually collected. Posts without a date or theme belong
+    to no month.
+    """
+    return (
+        recode_theme(posts)
+        .where(F.col("theme").isNotNull() & F.col("date").isNotNull())
+        .groupBy("theme", F.date_trunc("month", F.col("date")).cast("date").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("posts"),
+            F.avg(F.col("likes") + F.col("comments") + F.col("shares")).alias("mean_engagement_total"),
+        )
+    )

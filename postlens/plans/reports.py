@@ -599,3 +599,18 @@ GROUP BY 1, 2
 def posting_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts per author and week with their mean engagement."""
     return reach.posting_frequency(enriched(spark, tables_dir))
+
+
+THEME_GROWTH_SQL = """
+SELECT CASE theme WHEN 'DataScience' THEN 'IA' WHEN 'DataScienceInnovation' THEN 'IA'
+                  WHEN 'Innovation' THEN 'Technology' WHEN 'Devoloppement' THEN 'Technology' ELSE theme END AS theme,
+       CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS posts,
+       avg(likes + comments + shares) AS mean_engagement_total
+FROM posts WHERE theme IS NOT NULL AND date IS NOT NULL
+GROUP BY 1, 2
+"""
+
+
+def theme_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts and mean engagement per theme and month over the whole history."""
+    return cohorts.theme_growth(_posts(spark, tables_dir))
