@@ -267,3 +267,8 @@ def run_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per saved search page, the post blocks found and how many lack each field."""
     return pages.page_coverage(read_table(spark, tables_dir, "search_pages"))
+
+
+def caption_formats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profile pages per follower-caption form, with how many read as zero followers."""
+    return pages.caption_formats(read_table(spark, tables_dir, "profile_pages"))

@@ -254,3 +254,31 @@ def page_coverage(search_pages: DataFrame) -> DataFrame:
     return _spread(search_pages.select("run", "theme", "captured_at", "html")).mapInPandas(
         _coverage_batches, PAGE_COVERAGE_DDL
     )
+
+
+# Follower caption forms, tested in this order against the caption text.
+CAPTION_FORMS = (
+    ("relations", r"relation"),
+    ("abbreviated", r"[0-9][.,]?[0-9]*\s*[kKmM]\b"),
+    ("narrow_space", "[0-9][\u202f\u00a0][0-9]"),
+    ("space", r"[0-9] [0-9]"),
+    ("comma", r"[0-9],[0-9]"),
+    ("plain", r"[0-9]"),
+)
+
+
+def caption_formats(profile_pages: DataFrame) -> DataFrame:
+    """Profile pages per follower-caption form (and pages whose count reads as zero), to watch
+    how much of the captions the follower parser understands.
+    """
+    caption = F.col("caption")
+    form = F.when(caption.isNull(), F.lit("missing"))
+    for name, pattern in CAPTION_FORMS:
+        form = form.when(caption.rlike(pattern), F.lit(name))
+    form = form.otherwise(F.lit("other"))
+    return (
+        profile_captions(profile_pages)
+        .select(form.alias("form"), captions.follower_count(caption).alias("followers"))
+        .groupBy("form")
+        .agg(F.count(F.lit(1)).alias("pages"), F.count_if(F.col("followers") == 0).alias("read_as_zero"))
+    )

@@ -124,3 +124,17 @@ def test_page_coverage_counts_blocks_and_missing_fields(spark):
     assert got == {"r1": (3, 1, 1, 1, 1), "r2": (0, 0, 0, 0, 0)}
     extracted = pages.extract_posts(df)
     assert extracted.count() == sum(v[0] for v in got.values())
+
+
+def test_caption_formats_classify_each_form(spark):
+    def profile(caption):
+        body = f'<span class="pvs-entity__caption-wrapper">{caption}</span>' if caption else ""
+        return f"<html><body>{body}</body></html>"
+
+    forms = ["42 abonnés", "9\u202f517 abonnés", "1,234 followers", "1.2 k abonnés", "500+ relations", None,
+             "2 000 abonnés"]
+    df = spark.createDataFrame([(f"l{i}", dt.datetime(2025, 1, 1), profile(c)) for i, c in enumerate(forms)],
+                               "author_link string, captured_at timestamp_ntz, html string")
+    got = {r.form: (r.pages, r.read_as_zero) for r in pages.caption_formats(df).collect()}
+    assert got == {"plain": (1, 0), "narrow_space": (1, 0), "space": (1, 0), "comma": (1, 0),
+                   "abbreviated": (1, 1), "relations": (1, 1), "missing": (1, 1)}
