@@ -70,4 +70,4 @@ def approx_quantiles(
     approx = df.agg(F.percentile_approx(F.col(value), qs, accuracy).alias("v"))
     return approx.select(
         F.posexplode(F.array(*[F.lit(q) for q in qs])).alias("i", "q"), F.col("v")
-    ).select(F.col("q"), F.col("v").getItem(F.col("i")).cast("bigint").alias("value"))
+    ).select(F.col("q"), F.col("v")[F.col("i")].cast("bigint").alias("value"))
