@@ -178,3 +178,33 @@ def theme_growth(posts: DataFrame) -> DataFrame:
             F.avg(F.col("likes") + F.col("comments") + F.col("shares")).alias("mean_engagement_total"),
         )
     )
+
+
+SLOTS_PER_THEME = 3
+MIN_SLOT_POSTS = 3
+
+
+def slot_recommendation(enriched: DataFrame, top: int = SLOTS_PER_THEME, min_posts: int = MIN_SLOT_POSTS) -> DataFrame:
+    """Per theme, the ``top`` weekday and slot combinations by viral mean engagement among slots
+    with at least ``min_posts`` viral posts; ties by weekday, then slot.
+
+    The ranking window runs over the aggregated slot rows of one theme
+    (at most 35), never over posts.
+    """
+    slots = (
+        viral_posts(enriched)
+        .groupBy("theme", "day_of_week", calendar.time_of_day(F.col("hour")).alias("time_of_day"))
+        .agg(F.count(F.lit(1)).alias("posts"), F.avg("engagement_total").alias("mean_engagement_total"))
+        .where(F.col("posts") >= F.lit(min_posts))
+    )
+    order = Window.partitionBy("theme").orderBy(
+        F.desc("mean_engagement_total"), F.asc("day_of_week"), F.asc("time_of_day")
+    )
+    return slots.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= F.lit(top))
+
+
+def viral_posts(enriched: DataFrame) -> DataFrame:
+    """Viral posts with a known weekday and hour."""
+    return enriched.where(
+        F.coalesce(F.col("is_viral"), F.lit(False)) & F.col("day_of_week").isNotNull() & F.col("hour").isNotNull()
+    )

@@ -614,3 +614,23 @@ GROUP BY 1, 2
 def theme_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts and mean engagement per theme and month over the whole history."""
     return cohorts.theme_growth(_posts(spark, tables_dir))
+
+
+SLOT_RECOMMENDATION_SQL = f"""
+SELECT * FROM (
+  SELECT theme, day_of_week, time_of_day, posts, mean_engagement_total,
+         CAST(row_number() OVER (PARTITION BY theme ORDER BY mean_engagement_total DESC, day_of_week, time_of_day)
+              AS INTEGER) AS rank
+  FROM (
+    SELECT theme, day_of_week, time_of_day, count(*) AS posts, avg(engagement_total) AS mean_engagement_total
+    FROM ({ENRICHED_WITH_SLOT_SQL})
+    WHERE coalesce(is_viral, false) AND day_of_week IS NOT NULL AND time_of_day IS NOT NULL
+    GROUP BY 1, 2, 3 HAVING count(*) >= 3
+  )
+) WHERE rank <= 3
+"""
+
+
+def slot_recommendation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per theme, the three best weekday and slot combinations for viral engagement."""
+    return cohorts.slot_recommendation(enriched(spark, tables_dir))
