@@ -177,9 +177,10 @@ def box_stats(enriched: DataFrame, value: str = "text_length") -> DataFrame:
     ).withColumn("iqr", F.col("q3") - F.col("q1"))
     low = F.col("q1") - 1.5 * F.col("iqr")
     high = F.col("q3") + 1.5 * F.col("iqr")
+    q = F.broadcast(quartiles.withColumnRenamed("group_by", "_gb").withColumnRenamed("group_value", "_gv"))
+    joined = long.join(q, (long["group_by"] == q["_gb"]) & long["group_value"].eqNullSafe(q["_gv"]))
     return (
-        long.join(F.broadcast(quartiles), ["group_by", "group_value"], "inner")
-        .groupBy("group_by", "group_value", "q1", "median", "q3")
+        joined.groupBy("group_by", "group_value", "q1", "median", "q3")
         .agg(
             F.min(F.when(F.col("x") >= low, F.col("x"))).alias("lower_whisker"),
             F.max(F.when(F.col("x") <= high, F.col("x"))).alias("upper_whisker"),
