@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.operators import clean, cohorts, features, kpis, reach, stats, text_ops
+from postlens.operators import clean, cohorts, features, ingest, kpis, reach, stats, text_ops
 from postlens.operators.quantiles import approx_quantiles, nearest_rank_quantiles
 from postlens.sources.tables import read_table
 
@@ -634,3 +634,39 @@ SELECT * FROM (
 def slot_recommendation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per theme, the three best weekday and slot combinations for viral engagement."""
     return cohorts.slot_recommendation(enriched(spark, tables_dir))
+
+
+def _summary(posts: DataFrame, variant: str) -> DataFrame:
+    e = features.enrich_posts(posts)
+    shares_q, engagement_q = features.thresholds(clean.clean_posts(posts))
+    return kpis.nbre_posts(e).select(
+        F.lit(variant).alias("variant"), "nbre_postes", "nbre_fort", "nbre_viraux",
+        F.lit(shares_q).cast("bigint").alias("shares_q90"), F.lit(engagement_q).cast("bigint").alias("engagement_q90"),
+    )
+
+
+def dedup_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Post counts and thresholds of the analysis with and without collapsing re-collected posts."""
+    posts = _posts(spark, tables_dir)
+    return _summary(posts, "all_loads").unionByName(_summary(ingest.dedup_posts(posts), "latest_load"))
+
+
+def _deduped_sql(statement: str) -> str:
+    """The same statement over the history with re-collected posts collapsed."""
+    return statement.replace("FROM posts WHERE theme IS NOT NULL", "FROM (" + DEDUP_POSTS_VIEW_SQL + ") WHERE theme IS NOT NULL")
+
+
+DEDUP_POSTS_VIEW_SQL = """
+SELECT id, author, author_link, text, date, likes, comments, shares, theme, followers FROM (
+  SELECT *, row_number() OVER (PARTITION BY author_link, text ORDER BY id DESC) AS rn FROM posts
+  WHERE author_link <> 'N/A' AND text <> 'N/A'
+) WHERE rn = 1
+UNION ALL
+SELECT * FROM posts WHERE author_link = 'N/A' OR text = 'N/A'
+"""
+
+DEDUP_EFFECT_SQL = f"""
+SELECT 'all_loads' AS variant, n.*, t.* FROM ({NBRE_POSTS_SQL}) n, ({QUANTILE_THRESHOLDS_SQL}) t
+UNION ALL
+SELECT 'latest_load', n.*, t.* FROM ({_deduped_sql(NBRE_POSTS_SQL)}) n, ({_deduped_sql(QUANTILE_THRESHOLDS_SQL)}) t
+"""

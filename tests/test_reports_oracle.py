@@ -18,7 +18,7 @@ REPORTS_WITH_SQL = [
     "explode_hashtags", "post_sentiment", "hashtag_trend", "theme_timing_lift",
     "hashtag_engagement_lift", "author_reach", "monthly_slot_lift",
     "follower_engagement_bands", "sentiment_engagement", "posting_frequency",
-    "theme_growth", "slot_recommendation",
+    "theme_growth", "slot_recommendation", "dedup_effect",
 ]
 
 
