@@ -44,15 +44,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be storage every executor sees (HDFS, object
-    storage). When it is unset the session's warehouse folder is used, and the
-    SparkContext checkpoint directory is pointed at it so ``checkpoint()`` works.
+    storage). When it is unset, the context's own checkpoint folder is used if
+    there is one, else a folder in the session's warehouse; the context's
+    checkpoint folder is then pointed at it so ``checkpoint()`` works.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir")
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "postlens_work")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/postlens_work"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
-    return root.removeprefix("file:")
+    return root
 
 
 def job_dir(spark: SparkSession, *parts: str) -> str:

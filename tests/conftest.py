@@ -24,7 +24,6 @@ def spark():
         extra_conf={"spark.driver.memory": "8g"},
     )
     if not session.conf.get("spark.checkpoint.dir", None) and session.sparkContext.getCheckpointDir() is None:
-        session.conf.set("spark.checkpoint.dir", scratch)
         session.sparkContext.setCheckpointDir(scratch)
     session.sparkContext.setLogLevel("ERROR")
     yield session
