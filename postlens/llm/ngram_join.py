@@ -82,19 +82,31 @@ def segment_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
 
 
 def _profiles(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per document: size and hash of its shingle set, and the hashes of its segments."""
+    """Per document: size and hash of its shingle set, and the hashes of its segments.
+
+    Of equal sets met by one task only the first carries segments, so a text
+    with very many copies adds at most one candidate per task.
+    """
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+
+        def segments(shingles: np.ndarray, same: int) -> np.ndarray:
+            if same in seen:
+                return np.zeros(0, np.int64)
+            seen.add(same)
+            return segment_keys(shingles, percent).view(np.int64)
+
         for batch in batches:
             row = 0
             for texts in text_slices(batch.column("text"), 1 << 20):
                 sets = [shingle_set(w, words) for w in word_hashes(texts)]
+                same = [xxhash.xxh3_64_intdigest(s.tobytes()) - (1 << 63) for s in sets]
                 yield pa.RecordBatch.from_pydict({
                     "doc": batch.column("doc_id").slice(row, len(texts)),
                     "size": pa.array([len(s) for s in sets], pa.int64()),
-                    "same": pa.array([xxhash.xxh3_64_intdigest(s.tobytes()) - (1 << 63) for s in sets], pa.int64()),
-                    "segments": pa.array([segment_keys(s, percent).view(np.int64) for s in sets],
-                                         pa.list_(pa.int64()))})
+                    "same": pa.array(same, pa.int64()),
+                    "segments": pa.array(list(map(segments, sets, same)), pa.list_(pa.int64()))})
                 row += len(texts)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
@@ -184,10 +196,7 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     smallest ``doc_id`` reachable by links. An empty table gives no rows.
     """
     profiles = stored(_profiles(docs, words, percent))
-    # Copies share one set, and only the first document of each set goes on.
-    filled = profiles.filter("size > 0")
-    firsts = filled.groupBy("same", "size").agg(F.min(F.struct("doc", "segments")).alias("first"))
-    keys = firsts.select(F.col("first.doc").alias("doc"), F.col("size"), F.explode("first.segments").alias("key"))
+    keys = profiles.select("doc", "size", F.explode("segments").alias("key"))
     hub = F.min("doc").over(Window.partitionBy("key").orderBy("doc"))
     pairs = keys.select("doc", "size", hub.alias("hub")).filter("hub < doc").distinct()
     candidates = stored(pairs)
@@ -203,13 +212,18 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
         "hub", "doc", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right"))
 
     wanted = members.select(F.col("doc").alias("doc_id")).distinct()
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left_semi")
+    # The wanted ids grow with the corpus, so they are never broadcast.
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted.hint("merge"), "doc_id", "left_semi")
     blocks = placed.join(_shingles_of(texts, words), "doc").repartition("hub", "left", "right").sortWithinPartitions(
         "hub", "left", "right", "doc")
     edges = stored(_links(blocks, percent))
 
-    nodes = firsts.select(F.col("first.doc").alias("node"), "same", "size")
-    grouped = connected_components(nodes, edges).join(nodes, "node").select("same", "size", "label")
+    # Equal sets are one node: its label is the least of its documents' labels.
+    nodes = profiles.filter("size > 0").groupBy("same", "size").agg(F.min("doc").alias("node"))
+    heads = profiles.filter(F.size("segments") > 0).select(F.col("doc").alias("src"), "same", "size").join(
+        nodes, ["same", "size"]).select("src", F.col("node").alias("dst"))
+    grouped = connected_components(nodes.select("node"), edges.union(heads)).join(nodes, "node").select(
+        "same", "size", "label")
     return profiles.join(grouped, ["same", "size"], "left").select(
         F.col("doc").alias("doc_id"), F.col("size").alias("n_shingles"),
         F.coalesce("label", "doc").alias("component_id"))
