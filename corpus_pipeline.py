@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm import language_id, packing
+from postlens.llm import decontamination, language_id, line_dedup, ngram_join, packing
 from postlens.llm.storage import stored, table
 
 
@@ -16,6 +16,25 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return docs.withColumn("_language", found).filter(F.col("_language.lang") != language_id.UNKNOWN).drop("_language")
 
 
+def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Delete runs of lines that occur earlier in the corpus, and documents that were nothing else."""
+    found = line_dedup.drop_repeated_lines(docs)
+    left = found.filter((F.col("removed_lines") == 0) | (F.col("text") != ""))
+    return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+
+
+def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the first document of each group linked by 0.8 or more common 5-word shingles."""
+    groups = ngram_join.similar_groups(docs, words=5, percent=80)
+    return docs.join(groups.filter("component_id = doc_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+
+
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that hold a passage of the benchmark."""
+    leaks = decontamination.contaminated(docs, table(spark, sf_dir, "benchmark"))
+    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+
+
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Lay the remaining documents into training sequences."""
     return packing.pack(docs)
@@ -23,6 +42,9 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 STAGES = [
     ("language_id", keep_known_languages),
+    ("line_dedup", drop_repeated_lines),
+    ("ngram_join", keep_one_of_similar),
+    ("decontamination", drop_benchmark_leaks),
     ("packing", pack_sequences),
 ]
 

@@ -170,7 +170,7 @@ class ToxicityModel:
 
 # Constant, abusive terms, quoted terms, misspelled terms, quoted misspelled ones, closeness. Training
 # starts from these, so a quoted term weighs less than an abusive one unless the labels say otherwise.
-PRIOR_WEIGHTS = np.array([-4.0, 4.0, 1.0, 1.0, 0.2, 0.5])
+PRIOR_WEIGHTS = np.array([-3.0, 4.0, 1.0, 1.0, 0.2, 0.5])
 
 
 def _stems(word: str) -> list[str]:
