@@ -32,8 +32,8 @@ SENTENCE_PENALTY = 4
 WORD_PENALTY = 16
 BLOCK_TOKENS = 1 << 19
 CUT_EVERY = 64
-CACHED_WORDS = 300_000
-CACHED_STEMS = 700_000
+CACHED_WORDS = 150_000
+CACHED_STEMS = 450_000
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 
 # White space as the tokenizer sees it; str.split also cuts at U+001C to U+001F.
@@ -60,29 +60,30 @@ class WordEncoder:
         self.stems: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
 
-    def _learn(self, words: set[str]) -> None:
-        if len(self.words) > CACHED_WORDS:
-            self.words.clear()
-        if len(self.stems) > CACHED_STEMS:
-            self.stems.clear()
+    def _encoded(self, words: set[str]) -> dict[str, bytes]:
+        """Ids of words met for the first time. Once the tables are full, they keep what they have."""
         split = {}
         for word in words:
             stem = word.rstrip(_MARKS)
             # Greek capital sigma has two lower-case forms, so its words stay whole.
             split[word] = (stem.lower(), word[len(stem):]) if stem.isalpha() and "Σ" not in stem else (word, "")
         new = list({part for pair in split.values() for part in pair if part and part not in self.stems})
-        for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.stems[part] = array("I", found.ids).tobytes()
-        for word, (stem, marks) in split.items():
-            self.words[word] = self.stems[stem] + self.stems[marks] if marks else self.stems[stem]
+        stems = {part: array("I", found.ids).tobytes()
+                 for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False))}
+        if len(self.stems) < CACHED_STEMS:
+            self.stems |= stems
+        found = {word: b"".join([stems.get(p) or self.stems.get(p, b"") for p in pair if p]) for word, pair in split.items()}
+        if len(self.words) < CACHED_WORDS:
+            self.words |= found
+        return found
 
     def encode(self, text: str) -> tuple[bytes, np.ndarray]:
         """32-bit ids and the token counts at which sentences end."""
         words = list(filter(None, _SPACES.split(text))) if _EXTRA_SPACES.search(text) else text.split()
         parts = list(map(self.words.get, words))
         if None in parts:
-            self._learn({w for w, p in zip(words, parts) if p is None})
-            parts = [self.words[w] if p is None else p for w, p in zip(words, parts)]
+            found = self._encoded({w for w, p in zip(words, parts) if p is None})
+            parts = [found[w] if p is None else p for w, p in zip(words, parts)]
         tokens = np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts))) // 4
         kinds = _BYTE_KINDS[np.frombuffer(text.encode("utf-8", "replace"), np.uint8)]
         after_word = (kinds[1:] == 1) & (kinds[:-1] != 1)
