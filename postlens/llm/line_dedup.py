@@ -27,7 +27,7 @@ from postlens.llm.shingles import mixed, word_hashes
 from postlens.llm.storage import table, text_slices
 
 MIN_WORDS = 50
-COMBINED_ROWS = 1 << 20
+COMBINED_ROWS = 1 << 18
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -109,7 +109,7 @@ def _named_stretches(docs: DataFrame, min_words: int) -> DataFrame:
         parts, rows = [], 0
         for batch in batches:
             ids, row = batch.column("doc_id").to_numpy(zero_copy_only=False), 0
-            for texts in text_slices(batch.column("text"), 1 << 20):
+            for texts in text_slices(batch.column("text")):
                 name, owner, first, last = stretches(texts, min_words)
                 parts.append((name, ids[row + owner], first, last))
                 row, rows = row + len(texts), rows + len(name)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postlens.session import checkpoint_root
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
