@@ -1,7 +1,6 @@
 """Column expressions: text, values, calendar and caption parsing."""
 
 from postlens.functions.calendar import (
-    date_precision,
     day_of_week,
     hour,
     resolve_relative_date,
@@ -22,7 +21,6 @@ __all__ = [
     "HASHTAG_PATTERN",
     "coerce_count",
     "coerce_date",
-    "date_precision",
     "day_of_week",
     "fill_text",
     "follower_count",

@@ -37,17 +37,9 @@ def time_of_day(hour_col: Column) -> Column:
     )
 
 
-# Age-label units, tested as substrings of the lower-cased label in this order.
-# 'min' and 'h' keep the capture time's clock; the others land at noon.
-RELATIVE_UNITS = (
-    ("min", "minutes"),
-    ("h", "hours"),
-    ("d", "days"),
-    ("w", "weeks"),
-    ("mois", "months30"),
-)
-STORED_DATE_FORMAT = "yyyy-MM-dd HH:mm:ss"
-NOON_DATE_FORMAT = "yyyy-MM-dd 12:00:00"
+def _stored(time: Column) -> Column:
+    """A naive time as the collector writes it, to the second and whatever the session's time zone."""
+    return F.left(time.cast("timestamp_ntz").cast("string"), F.lit(19))
 
 
 def resolve_relative_date(label: Column, captured_at: Column) -> Column:
@@ -68,11 +60,11 @@ def resolve_relative_date(label: Column, captured_at: Column) -> Column:
         first_token.rlike(r"^[+-]?[0-9]+(_[0-9]+)*$"),
         F.regexp_replace(first_token, "_", "").try_cast("int"),
     )
-    minus_minutes = F.date_format(captured_at - F.make_dt_interval(F.lit(0), F.lit(0), n), STORED_DATE_FORMAT)
-    minus_hours = F.date_format(captured_at - F.make_dt_interval(F.lit(0), n), STORED_DATE_FORMAT)
-    minus_days = F.date_format(F.date_sub(F.to_date(captured_at), n), NOON_DATE_FORMAT)
-    minus_weeks = F.date_format(F.date_sub(F.to_date(captured_at), n * 7), NOON_DATE_FORMAT)
-    minus_months = F.date_format(F.date_sub(F.to_date(captured_at), n * 30), NOON_DATE_FORMAT)
+    minus_minutes = _stored(captured_at - F.make_dt_interval(F.lit(0), F.lit(0), n))
+    minus_hours = _stored(captured_at - F.make_dt_interval(F.lit(0), n))
+    minus_days = F.concat(F.date_sub(F.to_date(captured_at), n).cast("string"), F.lit(" 12:00:00"))
+    minus_weeks = F.concat(F.date_sub(F.to_date(captured_at), n * 7).cast("string"), F.lit(" 12:00:00"))
+    minus_months = F.concat(F.date_sub(F.to_date(captured_at), n * 30).cast("string"), F.lit(" 12:00:00"))
     resolved = (
         F.when(lowered.contains("min"), minus_minutes)
         .when(lowered.contains("h"), minus_hours)
@@ -86,15 +78,3 @@ def resolve_relative_date(label: Column, captured_at: Column) -> Column:
         .when(n.isNull(), label)
         .otherwise(F.coalesce(resolved, label))
     )
-
-
-def date_precision(label: Column) -> Column:
-    """How precise a resolved age label is: 'exact', 'minute', 'hour', 'day' or 'unknown'."""
-    lowered = F.lower(label)
-    return (
-        F.when(label.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} "), F.lit("exact"))
-        .when(lowered.contains("min"), F.lit("minute"))
-        .when(lowered.contains("h"), F.lit("hour"))
-        .when(lowered.contains("d") | lowered.contains("w") | lowered.contains("mois"), F.lit("day"))
-        .otherwise(F.lit("unknown"))
-    )

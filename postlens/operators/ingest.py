@@ -142,25 +142,18 @@ def run_quality(raw_posts: DataFrame) -> DataFrame:
     )
 
 
-# New ids carry the sign bit, so they never meet the positive serial ids of
-# an existing history; the next 43 bits hash the run and the low 20 bits
-# number the run's rows.
-ROW_BITS = 20
-RUN_HASH_BITS = 43
-
-
 def batch_ids(raw_posts: DataFrame) -> Column:
-    """Stable id of each collected row: run hash and row number within the run.
+    """Stable id of each collected row: a 63-bit hash of its values and of its number among equal rows.
 
-    Rows are numbered within their run by (theme, position, then every
-    column); rows equal on (run, theme, position) are copies, so the
-    numbering is the same whenever the batch is loaded again.
+    The id does not depend on the file or load that brought the row, and no
+    task holds a whole run. New ids carry the sign bit, so they never meet the
+    positive serial ids of an existing history.
     """
-    order = Window.partitionBy("run").orderBy(*[F.col(c).asc_nulls_first() for c in ["theme", "position"] +
-                                                [c for c in RAW_POST_COLUMNS if c not in ("run", "theme", "position")]])
-    run_hash = F.xxhash64(F.col("run")).bitwiseAND(F.lit((1 << RUN_HASH_BITS) - 1))
-    row = (F.row_number().over(order) - 1).cast("bigint")
-    return F.lit(-(1 << 63)).cast("bigint").bitwiseOR(F.shiftleft(run_hash, ROW_BITS)).bitwiseOR(row)
+    columns = [F.col(c) for c in RAW_POST_COLUMNS]
+    copy = F.row_number().over(Window.partitionBy(*columns).orderBy(F.lit(0)))
+    # Hashing skips nulls, so their places are hashed as well.
+    nulls = F.concat(*[c.isNull().cast("string") for c in columns])
+    return F.xxhash64(*columns, nulls, copy).bitwiseOR(F.lit(-(1 << 63)).cast("bigint"))
 
 
 def type_raw_posts(with_followers: DataFrame, strip_separators: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:

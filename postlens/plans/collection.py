@@ -154,7 +154,7 @@ def load_raw_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     history.append_batch(rows, target)
     return (
         spark.read.schema(history.HISTORY_SCHEMA).parquet(target)
-        .where(F.col(history.BATCH_COLUMN) != F.lit(history.BASE_BATCH))
+        .where(F.col(history.PART_COLUMN) != F.lit(history.SEED_PART))
         .select(POST_COLUMNS)
     )
 
@@ -165,13 +165,14 @@ def snapshot_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.write_snapshot(read_table(spark, tables_dir, "posts"), target)
 
 
-def raw_rows_from_pages(search_pages: DataFrame) -> DataFrame:
+def raw_rows_from_pages(search_pages: DataFrame, within_quota: bool = False) -> DataFrame:
     """Collected string rows, as the collector wrote them, from saved search pages.
 
-    Keeps the per-theme quota and resolves age labels against each page's
-    capture time.
+    Age labels are resolved against each page's capture time. All posts are
+    kept unless ``within_quota`` asks for the per-theme quota.
     """
-    extracted = ingest.theme_quota(pages.extract_posts(search_pages))
+    extracted = pages.extract_posts(search_pages)
+    extracted = ingest.theme_quota(extracted) if within_quota else extracted
     return resolve_dates(extracted).select(
         "run", "captured_at", "position", "author", "author_link", "text", "date", "likes", "comments", "shares",
         "theme",
@@ -201,6 +202,7 @@ def ingest_pages(spark: SparkSession, search_pages: DataFrame, profile_pages: Da
     runs = search_pages.select(F.col("run").alias(history.BATCH_COLUMN)).distinct()
     return (
         spark.read.schema(history.HISTORY_SCHEMA).parquet(history_path)
+        .where(F.col(history.PART_COLUMN) != F.lit(history.SEED_PART))
         .join(runs, history.BATCH_COLUMN, "left_semi")
         .select(POST_COLUMNS)
     )

@@ -135,3 +135,16 @@ def test_standardize_population(spark):
     df = spark.createDataFrame([([1.0, 5.0],), ([3.0, 5.0],)], "raw array<double>")
     got = [r.raw for r in segment.standardize(df).collect()]
     assert got == [[-1.0, 0.0], [1.0, 0.0]]
+
+
+def test_times_do_not_depend_on_the_session_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Paris")
+    try:
+        row = spark.sql("select '2025-03-30 02:30:00' as d, '5 min' as label, timestamp_ntz '2025-03-30 02:30:00' as at, "
+                        "'12\n345 abonnés' as caption").select(
+            values.coerce_date(F.col("d")).cast("string"), calendar.resolve_relative_date(F.col("label"), F.col("at")),
+            captions.follower_count(F.col("caption"))).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert tuple(row) == ("2025-03-30 02:30:00", "2025-03-30 02:25:00", 345)

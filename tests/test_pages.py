@@ -72,11 +72,12 @@ def test_blocks_parse_back_to_their_rows(spark):
     assert dates == ["2025-04-25 12:59:00", "2025-04-25 10:04:00", "N/A"]
 
 
-def test_theme_quota_applies_to_extracted_rows(spark):
+def test_theme_quota_applies_only_when_asked_for(spark):
     page = _page([_block(POSTS[1], False)] * 10)
     df = spark.createDataFrame([("r1", "IA", dt.datetime(2025, 1, 1), page)],
                                "run string, theme string, captured_at timestamp_ntz, html string")
-    assert raw_rows_from_pages(df).count() == 7
+    assert raw_rows_from_pages(df).count() == 10
+    assert raw_rows_from_pages(df, within_quota=True).count() == 7
 
 
 def test_follower_caption_pages(spark):
