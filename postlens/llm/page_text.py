@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from postlens.llm.storage import table
 
 MIN_PAGES, MIN_SHARE = 5, 0.8
+HOST_SHARES = 64
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(script|style|title|textarea|noscript|template|iframe|svg)\b.*?(?:</\1\s*>|\Z)"""
@@ -143,7 +144,10 @@ def main_text(pages: DataFrame) -> DataFrame:
             texts.append("\n".join(b for b in blocks if not known or _digest(b) not in known))
         return pa.array(texts, pa.string())
 
-    return pages.join(site_templates(pages), "host", "left").select(
+    # A large site's pages are dealt over many tasks, each with a copy of its template.
+    spread = pages.withColumn("share", F.pmod(F.xxhash64("page_id", "html"), F.lit(HOST_SHARES)).cast("int"))
+    templates = site_templates(pages).withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(HOST_SHARES - 1))))
+    return spread.join(templates, ["host", "share"], "left").select(
         "page_id", "url", extract("html", "template").alias("text")).withColumn("n_chars", F.length("text").cast("long"))
 
 
