@@ -9,8 +9,10 @@ counts, follower numbers) is a built-in Spark expression.
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from collections import Counter, defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -19,143 +21,140 @@ from pyspark.sql import functions as F
 
 from postlens.functions import captions
 
-# Class names and attributes of the page markup the collector reads.
-POST_BLOCK_CLASS = "feed-shared-update-v2"
-TEXT_CLASS = "break-words"
-AGE_LABEL_CLASS = "update-components-actor__sub-description"
-LIKES_CLASS = "social-details-social-counts__reactions-count"
-COUNT_BUTTON_CLASS = "social-details-social-counts__btn"
-AUTHOR_LINK_CLASS = "update-components-actor__meta-link"
-FOLLOWER_CAPTION_CLASS = "pvs-entity__caption-wrapper"
+# What a marked element of a saved page holds, by its tag and by a class or an attribute.
+PARTS = {
+    ("div", "feed-shared-update-v2"): "post",
+    ("span", "break-words"): "text",
+    ("span", "update-components-actor__sub-description"): "age_label",
+    ("span", "social-details-social-counts__reactions-count"): "likes",
+    ("button", "social-details-social-counts__btn"): "counter",
+    ("a", "update-components-actor__meta-link"): "author",
+    ("span", "dir=ltr"): "name",
+    ("span", "aria-hidden=true"): "visible",
+    ("span", "pvs-entity__caption-wrapper"): "caption",
+}
+# Words that tell which count a counter shows; the first that occurs in its label decides.
+COUNTERS = {"comment": "comments", "republication": "shares", "share": "shares"}
 MISSING = "N/A"
 
 # Elements that never have content or an end tag.
-VOID_ELEMENTS = frozenset(
-    "area base br col embed hr img input link meta param source track wbr".split()
-)
+VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 
 @dataclass
-class Node:
-    tag: str
-    attrs: dict[str, str]
-    children: list = field(default_factory=list)
-
-    def classes(self) -> list[str]:
-        return (self.attrs.get("class") or "").split()
-
-    def text(self) -> str:
-        """All descendant text, concatenated in document order."""
-        return "".join(_ordered_strings(self))
-
-    def iter(self) -> Iterator[Node]:
-        """Descendant elements in document order (this node excluded)."""
-        stack = list(reversed([c for c in self.children if isinstance(c, Node)]))
-        while stack:
-            node = stack.pop()
-            yield node
-            stack.extend(reversed([c for c in node.children if isinstance(c, Node)]))
-
-    def find_all(self, tag: str, cls: str | None = None, **attrs: str) -> Iterator[Node]:
-        for node in self.iter():
-            if node.tag != tag:
-                continue
-            if cls is not None and cls not in node.classes():
-                continue
-            if any(node.attrs.get(k.replace("_", "-")) != v for k, v in attrs.items()):
-                continue
-            yield node
-
-    def find(self, tag: str, cls: str | None = None, **attrs: str) -> Node | None:
-        return next(self.find_all(tag, cls, **attrs), None)
+class Element:
+    """An element as ranges: of the page's strings, and of the elements that lie inside it."""
 
+    attrs: dict[str, str]
+    number: int
+    first_string: int
+    last: int = 0
+    last_string: int = 0
 
-def _ordered_strings(node: Node) -> Iterator[str]:
-    for child in node.children:
-        if isinstance(child, str):
-            yield child
-        else:
-            yield from _ordered_strings(child)
 
+class Page(HTMLParser):
+    """The marked parts of a page, found in one pass over its tags.
 
-class _TreeBuilder(HTMLParser):
-    """Builds a light element tree; entities are decoded, comments dropped."""
+    Elements are numbered in page order, so what lies inside an element is a
+    range of numbers and no tree is needed, however deep the markup is.
+    """
 
-    def __init__(self) -> None:
+    def __init__(self, html: str | None) -> None:
         super().__init__(convert_charrefs=True)
-        self.root = Node("#root", {})
-        self.stack = [self.root]
-
-    def handle_starttag(self, tag, attrs):
-        node = Node(tag, {k: (v if v is not None else "") for k, v in attrs})
-        self.stack[-1].children.append(node)
+        self.strings: list[str] = []
+        self.parts: dict[str, list[Element]] = defaultdict(list)
+        self.count = 0
+        self.path: list[tuple[str, Element, set[str]]] = []
+        self.on_path: Counter[str] = Counter()
+        self.feed(html or "")
+        self.close()
+        while self.path:
+            self._leave()
+
+    def _leave(self) -> str:
+        tag, element, _ = self.path.pop()
+        self.on_path[tag] -= 1
+        element.last, element.last_string = self.count, len(self.strings)
+        return tag
+
+    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self.count += 1
+        values = {name: value or "" for name, value in attrs}
+        element = Element(values, self.count, len(self.strings), self.count, len(self.strings))
+        marks = [*values.get("class", "").split(), *(f"{name}={value}" for name, value in values.items())]
+        holds = {PARTS[tag, mark] for mark in marks if (tag, mark) in PARTS}
+        if tag == "span" and self.path and "counter" in self.path[-1][2]:
+            holds.add("counter_label")
+        for part in holds:
+            self.parts[part].append(element)
         if tag not in VOID_ELEMENTS:
-            self.stack.append(node)
-
-    def handle_startendtag(self, tag, attrs):
-        self.stack[-1].children.append(Node(tag, {k: (v if v is not None else "") for k, v in attrs}))
-
-    def handle_endtag(self, tag):
-        for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i].tag == tag:
-                del self.stack[i:]
-                return
-
-    def handle_data(self, data):
-        self.stack[-1].children.append(data)
-
-
-def parse_html(html: str) -> Node:
-    builder = _TreeBuilder()
-    builder.feed(html or "")
-    builder.close()
-    return builder.root
-
-
-def _stripped(node: Node | None, default: str) -> str:
-    return node.text().strip() if node is not None else default
-
-
-def post_blocks(html: str) -> list[dict[str, str]]:
+            self.path.append((tag, element, holds))
+            self.on_path[tag] += 1
+
+    def handle_endtag(self, tag: str) -> None:
+        if self.on_path[tag]:
+            while self._leave() != tag:
+                pass
+
+    def handle_data(self, data: str) -> None:
+        self.strings.append(data)
+
+    def text(self, element: Element) -> str:
+        return "".join(self.strings[element.first_string: element.last_string]).strip()
+
+    def inside(self, holder: Element, part: str) -> list[Element]:
+        """The elements of a kind that lie inside ``holder``, in page order."""
+        found = self.parts[part]
+        low, high = (bisect_right(found, n, key=lambda e: e.number) for n in (holder.number, holder.last))
+        return found[low:high]
+
+    def first_text(self, holder: Element, part: str, default: str) -> str:
+        return next(map(self.text, self.inside(holder, part)), default)
+
+
+def _author(page: Page, post: Element) -> dict[str, str]:
+    """Profile link and name; the name is the narrowest marked part of the link's text."""
+    link = next(iter(page.inside(post, "author")), None)
+    if link is None:
+        return {"author": MISSING, "author_link": MISSING}
+    name = link
+    for part in ("name", "visible"):
+        narrower = page.inside(name, part)
+        if not narrower:
+            break
+        name = narrower[0]
+    return {"author": page.text(name), "author_link": link.attrs.get("href", MISSING)}
+
+
+def _counts(page: Page, post: Element) -> dict[str, str]:
+    """Comments and shares as written on the post's counters; of several for one count, the last."""
+    counts = {"comments": "0", "shares": "0"}
+    for label in (page.text(e).lower() for e in page.inside(post, "counter_label")):
+        kind = next((kind for word, kind in COUNTERS.items() if word in label), None)
+        if kind:
+            counts[kind] = label.split()[0]
+    return counts
+
+
+def post_blocks(html: str | None) -> list[dict[str, str]]:
     """The raw string fields of every post block of a search-result page, in page order."""
-    rows = []
-    for block in parse_html(html).find_all("div", POST_BLOCK_CLASS):
-        text = _stripped(block.find("span", TEXT_CLASS), MISSING)
-        age = _stripped(block.find("span", AGE_LABEL_CLASS), MISSING).split("•")[0]
-        likes = _stripped(block.find("span", LIKES_CLASS), "0")
-        comments, shares = "0", "0"
-        for button in block.find_all("button", COUNT_BUTTON_CLASS):
-            for span in button.children:
-                if not isinstance(span, Node) or span.tag != "span":
-                    continue
-                label = span.text().strip().lower()
-                tokens = label.split()
-                if "comment" in label:
-                    comments = tokens[0] if tokens else "0"
-                elif "republication" in label or "share" in label:
-                    shares = tokens[0] if tokens else "0"
-        link = block.find("a", AUTHOR_LINK_CLASS)
-        if link is None:
-            author_link, author = MISSING, MISSING
-        else:
-            author_link = link.attrs.get("href", MISSING)
-            named = link.find("span", dir="ltr")
-            if named is not None:
-                hidden = named.find("span", aria_hidden="true")
-                author = (hidden or named).text().strip()
-            else:
-                author = link.text().strip()
-        rows.append(
-            {"author": author, "author_link": author_link, "text": text, "age_label": age,
-             "likes": likes, "comments": comments, "shares": shares}
-        )
-    return rows
-
-
-def follower_caption(html: str) -> str | None:
+    page = Page(html)
+    return [
+        {
+            **_author(page, post),
+            "text": page.first_text(post, "text", MISSING),
+            "age_label": page.first_text(post, "age_label", MISSING).partition("•")[0],
+            "likes": page.first_text(post, "likes", "0"),
+            **_counts(page, post),
+        }
+        for post in page.parts["post"]
+    ]
+
+
+def follower_caption(html: str | None) -> str | None:
     """Trimmed text of the first follower caption of a profile page, or None."""
-    node = parse_html(html).find("span", FOLLOWER_CAPTION_CLASS)
-    return node.text().strip() if node is not None else None
+    page = Page(html)
+    return next(map(page.text, page.parts["caption"]), None)
 
 
 EXTRACTED_POSTS_DDL = (

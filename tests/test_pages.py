@@ -139,3 +139,10 @@ def test_caption_formats_classify_each_form(spark):
     got = {r.form: (r.pages, r.read_as_zero) for r in pages.caption_formats(df).collect()}
     assert got == {"plain": (1, 0), "narrow_space": (1, 0), "space": (1, 0), "comma": (1, 0),
                    "abbreviated": (1, 1), "relations": (1, 1), "missing": (1, 1)}
+
+
+def test_deep_markup_is_read():
+    block = ('<div class="feed-shared-update-v2"><span class="break-words">' + "<p>" * 1200 + "deep</span>"
+             '<span class="social-details-social-counts__reactions-count">4</span></div>')
+    (row,) = pages.post_blocks(block)
+    assert (row["text"], row["likes"]) == ("deep", "4")
