@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions import calendar, text
-from postlens.operators.clean import clean_posts
+from postlens.operators.clean import clean_posts, recode_theme
 from postlens.operators.quantiles import nearest_rank_values
 
 VIRAL_QUANTILE = 0.9
@@ -83,9 +83,17 @@ def enrich_posts(posts: DataFrame, q: float = VIRAL_QUANTILE, **clean_options) -
     capped. They are two scalars, computed eagerly by two small aggregate jobs
     and inlined as literals, so the returned plan joins nothing.
     """
-    cleaned = clean_posts(posts, **clean_options)
-    shares_q, engagement_q = thresholds(cleaned, q)
-    return label_posts(add_post_features(cleaned), shares_q, engagement_q).select(ENRICHED_COLUMNS)
+    return _labelled(clean_posts(posts, **clean_options), q)
+
+
+def enrich_history(posts: DataFrame, q: float = VIRAL_QUANTILE) -> DataFrame:
+    """Add the same features and labels to every post: legacy themes are folded, but none is capped or dropped."""
+    return _labelled(recode_theme(posts), q)
+
+
+def _labelled(posts: DataFrame, q: float) -> DataFrame:
+    shares_q, engagement_q = thresholds(posts, q)
+    return label_posts(add_post_features(posts), shares_q, engagement_q).select(ENRICHED_COLUMNS)
 
 
 def with_time_of_day(enriched: DataFrame) -> DataFrame:

@@ -69,30 +69,25 @@ def describe_categorical(df: DataFrame, columns: Sequence[str] = CATEGORICAL_FEA
     Values are compared as text; booleans read 'true' / 'false'. The data is
     unpivoted to (column, value) and reduced per partition before the
     shuffle, so the shuffle carries one row per distinct value per partition.
-    With ``group_by`` there is one row per group and column (groups without
-    a value in a column are left out).
+    With ``group_by`` there is one row per group and column.
     """
     pairs = ", ".join(f"'{c}', CAST(`{c}` AS STRING)" for c in columns)
     keys = [group_by] if group_by else []
-    counts = (
+    value, n = F.col("value"), F.when(F.col("value").isNotNull(), F.col("n"))
+    per_column = (
         df.select(*keys, F.expr(f"stack({len(columns)}, {pairs}) AS (column, value)"))
-        .where(F.col("value").isNotNull())
         .groupBy(*keys, "column", "value")
         .agg(F.count(F.lit(1)).alias("n"))
-    )
-    if group_by:
-        return counts.groupBy(group_by, "column").agg(
-            F.sum("n").alias("count"),
-            F.count(F.lit(1)).alias("unique"),
-            F.min_by(F.col("value"), F.struct((-F.col("n")).alias("n"), F.col("value").alias("v"))).alias("top"),
-            F.max("n").alias("freq"),
+        .groupBy(*keys, "column")
+        .agg(
+            F.coalesce(F.sum(n), F.lit(0)).alias("count"),
+            F.count(value).alias("unique"),
+            F.min_by(value, F.when(value.isNotNull(), F.struct((-F.col("n")).alias("n"), value.alias("v")))).alias("top"),
+            F.coalesce(F.max(n), F.lit(0)).alias("freq"),
         )
-    per_column = counts.groupBy("column").agg(
-        F.sum("n").alias("count"),
-        F.count(F.lit(1)).alias("unique"),
-        F.min_by(F.col("value"), F.struct((-F.col("n")).alias("n"), F.col("value").alias("v"))).alias("top"),
-        F.max("n").alias("freq"),
     )
+    if group_by:
+        return per_column
     names = df.sparkSession.createDataFrame([(c,) for c in columns], "column string")
     return (
         names.join(per_column, "column", "left")

@@ -68,6 +68,27 @@ TIME_OF_DAY_SQL = """CASE WHEN hour IS NULL THEN NULL
 
 ENRICHED_WITH_SLOT_SQL = f"SELECT *, {TIME_OF_DAY_SQL} AS time_of_day FROM ({ENRICH_POSTS_SQL})"
 
+# The whole history with the same features and labels: no theme is capped or left out.
+RECODED_POSTS_SQL = """
+SELECT id, author, author_link, text, date, likes, comments, shares,
+       CASE theme WHEN 'DataScience' THEN 'IA' WHEN 'DataScienceInnovation' THEN 'IA'
+                  WHEN 'Innovation' THEN 'Technology' WHEN 'Devoloppement' THEN 'Technology'
+                  ELSE theme END AS theme,
+       followers
+FROM posts
+"""
+ENRICHED_HISTORY_SQL = ENRICH_POSTS_SQL.replace(CLEAN_POSTS_SQL, RECODED_POSTS_SQL)
+HISTORY_WITH_SLOT_SQL = f"SELECT *, {TIME_OF_DAY_SQL} AS time_of_day FROM ({ENRICHED_HISTORY_SQL})"
+
+DEDUP_POSTS_VIEW_SQL = """
+SELECT id, author, author_link, text, date, likes, comments, shares, theme, followers FROM (
+  SELECT *, row_number() OVER (PARTITION BY author_link, text ORDER BY id DESC) AS rn FROM posts
+  WHERE author_link <> 'N/A' AND text <> 'N/A'
+) WHERE rn = 1
+UNION ALL
+SELECT * FROM posts WHERE author_link = 'N/A' OR text = 'N/A'
+"""
+
 
 def _posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "posts")
@@ -78,6 +99,11 @@ def enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.enrich_posts(_posts(spark, tables_dir))
 
 
+def enriched_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every post with features and labels, no theme capped or left out."""
+    return features.enrich_history(_posts(spark, tables_dir))
+
+
 # ---------------------------------------------------------------------------
 # Cleaning and thresholds
 
@@ -468,17 +494,18 @@ def post_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Trends and lifts
 
-HASHTAG_TREND_SQL = r"""
+HASHTAG_TREND_SQL = rf"""
 SELECT CAST(date_trunc('week', date) AS DATE) AS week, lower(tag) AS hashtag, count(*) AS occurrences,
        count(DISTINCT id) AS posts
-FROM (SELECT id, date, unnest(regexp_extract_all(text, '#[\p{L}\p{N}_]+')) AS tag FROM posts WHERE date IS NOT NULL)
+FROM (SELECT id, date, unnest(regexp_extract_all(text, '#[\p{{L}}\p{{N}}_]+')) AS tag
+      FROM ({DEDUP_POSTS_VIEW_SQL}) WHERE date IS NOT NULL)
 GROUP BY 1, 2
 """
 
 THEME_TIMING_LIFT_SQL = f"""
 WITH s AS (
   SELECT theme, day_of_week, time_of_day, count(*) AS posts, sum(engagement_total) AS total
-  FROM ({ENRICHED_WITH_SLOT_SQL}) WHERE day_of_week IS NOT NULL AND time_of_day IS NOT NULL GROUP BY 1, 2, 3
+  FROM ({HISTORY_WITH_SLOT_SQL}) WHERE day_of_week IS NOT NULL AND time_of_day IS NOT NULL GROUP BY 1, 2, 3
 ), m AS (SELECT *, sum(total) OVER (PARTITION BY theme) / sum(posts) OVER (PARTITION BY theme) AS tm FROM s)
 SELECT theme, day_of_week, time_of_day, posts, total / posts AS mean_engagement_total,
        tm AS theme_mean_engagement_total, (total / posts) / nullif(tm, 0) AS lift
@@ -488,16 +515,16 @@ FROM m
 
 def hashtag_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly occurrences and posts of each hashtag over the whole history."""
-    return text_ops.hashtag_trend(_posts(spark, tables_dir))
+    return text_ops.hashtag_trend(ingest.dedup_posts(_posts(spark, tables_dir)))
 
 
 def theme_timing_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per theme, how much each weekday and slot lifts engagement over the theme's mean."""
-    return cohorts.theme_timing_lift(enriched(spark, tables_dir))
+    return cohorts.theme_timing_lift(enriched_history(spark, tables_dir))
 
 
 HASHTAG_ENGAGEMENT_LIFT_SQL = rf"""
-WITH e AS ({ENRICH_POSTS_SQL}),
+WITH e AS ({ENRICHED_HISTORY_SQL}),
 tot AS (SELECT count(*) AS n, sum(engagement_total) AS s FROM e),
 t AS (
   SELECT hashtag, count(*) AS posts, sum(engagement_total) AS s
@@ -517,25 +544,25 @@ AUTHOR_REACH_SQL = f"""
 SELECT author_link, count(*) AS posts, avg(engagement_total) AS mean_engagement_total,
        avg(CASE WHEN coalesce(is_viral, false) THEN 1.0 ELSE 0.0 END) AS viral_share,
        arg_max(followers, id) AS followers
-FROM ({ENRICH_POSTS_SQL}) WHERE author_link <> 'N/A' GROUP BY author_link
+FROM ({ENRICHED_HISTORY_SQL}) WHERE author_link <> 'N/A' GROUP BY author_link
 """
 
 
 def hashtag_engagement_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Engagement of posts using each common hashtag against posts not using it."""
-    return reach.hashtag_engagement_lift(enriched(spark, tables_dir))
+    return reach.hashtag_engagement_lift(enriched_history(spark, tables_dir))
 
 
 def author_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per author: posts, mean engagement, viral share and latest follower count."""
-    return reach.author_reach(enriched(spark, tables_dir))
+    return reach.author_reach(enriched_history(spark, tables_dir))
 
 
 MONTHLY_SLOT_LIFT_SQL = f"""
 WITH s AS (
   SELECT CAST(date_trunc('month', date) AS DATE) AS month, day_of_week, time_of_day, count(*) AS posts,
          sum(engagement_total) AS total
-  FROM ({ENRICHED_WITH_SLOT_SQL})
+  FROM ({HISTORY_WITH_SLOT_SQL})
   WHERE coalesce(is_viral, false) AND day_of_week IS NOT NULL AND time_of_day IS NOT NULL
   GROUP BY 1, 2, 3
 ), m AS (SELECT *, sum(total) OVER (PARTITION BY month) / sum(posts) OVER (PARTITION BY month) AS mm FROM s)
@@ -547,7 +574,7 @@ FROM m
 
 def monthly_slot_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per month, how much each weekday and slot lifts viral engagement over the month's mean."""
-    return cohorts.monthly_slot_lift(enriched(spark, tables_dir))
+    return cohorts.monthly_slot_lift(enriched_history(spark, tables_dir))
 
 
 FOLLOWER_ENGAGEMENT_BANDS_SQL = f"""
@@ -558,18 +585,18 @@ FROM (
          count(*) AS posts, avg(engagement_total) AS mean_engagement_total,
          median(engagement_total) AS median_engagement_total,
          avg(CASE WHEN coalesce(is_viral, false) THEN 1.0 ELSE 0.0 END) AS viral_share
-  FROM ({ENRICH_POSTS_SQL}) GROUP BY 1
+  FROM ({ENRICHED_HISTORY_SQL}) GROUP BY 1
 )
 """
 
 
 def follower_engagement_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Engagement and viral share per follower-count band."""
-    return reach.follower_engagement_bands(enriched(spark, tables_dir))
+    return reach.follower_engagement_bands(enriched_history(spark, tables_dir))
 
 
 SENTIMENT_ENGAGEMENT_SQL = rf"""
-WITH e AS ({ENRICH_POSTS_SQL}),
+WITH e AS ({ENRICHED_HISTORY_SQL}),
 w AS (SELECT id, unnest(list_transform(regexp_extract_all(text, '\p{{L}}+'), lambda x: lower(x))) AS word FROM e),
 s AS (SELECT id, avg(l.polarity) AS sentiment FROM w JOIN lexicon l ON l.word = w.word GROUP BY id),
 t AS (SELECT e.id, e.engagement_total, e.is_viral, round(coalesce(s.sentiment, 0.0), 9) AS sentiment
@@ -584,13 +611,13 @@ FROM t GROUP BY 1
 
 def sentiment_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Engagement and viral share of negative, neutral and positive posts."""
-    return text_ops.sentiment_engagement(enriched(spark, tables_dir), read_table(spark, tables_dir, "lexicon"))
+    return text_ops.sentiment_engagement(enriched_history(spark, tables_dir), read_table(spark, tables_dir, "lexicon"))
 
 
 POSTING_FREQUENCY_SQL = f"""
 SELECT author_link, CAST(date_trunc('week', date) AS DATE) AS week, count(*) AS posts,
        avg(engagement_total) AS mean_engagement_total
-FROM ({ENRICH_POSTS_SQL})
+FROM ({ENRICHED_HISTORY_SQL.replace("FROM posts", f"FROM ({DEDUP_POSTS_VIEW_SQL})")})
 WHERE author_link <> 'N/A' AND date IS NOT NULL
 GROUP BY 1, 2
 """
@@ -598,22 +625,22 @@ GROUP BY 1, 2
 
 def posting_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts per author and week with their mean engagement."""
-    return reach.posting_frequency(enriched(spark, tables_dir))
+    return reach.posting_frequency(features.enrich_history(ingest.dedup_posts(_posts(spark, tables_dir))))
 
 
-THEME_GROWTH_SQL = """
+THEME_GROWTH_SQL = f"""
 SELECT CASE theme WHEN 'DataScience' THEN 'IA' WHEN 'DataScienceInnovation' THEN 'IA'
                   WHEN 'Innovation' THEN 'Technology' WHEN 'Devoloppement' THEN 'Technology' ELSE theme END AS theme,
        CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS posts,
        avg(likes + comments + shares) AS mean_engagement_total
-FROM posts WHERE theme IS NOT NULL AND date IS NOT NULL
+FROM ({DEDUP_POSTS_VIEW_SQL}) WHERE theme IS NOT NULL AND date IS NOT NULL
 GROUP BY 1, 2
 """
 
 
 def theme_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts and mean engagement per theme and month over the whole history."""
-    return cohorts.theme_growth(_posts(spark, tables_dir))
+    return cohorts.theme_growth(ingest.dedup_posts(_posts(spark, tables_dir)))
 
 
 SLOT_RECOMMENDATION_SQL = f"""
@@ -623,7 +650,7 @@ SELECT * FROM (
               AS INTEGER) AS rank
   FROM (
     SELECT theme, day_of_week, time_of_day, count(*) AS posts, avg(engagement_total) AS mean_engagement_total
-    FROM ({ENRICHED_WITH_SLOT_SQL})
+    FROM ({HISTORY_WITH_SLOT_SQL})
     WHERE coalesce(is_viral, false) AND day_of_week IS NOT NULL AND time_of_day IS NOT NULL
     GROUP BY 1, 2, 3 HAVING count(*) >= 3
   )
@@ -633,7 +660,7 @@ SELECT * FROM (
 
 def slot_recommendation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per theme, the three best weekday and slot combinations for viral engagement."""
-    return cohorts.slot_recommendation(enriched(spark, tables_dir))
+    return cohorts.slot_recommendation(enriched_history(spark, tables_dir))
 
 
 def _summary(posts: DataFrame, variant: str) -> DataFrame:
@@ -655,16 +682,6 @@ def _deduped_sql(statement: str) -> str:
     """The same statement over the history with re-collected posts collapsed."""
     return statement.replace("FROM posts WHERE theme IS NOT NULL", "FROM (" + DEDUP_POSTS_VIEW_SQL + ") WHERE theme IS NOT NULL")
 
-
-DEDUP_POSTS_VIEW_SQL = """
-SELECT id, author, author_link, text, date, likes, comments, shares, theme, followers FROM (
-  SELECT *, row_number() OVER (PARTITION BY author_link, text ORDER BY id DESC) AS rn FROM posts
-  WHERE author_link <> 'N/A' AND text <> 'N/A'
-) WHERE rn = 1
-UNION ALL
-SELECT * FROM posts WHERE author_link = 'N/A' OR text = 'N/A'
-"""
-
 DEDUP_EFFECT_SQL = f"""
 SELECT 'all_loads' AS variant, n.*, t.* FROM ({NBRE_POSTS_SQL}) n, ({QUANTILE_THRESHOLDS_SQL}) t
 UNION ALL

@@ -88,6 +88,13 @@ def cluster_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segment.cluster_profile(features, clusters)
 
 
+def categorical_cluster_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most frequent theme, slot, virality and engagement category of every cluster."""
+    clusters = segment_posts(spark, tables_dir)
+    features = spark.read.parquet(output_dir(spark, tables_dir, "segmentation", "features"))
+    return segment.cluster_categorical_profile(features, clusters)
+
+
 def project_2d(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two principal coordinates and the cluster of every post."""
     clusters = segment_posts(spark, tables_dir)

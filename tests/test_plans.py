@@ -86,3 +86,14 @@ def test_approximate_quantiles_land_within_rank_tolerance(spark, folder):
         target = row.q * (n - 1)
         closest = min(max(target, first), last)
         assert abs(closest - target) <= 0.001 * n
+
+
+def test_full_history_labels_keep_every_post(spark):
+    from postlens.operators import features
+
+    rows = [(i, "a", "l", f"post {i}", None, i, 0, 0, theme, 1)
+            for i, theme in enumerate(["DataScience"] * 300 + ["hackathonsport"] * 5 + [None])]
+    posts = spark.createDataFrame(rows, "id long, author string, author_link string, text string, date timestamp_ntz, "
+                                        "likes long, comments long, shares long, theme string, followers long")
+    themes = {r.theme: r["count"] for r in features.enrich_history(posts).groupBy("theme").count().collect()}
+    assert themes == {"IA": 300, "hackathonsport": 5, None: 1}

@@ -7,6 +7,7 @@ import os
 import numpy as np
 import pandas as pd
 
+from postlens.operators import segment
 from postlens.plans import segmentation
 
 TABLES = "sf0.001"
@@ -62,3 +63,17 @@ def test_cluster_sizes_and_profile_agree_with_pandas(spark):
         assert (pd.isna(row["std"]) and len(values) < 2) or np.isclose(row["std"], described["std"])
         for name, key in (("min", "min"), ("p25", "25%"), ("p50", "50%"), ("p75", "75%"), ("max", "max")):
             assert np.isclose(row[name], described[key])
+
+
+def test_categorical_profile_of_clusters(spark):
+    features = spark.createDataFrame(
+        [(1, "IA", None, True, "Fort"), (2, "IA", None, False, "Fort"), (3, "Data", "Soir", False, "Faible"),
+         (4, "Cloud", "Soir", None, "Faible")],
+        "id long, theme string, time_of_day string, is_viral boolean, engagement_category string")
+    clusters = spark.createDataFrame([(1, 0), (2, 0), (3, -1), (4, -1)], "id long, cluster long")
+    rows = segment.cluster_categorical_profile(features, clusters).collect()
+    assert {(r.cluster, r.column): tuple(r)[2:] for r in rows} == {
+        (0, "theme"): (2, 1, "IA", 2), (0, "time_of_day"): (0, 0, None, 0),
+        (0, "is_viral"): (2, 2, "false", 1), (0, "engagement_category"): (2, 1, "Fort", 2),
+        (-1, "theme"): (2, 2, "Cloud", 1), (-1, "time_of_day"): (2, 1, "Soir", 2),
+        (-1, "is_viral"): (1, 1, "false", 1), (-1, "engagement_category"): (2, 1, "Faible", 2)}
