@@ -26,7 +26,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group linked by 0.8 or more common 5-word shingles."""
     groups = ngram_join.similar_groups(docs, words=5, percent=80)
-    return docs.join(groups.filter("component_id = doc_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    later = groups.filter("component_id < doc_id").select("doc_id")
+    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
