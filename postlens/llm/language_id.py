@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm.storage import table, text_slices
+from postlens.llm.storage import small_batches, table, text_slices
 
 BUCKET_BITS = 15
 ORDERS = (1, 2, 3)
@@ -87,6 +87,7 @@ def train(labelled: DataFrame, max_docs: int = MAX_TRAINING_DOCS) -> LanguageMod
     by a hash of the text so that a rerun takes the same ones. Without any
     usable row the model knows no language and answers ``und``.
     """
+    small_batches(labelled.sparkSession)
     labelled = labelled.select("text", "lang").dropna()
     sizes = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     languages = sorted(sizes)
@@ -127,6 +128,7 @@ def train(labelled: DataFrame, max_docs: int = MAX_TRAINING_DOCS) -> LanguageMod
 
 def predicted_language(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
     """Struct column ``(lang, score)`` of the model's answer for the whole text; null counts as empty."""
+    small_batches(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("struct<lang string, score double>")

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlens.llm.shingles import mixed, word_hashes
-from postlens.llm.storage import table, text_slices
+from postlens.llm.storage import small_batches, table, text_slices
 
 MIN_WORDS = 50
 COMBINED_ROWS = 1 << 18
@@ -141,6 +141,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     null, rows without an id stay as they are, and so do repeated rows, since
     none of them is the earlier one.
     """
+    small_batches(docs.sparkSession)
     order = Window.partitionBy("name").orderBy("doc", "first")
     later = _named_stretches(docs, min_words).withColumn("place", F.rank().over(order)).filter("later or place > 1")
     # A document has at most two stretches for each of its own lines.

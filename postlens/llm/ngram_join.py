@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlens.llm.shingles import mixed, shingle_set, word_hashes
-from postlens.llm.storage import stored, table, text_slices
+from postlens.llm.storage import small_batches, stored, table, text_slices
 from postlens.operators.density import connected_components
 
 WORDS, PERCENT = 4, 85
@@ -195,6 +195,7 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     Returns one row per input row: ``doc_id, n_shingles, component_id``, the
     smallest ``doc_id`` reachable by links. An empty table gives no rows.
     """
+    small_batches(docs.sparkSession)
     profiles = stored(_profiles(docs, words, percent))
     keys = profiles.select("doc", "size", F.explode("segments").alias("key"))
     hub = F.min("doc").over(Window.partitionBy("key").orderBy("doc"))

@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from postlens.llm.storage import table, text_slices
+from postlens.llm.storage import small_batches, table, text_slices
 
 SEQUENCE_TOKENS = 4096
 END_ID = 2
@@ -167,6 +167,7 @@ def pack(docs: DataFrame, tokenizer_file: str | None = None, length: int = SEQUE
     partition is packed as a stream, holding a block of tokens at a time.
     ``length`` must be a power of two.
     """
+    small_batches(docs.sparkSession)
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     with open(path, encoding="utf-8") as file:
         vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())

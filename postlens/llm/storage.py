@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from postlens.session import checkpoint_root
 
 CHUNK_BYTES = 1 << 18
+BATCH_ROWS = 1000
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -29,6 +30,17 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Have this session send at most ``BATCH_ROWS`` rows at a time to Python workers, or fewer if it is set so.
+
+    Whole documents are long, and both an executor's JVM and its workers hold a batch several times over.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    rows = int(spark.conf.get(setting))
+    if rows <= 0 or rows > BATCH_ROWS:
+        spark.conf.set(setting, str(BATCH_ROWS))
+
+
 def text_slices(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[list[str]]:
     """Cut a string column into lists of about ``limit`` bytes of text, one row at least; null becomes "".
 
