@@ -1,51 +1,40 @@
 """Exact and approximate quantiles.
 
 The labelling thresholds use the "nearest rank" rule: the value at 0-based
-index ``floor((n - 1) * q + 0.5)`` of the n sorted non-null values. No Spark
-built-in has that rule, but ``percentile_disc(p)`` returns the smallest value
-whose cumulative share reaches p, so asking it for ``p = (k + 0.5) / n`` lands
-exactly on index k. ``percentile_disc`` keeps a map of distinct value to
-frequency per partition and merges those maps, so its memory follows the
-number of distinct values, not the number of rows, and it aggregates
-partially before the shuffle.
+index ``floor((n - 1) * q + 0.5)`` of the n sorted non-null values. Equal values
+are counted across the cluster first, and ranks are found on the counts, so one
+pass over the data serves all columns and no task receives a value twice from
+the shuffle of the ranks.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def nearest_rank_index(n: int, q: float) -> int:
-    """0-based index of the nearest-rank quantile among n sorted values."""
-    return int(math.floor((n - 1) * q + 0.5))
-
-
 def nearest_rank_quantiles(
     df: DataFrame, columns: Sequence[str], q: float = 0.9, aliases: Sequence[str] | None = None
 ) -> DataFrame:
-    """One-row DataFrame with the nearest-rank q-quantile of each column (bigint).
-
-    Runs one small job to count the non-null values of each column; the
-    returned plan is a single global aggregate. No rows gives null.
-    """
+    """One-row DataFrame with the nearest-rank q-quantile of each column (bigint); null without values."""
     aliases = list(aliases) if aliases is not None else list(columns)
-    counts = df.agg(*[F.count(F.col(c)).alias(f"n{i}") for i, c in enumerate(columns)]).first()
-    exprs = []
-    for i, (c, alias) in enumerate(zip(columns, aliases)):
-        n = counts[i]
-        if not n:
-            exprs.append(F.lit(None).cast("bigint").alias(alias))
-            continue
-        k = nearest_rank_index(n, q)
-        fraction = (k + 0.5) / n
-        exprs.append(
-            F.expr(f"percentile_disc({fraction!r}) WITHIN GROUP (ORDER BY `{c}`)").cast("bigint").alias(alias)
-        )
-    return df.agg(*exprs)
+    pairs = ", ".join(f"{i}, CAST(`{c}` AS BIGINT)" for i, c in enumerate(columns))
+    counts = (
+        df.select(F.expr(f"stack({len(columns)}, {pairs}) AS (i, value)"))
+        .where("value IS NOT NULL")
+        .groupBy("i", "value")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    column = Window.partitionBy("i")
+    ranked = counts.select(
+        "i", "value", F.sum("n").over(column.orderBy("value")).alias("upto"), F.sum("n").over(column).alias("total")
+    )
+    index = F.floor((F.col("total") - 1) * F.lit(q) + 0.5)
+    return ranked.where(F.col("upto") > index).agg(
+        *[F.min(F.when(F.col("i") == i, F.col("value"))).alias(alias) for i, alias in enumerate(aliases)]
+    )
 
 
 def nearest_rank_values(df: DataFrame, columns: Sequence[str], q: float = 0.9) -> list[int | None]:

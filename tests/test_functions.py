@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 import pytest
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ def test_nearest_rank_quantile_matches_sorting(spark, seed):
     q = rng.choice([0.1, 0.5, 0.9, 0.99])
     df = _one_column(spark, items, "x bigint")
     ordered = sorted(items)
-    assert quantiles.nearest_rank_values(df, ["x"], q) == [ordered[quantiles.nearest_rank_index(len(items), q)]]
+    assert quantiles.nearest_rank_values(df, ["x"], q) == [ordered[math.floor((len(items) - 1) * q + 0.5)]]
 
 
 def test_all_viral_when_threshold_is_zero(spark):
