@@ -10,10 +10,12 @@ from postlens.llm.storage import stored, table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be recognised, such as empty ones and rows of digits."""
+    """Drop documents in no language of the labelled ones, such as empty ones, rows of digits and random letters.
+
+    Without any labelled document, all that have letters stay.
+    """
     model = language_id.train(docs)
-    found = language_id.predicted_language(spark, model, F.col("text"))
-    return docs.withColumn("_language", found).filter(F.col("_language.lang") != language_id.UNKNOWN).drop("_language")
+    return docs.filter(language_id.in_known_language(spark, model, F.col("text")))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

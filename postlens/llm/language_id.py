@@ -41,9 +41,9 @@ _LETTERS = _letter_table()
 def _grams(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Per n-gram order, the bucket of the n-gram starting at every character, and where each text starts.
 
-    Texts are set apart by two blanks, so no n-gram joins the letters of two texts.
+    Each text starts with two blanks, so no n-gram holds letters of another text.
     """
-    points = np.frombuffer("".join(t + "\0\0" for t in texts).encode("utf-32-le", "replace"), np.uint32)
+    points = np.frombuffer("".join(["\0\0" + t for t in texts] + ["\0\0"]).encode("utf-32-le", "replace"), np.uint32)
     letters = np.where(points < 1 << 16, _LETTERS[np.minimum(points, 0xFFFF)], points)
     starts = np.cumsum([0] + [len(t) + 2 for t in texts[:-1]])
     key = np.zeros(len(letters), np.uint32)
@@ -59,26 +59,52 @@ def _grams(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 @dataclass
 class LanguageModel:
-    """Languages and, per language, the log-probability of each bucket and of the language itself."""
+    """Languages and, per language, the log-probability of each bucket and of the language itself.
+
+    ``spread`` is the deviation of an n-gram's log-probability in labelled texts, and ``least`` the mean
+    log-probability below which a text is in none of the languages.
+    """
 
     languages: list[str]
     weights: np.ndarray
     priors: np.ndarray
+    spread: np.ndarray
+    least: np.ndarray
+
+    def _scores(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Log-probability of each text in each language, and its number of n-grams."""
+        scores, sizes = np.tile(self.priors, (len(texts), 1)), np.zeros(len(texts))
+        for buckets, starts in _grams(texts):
+            sizes += np.add.reduceat(buckets != 0, starts, dtype=np.int64)
+            for k, weights in enumerate(self.weights):
+                scores[:, k] += np.add.reduceat(weights[buckets], starts, dtype=np.float64)
+        return scores, sizes
 
     def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
         """Best language and its posterior probability; ``und`` and 0 for a text without letters."""
         if not self.languages:
             return [UNKNOWN] * len(texts), np.zeros(len(texts))
-        scores = np.tile(self.priors, (len(texts), 1))
-        for buckets, starts in _grams(texts):
-            for k, weights in enumerate(self.weights):
-                scores[:, k] += np.add.reduceat(weights[buckets], starts, dtype=np.float64)
+        scores, _ = self._scores(texts)
         best = scores.argmax(axis=1)
         posterior = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
-        lettered = np.array([any(map(str.isalpha, t)) for t in texts])
+        lettered = _lettered(texts)
         names = [self.languages[b] if ok else UNKNOWN for b, ok in zip(best, lettered)]
         return names, np.where(lettered, posterior, 0.0)
 
+    def recognises(self, texts: list[str]) -> np.ndarray:
+        """Whether each text is in a known language; without any known one, whether it has letters."""
+        if not self.languages or not texts:
+            return _lettered(texts)
+        scores, sizes = self._scores(texts)
+        best, sizes = scores.argmax(axis=1), np.maximum(sizes, 1)
+        # Short texts stray further from the mean by chance.
+        chance = 4 * self.spread[best] / np.sqrt(sizes)
+        return _lettered(texts) & ((scores.max(axis=1) - self.priors[best]) / sizes + chance >= self.least[best])
+
+
+def _lettered(texts: list[str]) -> np.ndarray:
+    return np.array([any(map(str.isalpha, t)) for t in texts], bool)
+
 
 def train(labelled: DataFrame, max_docs: int = MAX_TRAINING_DOCS) -> LanguageModel:
     """Fit the model on the ``text`` and ``lang`` of labelled rows (rows with a null in either are skipped).
@@ -93,6 +119,7 @@ def train(labelled: DataFrame, max_docs: int = MAX_TRAINING_DOCS) -> LanguageMod
     languages = sorted(sizes)
     slots = (1 << BUCKET_BITS) + 1
     weights = np.zeros((len(languages), slots))
+    spread, least = np.zeros(len(languages)), np.zeros(len(languages))
     if languages:
         share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, max_docs / n))])
         drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < F.element_at(share, F.col("lang")) * 1_000_003
@@ -120,10 +147,27 @@ def train(labelled: DataFrame, max_docs: int = MAX_TRAINING_DOCS) -> LanguageMod
         rows = counts["lang"].map({lang: k for k, lang in enumerate(languages)}).to_numpy()
         weights[rows, counts["bucket"].to_numpy()] = counts["n"].to_numpy()
         weights[:, 0] = 0
+        shares = weights / np.maximum(1, weights.sum(axis=1, keepdims=True))
         weights = np.log(weights + SMOOTHING) - np.log(weights.sum(axis=1, keepdims=True) + SMOOTHING * slots)
         weights[:, 0] = 0
+        mean = (shares * weights).sum(axis=1)
+        spread = np.sqrt((shares * (weights - mean[:, None]) ** 2).sum(axis=1))
+        # Halfway between the n-grams of labelled texts and n-grams drawn at random.
+        least = (mean + weights[:, 1:].mean(axis=1)) / 2
     priors = np.log(np.array([sizes[lang] for lang in languages]) / max(1, sum(sizes.values())))
-    return LanguageModel(languages, weights.astype(np.float32), priors)
+    return LanguageModel(languages, weights.astype(np.float32), priors, spread, least)
+
+
+def in_known_language(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
+    """Whether the model recognises the language of the whole text; false for null."""
+    small_batches(spark)
+    shared = spark.sparkContext.broadcast(model)
+
+    @F.arrow_udf("boolean")
+    def recognised(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([np.zeros(0, bool), *map(shared.value.recognises, text_slices(texts))]))
+
+    return recognised(text)
 
 
 def predicted_language(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
