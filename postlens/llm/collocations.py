@@ -33,7 +33,7 @@ LONGEST = 4
 COVERED_PERCENT = 80
 
 # A shard's text and the text hashed at once; both bound a worker's memory.
-SHARD_BYTES = 1 << 24
+SHARD_BYTES = 1 << 23
 SLICE_BYTES = 1 << 20
 # The union of the first pass is broadcast as a bitmap of this fixed size (16 MB). It only saves work: a phrase let
 # through by chance is counted like the others and then dropped.
@@ -116,6 +116,7 @@ def _local_reports(docs: DataFrame, total_bytes: int, support: int, longest: int
     """First pass: per shard and bucket of hashed names, the names that reach the shard's share of the support.
 
     ``names`` holds 32 bits of each name after the bucket's own, ``excess`` by how much each passes, up to ``support``.
+    ``hidden`` is how often the shard may hold a name that it does not report; such a shard reports to every bucket.
     """
     bits = _bucket_bits(total_bytes, shard_bytes)
 
@@ -133,32 +134,30 @@ def _local_reports(docs: DataFrame, total_bytes: int, support: int, longest: int
             excess = np.minimum(counts - needed + 1, support).astype(np.uint8)
             buckets = (names >> np.uint64(64 - bits)).astype(np.int32)
             low = (names << np.uint64(bits) >> np.uint64(32)).astype(np.uint32)
-            edges = np.concatenate([[0], np.nonzero(np.diff(buckets))[0] + 1, [len(buckets)]])
-            spans = [(a, b) for a, b in zip(edges[:-1], edges[1:]) if a < b]
+            reached = np.arange(1 << bits, dtype=np.int32) if needed > 1 else np.unique(buckets)
+            spans = list(zip(np.searchsorted(buckets, reached), np.searchsorted(buckets, reached, "right")))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([int(buckets[a]) for a, _ in spans], pa.int32()),
-                 pa.array([low[a:b].tobytes() for a, b in spans], pa.binary()),
-                 pa.array([excess[a:b].tobytes() for a, b in spans], pa.binary())], ["bucket", "names", "excess"])
+                [pa.array(reached), pa.array([low[a:b].tobytes() for a, b in spans], pa.binary()),
+                 pa.array([excess[a:b].tobytes() for a, b in spans], pa.binary()),
+                 pa.array([needed - 1] * len(spans), pa.int32())], ["bucket", "names", "excess", "hidden"])
 
-    return docs.mapInArrow(mine, "bucket int, names binary, excess binary")
+    return docs.mapInArrow(mine, "bucket int, names binary, excess binary, hidden int")
 
 
 def _candidate_filter(reports: DataFrame, total_bytes: int, support: int, shard_bytes: int) -> np.ndarray:
     """The union of the shards' reports as a bitmap over hashed names."""
     bits = _bucket_bits(total_bytes, shard_bytes)
-    # Shards that do not report a phrase may still hold it, altogether fewer than ``support`` times; never if a
-    # full shard's share of the support is one occurrence or less.
-    unreported = 0 if support * shard_bytes <= total_bytes else support - 1
     slot_bits = FILTER_BITS - bits
 
     def unite(key: tuple, group: pa.Table) -> pa.Table:
         names = np.concatenate([np.frombuffer(b.as_py(), np.uint32) for b in group["names"]])
         excess = np.concatenate([np.frombuffer(b.as_py(), np.uint8) for b in group["excess"]])
+        hidden = sum(group["hidden"].to_pylist())
         both = np.sort(names.astype(np.uint64) << np.uint64(8) | excess)
         names = (both >> np.uint64(8)).astype(np.uint32)
-        firsts = np.concatenate([[0], np.nonzero(np.diff(names))[0] + 1])
-        sums = np.add.reduceat((both & np.uint64(255)).astype(np.int64), firsts)
-        kept = names[firsts[sums >= support - unreported]]
+        firsts = np.nonzero(np.diff(names, prepend=~names[:1]))[0]
+        sums = np.add.reduceat((both & np.uint64(255)).astype(np.int64), firsts) if len(names) else firsts
+        kept = names[firsts[sums >= support - hidden]]
         slots = np.zeros(1 << slot_bits, bool)
         slots[kept >> np.uint32(32 - slot_bits)] = True
         return pa.table({"bucket": pa.array([key[0].as_py()], pa.int32()),
@@ -166,7 +165,7 @@ def _candidate_filter(reports: DataFrame, total_bytes: int, support: int, shard_
 
     found = np.zeros(1 << FILTER_BITS >> 3, np.uint8)
     width = 1 << slot_bits >> 3
-    for row in reports.groupBy("bucket").applyInArrow(unite, "bucket int, bits binary").toLocalIterator():
+    for row in reports.groupBy("bucket").applyInArrow(unite, "bucket int, bits binary").collect():
         found[row.bucket * width: (row.bucket + 1) * width] = np.frombuffer(row.bits, np.uint8)
     return found
 
@@ -195,7 +194,7 @@ def phrase_counts(docs: DataFrame, support: int = SUPPORT, longest: int = LONGES
                         words += len(names) * (size == 0)
                         slot = (names >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
                         known = candidates.value[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1 == 1
-                        kept.append((names[known], starts[known] + before, (ends - starts)[known]))
+                        kept.append((names[known], (starts[known] + before).astype(np.int32), (ends - starts)[known].astype(np.int32)))
                     before += len(data)
                 phrases, counts = [None], [words]
                 if kept:
