@@ -29,19 +29,20 @@ def theme_quota(raw_posts: DataFrame, target: int = TARGET_POSTS_PER_RUN, n_them
     return raw_posts.where(F.col("position") < F.lit(quota))
 
 
-def _known_link(link: Column) -> Column:
+def known_link(link: Column) -> Column:
+    """True when an author's profile link was found."""
     return link.isNotNull() & (link != F.lit(MISSING))
 
 
 def distinct_authors(raw_posts: DataFrame) -> DataFrame:
     """Distinct (run, author_link) pairs whose follower counts must be looked up."""
-    return raw_posts.where(_known_link(F.col("author_link"))).select("run", "author_link").distinct()
+    return raw_posts.where(known_link(F.col("author_link"))).select("run", "author_link").distinct()
 
 
 def follower_lookup(authors: DataFrame) -> DataFrame:
     """One follower count per (run, author_link); repeated lookups collapse to one row."""
     return (
-        authors.where(_known_link(F.col("author_link")))
+        authors.where(known_link(F.col("author_link")))
         .groupBy("run", "author_link")
         .agg(F.max("followers").alias("followers"))
     )
@@ -64,7 +65,7 @@ def attach_followers(raw_posts: DataFrame, authors: DataFrame) -> DataFrame:
 # Validation rules on collected rows, each a condition that marks a failing row.
 def _rule_conditions() -> dict[str, Column]:
     return {
-        "missing_author": ~_known_link(F.col("author_link")),
+        "missing_author": ~known_link(F.col("author_link")),
         "missing_text": F.col("text").isNull() | (F.col("text") == F.lit(MISSING)),
         "bad_likes": ~values.is_plain_number(F.col("likes")),
         "bad_comments": ~values.is_plain_number(F.col("comments")),
@@ -94,7 +95,7 @@ def validate_raw_posts(raw_posts: DataFrame) -> DataFrame:
         .select(F.lit("repeated_row").alias("rule"), "failing_rows")
     )
     repeated_posts = (
-        raw_posts.where(_known_link(F.col("author_link")) & F.col("text").isNotNull())
+        raw_posts.where(known_link(F.col("author_link")) & F.col("text").isNotNull())
         .groupBy("author_link", "text")
         .agg(F.count(F.lit(1)).alias("n"))
         .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("failing_rows"))
@@ -125,7 +126,7 @@ def run_quality(raw_posts: DataFrame) -> DataFrame:
         .groupBy("run").agg(F.sum(F.col("n") - 1).alias("failing_rows"), F.sum("n").alias("rows"))
         .select("run", "rows", F.lit("repeated_row").alias("rule"), "failing_rows")
     )
-    keyed = raw_posts.withColumn("_post", _known_link(F.col("author_link")) & F.col("text").isNotNull())
+    keyed = raw_posts.withColumn("_post", known_link(F.col("author_link")) & F.col("text").isNotNull())
     repeated_posts = (
         keyed.groupBy("run", "author_link", "text", "_post").agg(F.count(F.lit(1)).alias("n"))
         .groupBy("run")
@@ -142,20 +143,23 @@ def run_quality(raw_posts: DataFrame) -> DataFrame:
     )
 
 
-def batch_ids(raw_posts: DataFrame) -> Column:
-    """Stable id of each collected row: a 63-bit hash of its values and of its number among equal rows.
+def row_id(copy: Column) -> Column:
+    """Stable id of a collected row: a 63-bit hash of its values and of its number among equal rows.
 
-    The id does not depend on the file or load that brought the row, and no
-    task holds a whole run. New ids carry the sign bit, so they never meet the
-    positive serial ids of an existing history.
+    The id does not depend on the file or load that brought the row. New ids carry the sign bit, so they never meet
+    the positive serial ids of an existing history.
     """
     columns = [F.col(c) for c in RAW_POST_COLUMNS]
-    copy = F.row_number().over(Window.partitionBy(*columns).orderBy(F.lit(0)))
     # Hashing skips nulls, so their places are hashed as well.
     nulls = F.concat(*[c.isNull().cast("string") for c in columns])
     return F.xxhash64(*columns, nulls, copy).bitwiseOR(F.lit(-(1 << 63)).cast("bigint"))
 
 
+def batch_ids(raw_posts: DataFrame) -> Column:
+    """:func:`row_id` of each collected row, with equal rows numbered in any order; no task holds a whole run."""
+    return row_id(F.row_number().over(Window.partitionBy(*RAW_POST_COLUMNS).orderBy(F.lit(0))))
+
+
 def type_raw_posts(with_followers: DataFrame, strip_separators: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Cast collected strings to the history schema (ids included); nothing is dropped.
 

@@ -33,6 +33,8 @@ def _norm(value):
         if math.isnan(value):
             return None
         return value
+    if hasattr(value, "tolist") and getattr(value, "ndim", 0):
+        return tuple(_norm(v) for v in value.tolist())
     if hasattr(value, "item") and not isinstance(value, (str, bytes)):
         try:
             return _norm(value.item())
@@ -44,8 +46,6 @@ def _norm(value):
         return dt.datetime(value.year, value.month, value.day)
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
-    if hasattr(value, "tolist"):
-        return tuple(_norm(v) for v in value.tolist())
     return value
 
 
