@@ -208,6 +208,12 @@ def tile_pairs(pairs: DataFrame, symmetric: bool) -> DataFrame:
     return tp.select("a", "i", "b", "j", F.xxhash64("a", "i", "b", "j").alias("pair"), same.alias("same"))
 
 
+def _width(points: DataFrame) -> int:
+    """Length of the vectors; 0 without any point."""
+    first = points.select(F.size("vec")).first()
+    return first[0] if first else 0
+
+
 def pair_rows(left_points: DataFrame, right_points: DataFrame, tps: DataFrame) -> DataFrame:
     """Rows (batch, pair, side, point columns, v0..vN) for every tile pair; side 0 is the left tile.
 
@@ -218,7 +224,7 @@ def pair_rows(left_points: DataFrame, right_points: DataFrame, tps: DataFrame) -
     shuffle is.
     """
     spark = tps.sparkSession
-    width = left_points.select(F.size("vec")).first()[0]
+    width = _width(left_points)
     n_pairs = tps.count()
     parallelism = spark.sparkContext.defaultParallelism
     batches = max(parallelism * 4, math.ceil(n_pairs / PAIRS_PER_BATCH))
@@ -245,7 +251,7 @@ def query_rows(queries: DataFrame, points: DataFrame, pairs: DataFrame) -> DataF
     are copied to each partner tile. Same row layout as :func:`pair_rows`.
     """
     spark = points.sparkSession
-    width = points.select(F.size("vec")).first()[0]
+    width = _width(points)
     parallelism = spark.sparkContext.defaultParallelism
     targets = pairs.select("a", "b", F.explode(F.sequence(F.lit(0), F.col("tb") - 1)).alias("j"))
     asked = queries.join(targets, queries["block"] == targets["a"]).select(
@@ -579,12 +585,14 @@ def dense_rank_of(values: DataFrame, column: str) -> DataFrame:
     )
 
 
-def dbscan(vectors: DataFrame, eps: float = EPS, min_samples: int = MIN_SAMPLES, numeric_dims: int = 6) -> DataFrame:
-    """(id, cluster): density clusters numbered by their smallest core id; noise is -1.
+def clustered_points(vectors: DataFrame, eps: float = EPS, min_samples: int = MIN_SAMPLES,
+                     numeric_dims: int = 6) -> tuple[DataFrame, DataFrame]:
+    """Density clusters of the distinct vectors, (uid, vec, core, cluster), and the membership (id, uid) of posts.
 
     A post is core with at least ``min_samples`` posts (itself included)
     within ``eps``. Cores within ``eps`` of each other share a cluster; a
     non-core post within ``eps`` of a core takes the lowest such cluster.
+    Clusters are numbered by their smallest core id; noise is -1.
     """
     points, membership, blocks, tiled = _points_and_blocks(vectors, numeric_dims)
     tps = _radius_tile_pairs(blocks, eps)
@@ -604,11 +612,54 @@ def dbscan(vectors: DataFrame, eps: float = EPS, min_samples: int = MIN_SAMPLES,
         .agg(F.min("label").alias("label"))
     )
     ranks = dense_rank_of(core_labels, "label")
-    unit_labels = (
-        core_labels.unionByName(border)
-        .join(ranks, "label")
-        .select("uid", F.col("rank").cast("bigint").alias("cluster"))
-    )
-    return membership.join(unit_labels, "uid", "left").select(
-        "id", F.coalesce(F.col("cluster"), F.lit(-1)).cast("bigint").alias("cluster")
-    )
+    unit_labels = core_labels.unionByName(border).join(ranks, "label").select("uid", F.col("rank").alias("cluster"))
+    clustered = flagged.join(unit_labels, "uid", "left").select(
+        "uid", "vec", "core", F.coalesce(F.col("cluster"), F.lit(-1)).cast("bigint").alias("cluster"))
+    return clustered, membership
+
+
+def dbscan(vectors: DataFrame, eps: float = EPS, min_samples: int = MIN_SAMPLES, numeric_dims: int = 6) -> DataFrame:
+    """(id, cluster): the density cluster of every post, see :func:`clustered_points`."""
+    clustered, membership = clustered_points(vectors, eps, min_samples, numeric_dims)
+    return membership.join(clustered.select("uid", "cluster"), "uid").select("id", "cluster")
+
+
+def lowest_cluster_kernel(eps: float):
+    """Per query point, the lowest value ``w`` of a data point within eps."""
+    eps2 = eps * eps
+
+    def kernel(frame: pd.DataFrame) -> pd.DataFrame:
+        b = _Batch(frame)
+        uid, value = b.column("uid"), b.column("w")
+        uids, lowest = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for queries, data, no_data in b.pairs():
+            if no_data:
+                continue
+            within = _sq_distances(b.x[queries], b.x[data]) <= eps2
+            hit = within.any(axis=1)
+            uids.append(uid[queries[hit]])
+            lowest.append(np.where(within[hit], value[data], np.iinfo(np.int64).max).min(axis=1))
+        return pd.DataFrame({"uid": np.concatenate(uids), "cluster": np.concatenate(lowest)})
+
+    return kernel
+
+
+def nearest_clusters(vectors: DataFrame, cores: DataFrame, eps: float = EPS, numeric_dims: int = 6) -> DataFrame:
+    """(id, cluster): for each new vector the lowest cluster with a core point within ``eps``, else -1.
+
+    ``cores`` holds the core points of a clustering, (vec, cluster). Only they are searched, block by block as in the
+    clustering itself; nothing is clustered again.
+    """
+    queries, membership = unique_points(vectors, numeric_dims)
+    known = cores.select(F.monotonically_increasing_id().alias("uid"), F.col("cluster").alias("w"), "vec",
+                         F.slice("vec", 1, numeric_dims).alias("num"),
+                         F.slice("vec", numeric_dims + 1, F.size("vec")).alias("cat"))
+    queries, known = stored(queries), stored(known)
+    blocks = stored(block_table(queries.unionByName(known), numeric_dims))
+    asked = tiled_points(queries, blocks)
+    reach = asked.select("block").distinct().withColumn("r2", F.lit(eps * eps))
+    pairs = stored(block_pairs(blocks, k=1, left_radius=reach))
+    found = query_rows(asked, tiled_points(known, blocks), pairs).groupBy("batch").applyInPandas(
+        lowest_cluster_kernel(eps), "uid bigint, cluster bigint")
+    lowest = found.groupBy("uid").agg(F.min("cluster").alias("cluster"))
+    return membership.join(lowest, "uid", "left").select("id", F.coalesce("cluster", F.lit(-1)).cast("bigint").alias("cluster"))

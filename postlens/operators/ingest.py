@@ -48,17 +48,17 @@ def follower_lookup(authors: DataFrame) -> DataFrame:
     )
 
 
-def attach_followers(raw_posts: DataFrame, authors: DataFrame) -> DataFrame:
+def attach_followers(raw_posts: DataFrame, authors: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every collected row with the follower count looked up for its author in the same run.
 
     A left equi-join on (run, author_link). The lookup is one row per key, so
     the join never multiplies rows; adaptive execution broadcasts it when its
     measured size is small and splits skewed partitions of a hot author when
-    it is not. No match, a null link or 'N/A' gives 0.
+    it is not. No match, a null link or 'N/A' gives 0. Columns named in ``keep`` follow.
     """
     lookup = follower_lookup(authors)
     return raw_posts.join(lookup, ["run", "author_link"], "left").select(
-        *RAW_POST_COLUMNS, F.coalesce(F.col("followers"), F.lit(0)).cast("bigint").alias("followers")
+        *RAW_POST_COLUMNS, F.coalesce(F.col("followers"), F.lit(0)).cast("bigint").alias("followers"), *keep
     )
 
 
@@ -155,18 +155,25 @@ def row_id(copy: Column) -> Column:
     return F.xxhash64(*columns, nulls, copy).bitwiseOR(F.lit(-(1 << 63)).cast("bigint"))
 
 
-def batch_ids(raw_posts: DataFrame) -> Column:
-    """:func:`row_id` of each collected row, with equal rows numbered in any order; no task holds a whole run."""
-    return row_id(F.row_number().over(Window.partitionBy(*RAW_POST_COLUMNS).orderBy(F.lit(0))))
+def batch_ids(file: str | None = None) -> Column:
+    """:func:`row_id` of each collected row, with equal rows numbered in any order; no task holds a whole run.
+
+    With ``file``, a column that names the file of a row, equal rows are numbered within their file and get other ids
+    than those of other files.
+    """
+    within = [*RAW_POST_COLUMNS, *([file] if file else [])]
+    copy = F.row_number().over(Window.partitionBy(*within).orderBy(F.lit(0)))
+    return row_id(F.struct(F.col(file), copy) if file else copy)
 
 
-def type_raw_posts(with_followers: DataFrame, strip_separators: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Cast collected strings to the history schema (ids included); nothing is dropped.
+def type_raw_posts(with_followers: DataFrame, strip_separators: bool = False, keep: tuple[str, ...] = (),
+                   file: str | None = None) -> DataFrame:
+    """Cast collected strings to the history schema (ids included, see :func:`batch_ids`); nothing is dropped.
 
     Columns named in ``keep`` (such as ``run``) are carried through after the history columns.
     """
     return with_followers.select(
-        batch_ids(with_followers).alias("id"),
+        batch_ids(file).alias("id"),
         "author",
         "author_link",
         values.fill_text(F.col("text")).alias("text"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -46,26 +47,26 @@ def feature_entries(levels: dict[str, list], numeric: Sequence[str] = NUMERIC_FE
     return entries
 
 
-def standardize_columns(df: DataFrame, names: Sequence[str], out: str) -> DataFrame:
-    """Replace scalar columns ``names`` by one array ``out`` of their z-scores.
-
-    Population deviation; a constant column gives 0. One global aggregate
-    computes every mean and deviation (partial per partition, a few numbers
-    per column); the scaling is then a per-row expression.
-    """
+def column_scales(df: DataFrame, names: Sequence[str]) -> list[tuple[float, float] | None]:
+    """Mean and population deviation of each column, None where it is constant; one global aggregate."""
     moments = df.agg(
         *[F.avg(c).alias(f"m{i}") for i, c in enumerate(names)],
         *[F.stddev_pop(c).alias(f"s{i}") for i, c in enumerate(names)],
     ).first()
-    scaled = []
-    for i, c in enumerate(names):
-        mean, dev = moments[f"m{i}"], moments[f"s{i}"]
-        if mean is None or not dev:
-            scaled.append(F.lit(0.0))
-        else:
-            scaled.append((F.col(c) - F.lit(float(mean))) / F.lit(float(dev)))
+    found = [(moments[f"m{i}"], moments[f"s{i}"]) for i in range(len(names))]
+    return [None if mean is None or not dev else (float(mean), float(dev)) for mean, dev in found]
+
+
+def scaled_columns(names: Sequence[str], scales: Sequence[tuple[float, float] | None]) -> F.Column:
+    """The columns as one array of z-scores; a constant column gives 0."""
+    return F.array(*[F.lit(0.0) if scale is None else (F.col(c) - F.lit(scale[0])) / F.lit(scale[1])
+                     for c, scale in zip(names, scales)])
+
+
+def standardize_columns(df: DataFrame, names: Sequence[str], out: str) -> DataFrame:
+    """Replace scalar columns ``names`` by one array ``out`` of their z-scores."""
     rest = [c for c in df.columns if c not in set(names)]
-    return df.select(*rest, F.array(*scaled).alias(out))
+    return df.select(*rest, scaled_columns(names, column_scales(df, names)).alias(out))
 
 
 def standardize(df: DataFrame, column: str = "raw") -> DataFrame:
@@ -77,13 +78,34 @@ def standardize(df: DataFrame, column: str = "raw") -> DataFrame:
     return standardize_columns(split, names, column)
 
 
-def encode_features(features: DataFrame) -> DataFrame:
-    """One standardised numeric vector per post: (id, features array<double>)."""
-    levels = category_levels(features)
+@dataclass(frozen=True)
+class Encoding:
+    """How features become vectors: the levels of each category, and mean and deviation of each position."""
+
+    levels: dict[str, list]
+    scales: list[tuple[float, float] | None]
+
+
+def _entries(features: DataFrame, levels: dict[str, list]) -> tuple[DataFrame, list[str]]:
     entries = feature_entries(levels)
     names = [f"_f{i}" for i in range(len(entries))]
-    wide = features.select("id", *[e.alias(n) for e, n in zip(entries, names)])
-    return standardize_columns(wide, names, "features").select("id", "features")
+    return features.select("id", *[e.alias(n) for e, n in zip(entries, names)]), names
+
+
+def fit_encoding(features: DataFrame) -> Encoding:
+    """Levels, means and deviations of these posts."""
+    levels = category_levels(features)
+    return Encoding(levels, column_scales(*_entries(features, levels)))
+
+
+def encode_features(features: DataFrame, encoding: Encoding | None = None) -> DataFrame:
+    """One standardised numeric vector per post: (id, features array<double>).
+
+    With the ``encoding`` of other posts, a level unknown to it sets all indicators of its column to 0.
+    """
+    encoding = encoding or fit_encoding(features)
+    wide, names = _entries(features, encoding.levels)
+    return wide.select("id", scaled_columns(names, encoding.scales).alias("features"))
 
 
 def cluster_sizes(clusters: DataFrame) -> DataFrame:

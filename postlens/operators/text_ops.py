@@ -84,3 +84,27 @@ def sentiment_engagement(enriched: DataFrame, lexicon: DataFrame, neutral: float
             F.avg(F.coalesce(F.col("is_viral"), F.lit(False)).cast("double")).alias("viral_share"),
         )
     )
+
+
+def hashtag_pairs(posts: DataFrame) -> DataFrame:
+    """Every two different hashtags that share a post: posts with both, lift over chance and mean engagement.
+
+    A hashtag counts once per post, whatever its case. Pairs are counted before the shuffle, so a pair in every post
+    costs one row per task; how often a single hashtag is used is joined to the counted pairs only.
+    """
+    tags = F.array_sort(F.array_distinct(F.transform(text.hashtag_array(F.col("text")), lambda tag: F.lower(tag))))
+    tagged = posts.select(tags.alias("tags"), (F.col("likes") + F.col("comments") + F.col("shares")).alias("engagement_total"))
+    uses = tagged.select(F.explode("tags").alias("tag")).groupBy("tag").agg(F.count(F.lit(1)).alias("uses"))
+    total = posts.count()
+
+    first = tagged.where(F.size("tags") > 1).select("engagement_total", "tags", F.posexplode("tags").alias("place", "hashtag_a"))
+    later = F.slice("tags", F.col("place") + 2, F.size("tags"))
+    pairs = (
+        first.select("engagement_total", "hashtag_a", F.explode(later).alias("hashtag_b"))
+        .groupBy("hashtag_a", "hashtag_b")
+        .agg(F.count(F.lit(1)).alias("posts"), F.avg("engagement_total").alias("mean_engagement_total"))
+    )
+    for side in ("hashtag_a", "hashtag_b"):
+        pairs = pairs.join(uses.select(F.col("tag").alias(side), F.col("uses").alias(f"{side}_uses")), side)
+    lift = F.col("posts") * F.lit(float(total)) / (F.col("hashtag_a_uses").cast("double") * F.col("hashtag_b_uses"))
+    return pairs.select("hashtag_a", "hashtag_b", "posts", lift.alias("lift"), "mean_engagement_total")
