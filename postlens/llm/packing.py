@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import re
+import unicodedata
 import zlib
 from array import array
 from collections import deque
@@ -65,8 +66,10 @@ class WordEncoder:
         split = {}
         for word in words:
             stem = word.rstrip(_MARKS)
-            # Greek capital sigma has two lower-case forms, so its words stay whole.
-            split[word] = (stem.lower(), word[len(stem):]) if stem.isalpha() and "Σ" not in stem else (word, "")
+            # Letters that a lower-case or composed form turns into several characters, and Greek capital sigma with
+            # its two lower-case forms, keep their words whole.
+            plain = stem.isalpha() and "Σ" not in stem and unicodedata.normalize("NFC", stem.lower()).isalpha()
+            split[word] = (stem.lower(), word[len(stem):]) if plain else (word, "")
         new = list({part for pair in split.values() for part in pair if part and part not in self.stems})
         stems = {part: array("I", found.ids).tobytes()
                  for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False))}
