@@ -123,8 +123,8 @@ def _repeated_seeds(docs: DataFrame, min_words: int) -> DataFrame:
         # Rows in the order of the texts take less room in a shuffle.
         order = np.lexsort((place, doc))
         name, doc, place, size = name[order], doc[order], place[order], size[order]
-        return pa.RecordBatch.from_arrays([pa.array(name.view(np.int64)), pa.array(doc), pa.array(place, pa.int32()),
-                                           pa.array(size > 1)], ["name", "doc", "place", "repeated"])
+        return pa.RecordBatch.from_arrays([pa.array(name.view(np.int64)), pa.array(doc), pa.array(2 * place + (size > 1), pa.int64())],
+                                          ["name", "doc", "spot"])
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
@@ -135,9 +135,11 @@ def _repeated_seeds(docs: DataFrame, min_words: int) -> DataFrame:
                 row += len(texts)
 
     found = docs.select(F.col("doc_id").cast("long"), "text").filter("doc_id is not null").mapInArrow(
-        lambda batches: _combined(parts(batches), combine), "name long, doc long, place int, repeated boolean")
-    again = found.withColumn("n", F.count("*").over(Window.partitionBy("name"))).filter("repeated or n > 1")
-    return again.groupBy(F.col("doc").alias("_doc")).agg(F.collect_list("place").alias("_places"))
+        lambda batches: _combined(parts(batches), combine), "name long, doc long, spot long")
+    # The last bit of a spot says that its name repeats; fewer columns take less room in a shuffle.
+    again = found.withColumn("n", F.count("*").over(Window.partitionBy("name"))).filter("spot % 2 = 1 or n > 1")
+    place = F.shiftright("spot", 1).cast("int")
+    return again.groupBy(F.col("doc").alias("_doc")).agg(F.collect_list(place).alias("_places"))
 
 
 def _later_copies(docs: DataFrame, min_words: int) -> DataFrame:
@@ -153,11 +155,10 @@ def _later_copies(docs: DataFrame, min_words: int) -> DataFrame:
         new = np.concatenate([[True], (own[1:] != own[:-1]) | (at[1:] > at[:-1] + 1)])[: len(at)]
         end = np.concatenate([new[1:], [True]])[: len(at)]
         names = np.concatenate([name[~later], _own_names(name[later], own, at)[new]])
+        spans = np.concatenate([first[~later] << 32, at[new] << 32 | at[end] - at[new] << 1 | 1])
         return pa.RecordBatch.from_arrays(
-            [pa.array(names.view(np.int64)), pa.array(np.concatenate([doc[~later], own[new]])),
-             pa.array(np.concatenate([first[~later], at[new]]), pa.int32()),
-             pa.array(np.concatenate([first[~later], at[end]]), pa.int32()),
-             pa.array(np.arange(len(names)) >= (~later).sum())], ["name", "doc", "first", "last", "later"])
+            [pa.array(names.view(np.int64)), pa.array(np.concatenate([doc[~later], own[new]])), pa.array(spans, pa.int64())],
+            ["name", "doc", "span"])
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
@@ -172,10 +173,14 @@ def _later_copies(docs: DataFrame, min_words: int) -> DataFrame:
     places = docs.join(_repeated_seeds(docs, min_words), F.col("doc_id") == F.col("_doc"), "left").select(
         F.col("doc_id").cast("long"), F.when(F.col("_places").isNotNull(), F.col("text")).alias("text"), "_places")
     found = places.mapInArrow(lambda batches: _combined(parts(batches), combine),
-                              "name long, doc long, first int, last int, later boolean")
-    order = Window.partitionBy("name").orderBy("doc", "first")
-    later = found.withColumn("place", F.rank().over(order)).filter("later or place > 1")
-    return later.groupBy(F.col("doc").alias("_doc")).agg(F.collect_list(F.struct("first", "last")).alias("_runs"))
+                              "name long, doc long, span long")
+    # A span holds its first run, the number of runs that follow, and in the last bit whether they are surely copies.
+    order = Window.partitionBy("name").orderBy("doc", "span")
+    later = found.withColumn("place", F.rank().over(order)).filter("span % 2 = 1 or place > 1")
+    first = F.shiftright("span", 32)
+    last = first + F.shiftright(F.col("span").bitwiseAND(F.lit((1 << 32) - 1)), 1)
+    return later.groupBy(F.col("doc").alias("_doc")).agg(
+        F.collect_list(F.struct(first.cast("int").alias("first"), last.cast("int").alias("last"))).alias("_runs"))
 
 
 def without_words(text: str, first: np.ndarray, last: np.ndarray) -> tuple[str, int]:
