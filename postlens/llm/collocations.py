@@ -32,8 +32,10 @@ LONGEST = 4
 # A phrase goes if a longer one holds it and occurs at least 4/5 as often.
 COVERED_PERCENT = 80
 
-# A shard's text and the text hashed at once; both bound a worker's memory.
-SHARD_BYTES = 1 << 23
+# The text mined as one shard, counted at once and hashed at once; they bound a worker's memory. With small shards the
+# first pass moves about the same share of any corpus above 100 MB; larger ones would save work on small corpora only.
+SHARD_BYTES = 1 << 22
+COUNTED_BYTES = 1 << 23
 SLICE_BYTES = 1 << 20
 # The union of the first pass is broadcast as a bitmap of this fixed size (16 MB). It only saves work: a phrase let
 # through by chance is counted like the others and then dropped.
@@ -185,7 +187,7 @@ def phrase_counts(docs: DataFrame, support: int = SUPPORT, longest: int = LONGES
     candidates = spark.sparkContext.broadcast(union)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in _shards(batches, shard_bytes):
+        for shard in _shards(batches, COUNTED_BYTES):
             for lang, shard_texts in shard.items():
                 kept, words, before = [], 0, 0
                 buffers = list(_slices(shard_texts))
