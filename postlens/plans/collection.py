@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions import calendar
 from postlens.operators import ingest
-from postlens.session import fresh_dir, output_dir
+from postlens.session import fresh_dir, new_output
 from postlens.sources import history, pages
 from postlens.sources.tables import POST_COLUMNS, read_table
 
@@ -161,8 +161,8 @@ def load_raw_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def snapshot_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Snapshot of the whole history, written as Parquet and read back."""
-    target = output_dir(spark, tables_dir, "snapshot", "posts")
-    return history.write_snapshot(read_table(spark, tables_dir, "posts"), target)
+    with new_output(spark, tables_dir, "snapshot", "posts") as target:
+        return history.write_snapshot(read_table(spark, tables_dir, "posts"), target)
 
 
 def raw_rows_from_pages(search_pages: DataFrame, within_quota: bool = False) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postlens.operators import density, segment
 from postlens.plans.reports import ENRICHED_WITH_SLOT_SQL, enriched
-from postlens.session import output_dir
+from postlens.session import new_output, output_dir
 
 SEGMENTATION_FEATURES_SQL = f"""
 SELECT id, likes, comments, shares, theme, followers, text_length, day_of_week, time_of_day, nbr_hashtags,
@@ -27,9 +27,9 @@ def _features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def segmentation_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The eleven clustering features of every enriched post, written as Parquet and read back."""
-    path = output_dir(spark, tables_dir, "segmentation", "features")
-    _features(spark, tables_dir).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    with new_output(spark, tables_dir, "segmentation", "features") as path:
+        _features(spark, tables_dir).write.parquet(path)
+        return spark.read.parquet(path)
 
 
 def encode_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,13 +43,13 @@ def _vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     Encoding reads the features three times (levels, moments, vectors), so
     they are cached for the duration of this job and released after it.
     """
-    path = output_dir(spark, tables_dir, "segmentation", "vectors")
     features = _features(spark, tables_dir).persist()
     try:
-        segment.encode_features(features).write.mode("overwrite").parquet(path)
+        with new_output(spark, tables_dir, "segmentation", "vectors") as path:
+            segment.encode_features(features).write.parquet(path)
+            return spark.read.parquet(path)
     finally:
         features.unpersist()
-    return spark.read.parquet(path)
 
 
 def k_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def neighbour_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cluster_posts(features: DataFrame, vectors: DataFrame, path: str) -> DataFrame:
     """Cluster the vectors, write features plus cluster as Parquet, return (id, cluster) read back."""
     clusters = density.dbscan(vectors)
-    features.join(clusters, "id").write.mode("overwrite").parquet(path)
+    features.join(clusters, "id").write.parquet(path)
     return features.sparkSession.read.parquet(path).select("id", "cluster")
 
 
@@ -73,7 +73,8 @@ def segment_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Density cluster of every enriched post; the clustered posts are written as Parquet."""
     features = segmentation_features(spark, tables_dir)
     vectors = _vectors(spark, tables_dir)
-    return cluster_posts(features, vectors, output_dir(spark, tables_dir, "segmentation", "clustered_posts"))
+    with new_output(spark, tables_dir, "segmentation", "clustered_posts") as path:
+        return cluster_posts(features, vectors, path)
 
 
 def cluster_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,8 +5,11 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 # Session settings the jobs are tuned for. Adaptive execution coalesces the
 # small KPI shuffles, splits skewed join partitions and picks broadcast joins
@@ -61,16 +64,32 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
     return os.path.join(checkpoint_root(spark), "postlens", *parts)
 
 
-def output_dir(spark: SparkSession, tables_dir: str, *parts: str) -> str:
-    """The output folder of a named job over one tables folder.
-
-    Outputs of jobs over different tables folders never share a path; a
-    rerun over the same folder replaces its previous output.
-    """
+def _output_root(spark: SparkSession, tables_dir: str, parts: tuple[str, ...]) -> str:
+    """The folder of a named job's runs over one tables folder; other tables folders never share it."""
     key = hashlib.md5(os.path.abspath(tables_dir).encode("utf-8")).hexdigest()[:12]
     return job_dir(spark, key, *parts)
 
 
+@contextmanager
+def new_output(spark: SparkSession, tables_dir: str, *parts: str) -> Iterator[str]:
+    """A new folder for one run of a named job, published once the block ends without an error.
+
+    A rerun never touches what earlier runs wrote, so their results stay readable, and a failed run leaves the last
+    good output in place. Old runs can be deleted when nobody reads them any more.
+    """
+    root = _output_root(spark, tables_dir, parts)
+    path = os.path.join(root, uuid.uuid4().hex)
+    yield path
+    run = spark.range(1).select(F.lit(path).alias("path"), F.current_timestamp().alias("published_at"))
+    run.coalesce(1).write.mode("append").parquet(os.path.join(root, "published"))
+
+
+def output_dir(spark: SparkSession, tables_dir: str, *parts: str) -> str:
+    """The output folder that a named job published last over one tables folder."""
+    runs = spark.read.parquet(os.path.join(_output_root(spark, tables_dir, parts), "published"))
+    return runs.agg(F.max_by("path", "published_at")).first()[0]
+
+
 def fresh_dir(spark: SparkSession, *parts: str) -> str:
     """A new, unique folder under the shared checkpoint root, for one run's scratch output."""
     return job_dir(spark, *parts, uuid.uuid4().hex)
