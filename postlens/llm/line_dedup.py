@@ -207,8 +207,8 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     ``docs`` needs ``doc_id`` and ``text``. Documents are ordered by
     ``doc_id``, and the first copy of a run stays, also within one document.
     All rows and columns are returned, with the new text and a column
-    ``removed_lines``, the number of lines that lost words; a text that is all
-    copy becomes empty. Null texts stay null, rows without an id stay as they
+    ``removed_lines`` (replaced if there is one), the number of lines that lost
+    words; a text that is all copy becomes empty. Null texts stay null, rows without an id stay as they
     are, and so do repeated rows, since none of them is the earlier one.
     """
     small_batches(docs.sparkSession)
@@ -228,7 +228,8 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
                                            pa.array([n for _, n in done], pa.int32())], ["text", "lines"])
 
     joined = docs.join(runs, docs["doc_id"] == runs["_doc"], "left").withColumn("_cut", cut("text", "_runs"))
-    return joined.select(*[F.col("_cut.text").alias("text") if c == "text" else docs[c] for c in docs.columns],
+    kept = [c for c in docs.columns if c != "removed_lines"]
+    return joined.select(*[F.col("_cut.text").alias("text") if c == "text" else docs[c] for c in kept],
                          F.col("_cut.lines").alias("removed_lines"))
 
 
