@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from postlens.llm import decontamination, language_id, line_dedup, ngram_join, packing
 from postlens.llm.storage import stored, table
 
+# Share of a document that must be left once repeated lines are gone: the next stage takes 0.8 as similar.
+LEAST_LEFT = 0.2
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no language of the labelled ones, such as empty ones, rows of digits and random letters.
@@ -19,9 +22,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines that occur earlier in the corpus, and documents that were nothing else."""
-    found = line_dedup.drop_repeated_lines(docs)
-    left = found.filter((F.col("removed_lines") == 0) | (F.col("text") != ""))
+    """Delete runs of lines that occur earlier in the corpus, and documents that were little else.
+
+    A document of which less than ``LEAST_LEFT`` is left was a near copy; what remains of it is no text to train on, and
+    too little for the next stage to tell what it copied. Documents without repeated lines stay as they are.
+    """
+    before = "length_before"
+    while before in docs.columns:
+        before += "_"
+    found = line_dedup.drop_repeated_lines(docs.withColumn(before, F.length("text")))
+    left = found.filter((F.col("removed_lines") == 0) | (F.length("text") >= LEAST_LEFT * F.col(before)))
     return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
