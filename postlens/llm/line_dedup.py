@@ -123,8 +123,8 @@ def _repeated_seeds(docs: DataFrame, min_words: int) -> DataFrame:
         # Rows in the order of the texts take less room in a shuffle.
         order = np.lexsort((place, doc))
         name, doc, place, size = name[order], doc[order], place[order], size[order]
-        return pa.RecordBatch.from_arrays([pa.array(name.view(np.int64)), pa.array(doc), pa.array(2 * place + (size > 1), pa.int64())],
-                                          ["name", "doc", "spot"])
+        spot = pa.array(2 * place + (size > 1), pa.int64())
+        return pa.RecordBatch.from_arrays([pa.array(name.view(np.int64)), pa.array(doc), spot], ["name", "doc", "spot"])
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
