@@ -28,68 +28,140 @@ _MARKUP = re.compile(
     r"""|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][\w:-]*)([^>]*)>""",
     re.S | re.I)
 _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-_PARTS = re.compile("[a-z]+")
+_PARTS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 # Elements that start a block of text.
 BLOCKS = frozenset("""address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer
 form h1 h2 h3 h4 h5 h6 header hr li main nav ol p pre section summary table tbody tfoot thead tr ul""".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements that never hold a page's own text.
-FURNITURE = frozenset("aside button dialog footer form menu nav select".split())
-# Parts of class names, ids and roles that mark such elements.
+FURNITURE = frozenset("aside button dialog footer label menu nav select".split())
+# Words that mark such elements in class names, ids and roles, and layout words that may stand beside them there.
 MARKERS = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary
 consent contentinfo cookie cookies disqus footer gdpr masthead menu nav navbar navigation newsletter notice popup promo
 related replies respond search share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
+LAYOUT = frozenset("""area article articles bar block body bottom box btn button buttons col column container content entry
+footer form global group header icons inner item items js left links list main media modal module news overlay page panel
+post posts primary right root row secondary section signup site slot small story stories text thread top unit wrap
+wrapper""".split())
+
+# Elements whose end tag may be left out: the start tags that end them, and the elements that such an end never leaves.
+_CELLS = ("table", "td", "th", "caption")
+_IMPLIED_ENDS = (
+    {name: (("p",), (*_CELLS, "button")) for name in BLOCKS - {"body", "tbody", "tfoot", "thead", "tr"}}
+    | {"li": (("li", "p"), ("ul", "ol", "menu", *_CELLS))}
+    | {name: (("dt", "dd", "p"), ("dl", *_CELLS)) for name in ("dt", "dd")}
+    | {name: (("td", "th"), ("tr", "table")) for name in ("td", "th")}
+    | {"tr": (("tr",), ("table",))}
+    | {name: (("thead", "tbody", "tfoot", "caption"), ("table",)) for name in ("thead", "tbody", "tfoot")})
+# Start tags that tell a form around a whole page from one to fill in.
+_PAGE_PARTS = frozenset("article h1 main nav".split())
 
 
 def _marked(attributes: str) -> bool:
-    return any(not MARKERS.isdisjoint(_PARTS.findall(value.lower())) for value in _NAMES.findall(attributes))
+    """Whether a class name, id or role says page furniture: 'site-nav' does, 'search-algorithms' and 'has-sidebar' do not."""
+    for value in _NAMES.findall(attributes):
+        for name in value.strip("\"'").split():
+            parts = {part.lower() for part in _PARTS.findall(name)}
+            if not MARKERS.isdisjoint(parts) and parts <= MARKERS | LAYOUT:
+                return True
+    return False
+
+
+class _OpenElements:
+    """The elements open at a place of a page. Every step takes constant time per element, at any depth."""
+
+    def __init__(self) -> None:
+        self.elements: list[tuple[str, bool, int]] = []  # name, whether it hides its text, number
+        self.places: dict[str, list[int]] = {}
+        self.hiding = 0
+
+    def last(self, *names: str) -> int:
+        """Place of the innermost open element of these names, or -1."""
+        return max((self.places[name][-1] for name in names if self.places.get(name)), default=-1)
+
+    def start(self, name: str, hides: bool, number: int) -> None:
+        self.places.setdefault(name, []).append(len(self.elements))
+        self.elements.append((name, hides, number))
+        self.hiding += hides
+
+    def end_implied(self, name: str) -> None:
+        """End the elements that a start tag of this name ends."""
+        ended, walls = _IMPLIED_ENDS.get(name, ((), ()))
+        wall = self.last(*walls)
+        while (place := self.last(*ended)) > wall:
+            self._leave(place)
+
+    def end(self, name: str) -> None:
+        """End the innermost element of this name; a block or cell ends all that is open in it."""
+        place = self.last(name)
+        if place < 0 or name not in _CELLS and place < self.last("td", "th") and name not in ("tr", "tbody", "thead", "tfoot"):
+            return
+        if name in BLOCKS or name in _CELLS:
+            self._leave(place)
+        else:
+            self.hiding -= self.elements[place][1]
+            self.elements[place] = ("", False, 0)
+            self.places[name].pop()
+
+    def _leave(self, place: int) -> None:
+        while len(self.elements) > place:
+            name, hides, _ = self.elements.pop()
+            self.hiding -= hides
+            if name:
+                self.places[name].pop()
+
+    def form(self) -> int:
+        """Number of the form around this place, or -1."""
+        place = self.last("form")
+        return self.elements[place][2] if place >= 0 else -1
 
 
 def text_blocks(html: str) -> list[str]:
     """Text blocks in page order, without marked elements; only those of articles if the page has any.
 
-    Tags left open end with the element around them, and nesting may be of any depth.
+    End tags may be left out where HTML allows it, and nesting may be of any depth. Text in forms is left out, unless the
+    form surrounds the page's article, or all the text there is.
     """
-    blocks: list[tuple[str, bool]] = []
+    blocks: list[tuple[str, bool, int]] = []
     parts: list[str] = []
-    skipped, depth = None, 0  # the element being left out, and how many of its name are open
-    articles, at = 0, 0
+    around: set[int] = {-1}  # forms that surround a page, and no form
+    opened = _OpenElements()
+    at = 0
 
     def close() -> None:
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            blocks.append((text, articles > 0))
+            blocks.append((text, opened.last("article", "main") >= 0, opened.form()))
         parts.clear()
 
     for tag in _MARKUP.finditer(html):
-        if skipped is None:
+        if not opened.hiding:
             parts.append(html[at: tag.start()])
         at = tag.end()
         ends, name, attributes = (tag[2], tag[3], tag[4]) if tag[3] else (tag[5], tag[6], tag[7])
         if not name:
             continue
         name = name.lower()
-        if skipped:
-            if name == skipped and not attributes.endswith("/"):
-                depth += -1 if ends else 1
-                skipped = skipped if depth else None
-            continue
         if name in BLOCKS:
             close()
-        elif name in ("br", "td", "th"):
+        elif name in ("br", "td", "th") and not opened.hiding:
             parts.append(" ")
-        if name in ("article", "main"):
-            articles = max(0, articles + (-1 if ends else 1))
-        elif not ends and name not in VOID and name not in ("html", "body") and (
-                name in FURNITURE or name == "header" and not articles or attributes and _marked(attributes)):
-            close()
-            skipped, depth = name, 1
-    if skipped is None:
+        if ends:
+            opened.end(name)
+            continue
+        opened.end_implied(name)
+        if name in _PAGE_PARTS and not opened.hiding:
+            around.add(opened.form())
+        if name not in VOID and name not in ("html", "body") and not attributes.endswith("/"):
+            hides = name in FURNITURE or name == "header" and opened.last("article", "main") < 0 or bool(
+                attributes) and _marked(attributes)
+            opened.start(name, hides, at)
+    if not opened.hiding:
         parts.append(html[at:])
     close()
-    own = [text for text, inside in blocks if inside]
-    return own or [text for text, _ in blocks]
+    page = [block for block in blocks if block[2] in around] or blocks
+    return [text for text, inside, _ in page if inside] or [text for text, _, _ in page]
 
 
 def _digest(text: str) -> int:
