@@ -14,14 +14,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlens.plans import collection, jobs, reports, segmentation
+from postlens.plans import advice, collection, drift, jobs, loading, placement, reports, segmentation
 from postlens.session import build_session
 
 
 def available() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every public (spark, tables_dir) report and job, by name."""
     found = {}
-    for module in (reports, collection, jobs, segmentation):
+    for module in (reports, collection, jobs, segmentation, loading, drift, placement, advice):
         for name in dir(module):
             value = getattr(module, name)
             if name.startswith("_") or not callable(value) or getattr(value, "__module__", "") != module.__name__:
