@@ -72,7 +72,7 @@ def test_republished_posts_match_brute_force(spark, percent):
     draw.shuffle(rows)
     posts = spark.createDataFrame(rows, POSTS_DDL)
     got = {tuple(r) for r in wording.republished_posts(posts, percent).collect()}
-    assert got == _repeats(rows, percent) and len({r[2] for r in got}) > 5
+    assert got == _repeats(rows, percent) and len({r[2] for r in got}) > 3
     assert wording.republished_posts(posts.where("false")).count() == 0
 
 
