@@ -31,9 +31,13 @@ MAX_TERMS = 2000
 HITS_PER_DOC = 3
 WINDOW = 12
 THRESHOLD = 0.7
+# A missed toxic text counts as much as this many false alarms.
+MISS_COST = 3.0
 CACHED_WORDS = 400_000
 
 _WORD = re.compile(r"[^\W\d_]+")
+# Words with digits or symbols in place of letters, such as 'id1ot' and 'st**id'.
+_MASKED = re.compile(r"(?<![^\W\d_])[^\W\d_]++(?:[\d*@$!#%]{1,2}[^\W\d_]++)+")
 _QUOTES = re.compile("[\"“”„«»]")
 # Words that announce someone else's words, in English, French, German and Spanish.
 REPORTING = frozenset("said says wrote called quote quoted dit écrit cite sagte schrieb zitat dijo escribió cita".split())
@@ -48,6 +52,7 @@ class TermAutomaton:
 
     A state is the set of (trie node, edits so far) that a word's letters so
     far can lead to. Terms of 6 letters or more allow one edit, of 10 or more two.
+    A digit or symbol stands for any letter.
     """
 
     def __init__(self, terms: list[str]):
@@ -92,11 +97,11 @@ class TermAutomaton:
         for node, cost in state:
             reach(node, cost + 1)
             for letter, child in self.children[node].items():
-                reach(child, cost + (letter != char))
+                reach(child, cost + (letter != char and char.isalpha()))
         return self._closed(reached)
 
-    def matches(self, word: str) -> bool:
-        """Whether ``word`` is a term or close enough to one."""
+    def matches(self, word: str, most: int = 9) -> bool:
+        """Whether ``word`` is a term or close enough to one, with ``most`` edits at most."""
         state = self.start
         for char in word:
             key = (state, char)
@@ -108,7 +113,13 @@ class TermAutomaton:
             state = following
             if not state:
                 return False
-        return any(cost <= self.accepts[node] for node, cost in state)
+        return any(cost <= min(most, self.accepts[node]) for node, cost in state)
+
+
+def slips(term: str) -> set[str]:
+    """A term with two neighbouring letters swapped, or one doubled: slips that name it clearly, however short it is."""
+    swapped = {term[:k] + term[k + 1] + term[k] + term[k + 2:] for k in range(len(term) - 1)}
+    return (swapped | {term[:k] + term[k] + term[k:] for k in range(len(term))}) - {term}
 
 
 @dataclass
@@ -122,6 +133,7 @@ class ToxicityModel:
 
     def __post_init__(self) -> None:
         self.automaton = TermAutomaton(list(self.forms))
+        self.slips = {slip for form in self.forms for slip in slips(form)} - self.clean
         self.kinds: dict[str, int] = {}
 
     def __getstate__(self) -> dict:
@@ -132,12 +144,14 @@ class ToxicityModel:
         self.__post_init__()
 
     def kind(self, word: str) -> int:
-        """Whether a lower-case word is a term, a misspelled one, or neither."""
+        """Whether a lower-case word is a term, a misspelled one, or neither; slips and masked letters count as the term."""
         found = self.kinds.get(word)
         if found is None:
             if len(self.kinds) > CACHED_WORDS:
                 self.kinds.clear()
-            if not self.stems.isdisjoint(_stems(word)):
+            if _MASKED.fullmatch(word):
+                found = EXACT if self.automaton.matches(word, 0) else NONE
+            elif word in self.slips or not self.stems.isdisjoint(_stems(word)):
                 found = EXACT
             else:
                 found = MISSPELLED if word not in self.clean and self.automaton.matches(word) else NONE
@@ -147,11 +161,12 @@ class ToxicityModel:
     def features(self, text: str) -> list[float]:
         """Logarithmic counts of abusive and quoted hits, and how close together the hits stand."""
         text = text.lower()
-        hits = {w for w in set(_WORD.findall(text)) if self.kind(w)}
+        hits = {w for w in {*_WORD.findall(text), *_MASKED.findall(text)} if self.kind(w)}
         counts = [0, 0, 0, 0]
         places = []
         if hits:
             words = [(m.start(), m[0]) for m in _WORD.finditer(text)]
+            words = sorted(words + [(m.start(), m[0]) for m in _MASKED.finditer(text) if m[0] in hits])
             marks = np.array([m.start() for m in _QUOTES.finditer(text)])
             for k, (at, word) in enumerate(words):
                 if word in hits:
@@ -219,12 +234,13 @@ def without_near_copies(docs: list[list[str]]) -> Iterator[list[str]]:
 
 
 def fit_weights(features: np.ndarray, labels: np.ndarray, shrink: float = 1.0) -> np.ndarray:
-    """Logistic regression by Newton steps, drawn towards the prior weights."""
+    """Logistic regression by Newton steps, drawn towards the prior weights; toxic texts weigh ``MISS_COST``."""
     weights = PRIOR_WEIGHTS.copy()
+    cost = np.where(labels == 1, MISS_COST, 1.0)
     for _ in range(25):
         p = 1 / (1 + np.exp(-np.clip(features @ weights, -30, 30)))
-        slope = features.T @ (p - labels) + shrink * (weights - PRIOR_WEIGHTS)
-        curve = (features * (p * (1 - p))[:, None]).T @ features + shrink * np.eye(len(weights))
+        slope = features.T @ (cost * (p - labels)) + shrink * (weights - PRIOR_WEIGHTS)
+        curve = (features * (cost * p * (1 - p))[:, None]).T @ features + shrink * np.eye(len(weights))
         step = np.linalg.solve(curve, slope)
         weights -= step
         if np.abs(step).max() < 1e-6:
