@@ -38,11 +38,10 @@ MIN_ASSIGNED, MIN_ACCESS = 12, 18
 
 _DIGIT = re.compile(r"[0-9]")
 _TOKEN_TAIL = re.compile(r"[A-Za-z0-9+/_.=-]*")
-_TOKEN_HEAD = re.compile(r"[A-Za-z0-9+/_.=-]*\Z")
 _WORD_BEFORE = re.compile(r"(\S{0,24})\s*\Z")
 _WORD_AFTER = re.compile(r"\s*(\S{0,24})")
 _KEY_LETTERS = string.ascii_letters + string.digits
-REACH = 256
+_TOKEN_LETTERS = _KEY_LETTERS + "+/_.=-"
 
 OUTSIDE, BEGIN, INSIDE = 0, 1, 2
 FEATURE_BITS = 12
@@ -69,9 +68,7 @@ def token_runs(text: str) -> Iterator[list[tuple[int, int]]]:
     run: list[tuple[int, int]] = []
     at = 0
     while digit := _DIGIT.search(text, at):
-        # Tokens longer than REACH start within reach of their first digit.
-        low = max(at, digit.start() - REACH)
-        start = low + _TOKEN_HEAD.search(text[low: digit.start()]).start()
+        start = at + len(text[at: digit.start()].rstrip(_TOKEN_LETTERS))
         end = _TOKEN_TAIL.match(text, digit.start()).end()
         if run and any(c.isalnum() for c in text[run[-1][1]: start]):
             yield run

@@ -11,16 +11,20 @@ Work is organised as follows:
 
 1. Identical vectors collapse into one weighted point (a post repeated many
    times costs one row).
-2. Points are grouped by block, and large blocks are cut into tiles of at
-   most ``TILE`` points by hashing, so no group grows with the data.
+2. Points are grouped by block, and blocks of more than ``TILE`` points are
+   cut into tiles by hashing, so no group grows with the data.
 3. The block table (bounded by the product of category counts, not by the
-   data) is paired with itself to find candidate block pairs.
-4. For each candidate tile pair, a vectorised NumPy kernel inside
-   ``applyInPandas`` computes the distances and emits only aggregates:
-   neighbour counts, the k smallest distances, a spanning forest of
-   core-core edges, or the best cluster label for border points. Many tile
-   pairs share one pandas call, so the Python overhead stays per batch.
-5. Clusters are the connected components of the core forest, found with
+   data) is paired with itself to find candidate block pairs. A point travels
+   once per candidate tile, with its numeric features only: the rest of the
+   distance is the same for all points of two blocks.
+4. For each candidate tile pair, a NumPy kernel inside ``applyInPandas``
+   splits both tiles into leaves of at most ``LEAF`` close points. The boxes
+   around two leaves mostly tell that all of their points are neighbours, or
+   none; only the others are compared point by point. A kernel emits only
+   aggregates: neighbour counts, the k smallest distances, links that join
+   core points, or the lowest cluster within reach. Many tile pairs share one
+   pandas call, so the Python overhead stays per batch.
+5. Clusters are the connected components of the core links, found with
    alternating large-star / small-star rounds (Kiveris et al., 2014), each
    round checkpointed to the shared checkpoint folder.
 """
@@ -28,34 +32,36 @@ Work is organised as follows:
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from postlens.session import fresh_dir
+
 EPS = 4.5
 MIN_SAMPLES = 28
 K_NEIGHBOURS = 5
-TILE = 512
-PAIRS_PER_BATCH = 64
+TILE = 32_768
+LEAF = 128
+ROWS_PER_BATCH = 131_072
+# Squared distances closer than this to a limit are not decided by boxes.
+SLACK = 1e-9
 # The block table is broadcast for pairing; it is bounded by the product of
 # the category counts. Larger tables mean the tail is not categorical.
 MAX_BLOCKS = 100_000
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` to the shared checkpoint folder, computing it once.
+    """Write ``df`` to a new folder of the shared checkpoint storage and read it back, which cuts the lineage.
 
-    The plan is cached while the checkpoint job runs (a plain checkpoint
-    computes its input twice) and released once the files are written; the
-    returned frame reads the checkpoint files and has no lineage.
+    Files are written after adaptive execution has merged small partitions, so small tables stay cheap to read.
     """
-    df = df.persist()
-    try:
-        return df.checkpoint()
-    finally:
-        df.unpersist()
+    path = fresh_dir(df.sparkSession, "density")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 # ---------------------------------------------------------------------------
@@ -104,13 +110,13 @@ def tiled_points(points: DataFrame, blocks: DataFrame) -> DataFrame:
     """Points with their block and a hashed tile within the block."""
     b = F.broadcast(blocks.select("cat", "block", "tiles"))
     return points.join(b, "cat").select(
-        "uid", "w", "vec", "block", F.pmod(F.xxhash64("uid"), F.col("tiles")).cast("int").alias("tile"),
+        "uid", "w", "vec", "num", "block", F.pmod(F.xxhash64("uid"), F.col("tiles")).cast("int").alias("tile"),
     )
 
 
 def _block_arrays(blocks: DataFrame) -> dict[str, np.ndarray]:
     """The block table as NumPy arrays sorted by block id (bounded by ``MAX_BLOCKS`` rows)."""
-    rows = blocks.select("block", "cat", "tiles", "bw", "lo", "hi").orderBy("block").collect()
+    rows = blocks.select("block", "cat", "tiles", "bw", "nu", "lo", "hi").orderBy("block").collect()
     if not rows:
         return {"block": np.zeros(0, dtype=np.int64)}
     return {
@@ -118,180 +124,194 @@ def _block_arrays(blocks: DataFrame) -> dict[str, np.ndarray]:
         "cat": np.array([r.cat for r in rows], dtype=np.float64).reshape(len(rows), -1),
         "tiles": np.array([r.tiles for r in rows], dtype=np.int32),
         "bw": np.array([r.bw for r in rows], dtype=np.int64),
+        "nu": np.array([r.nu for r in rows], dtype=np.int64),
         "lo": np.array([r.lo for r in rows], dtype=np.float64).reshape(len(rows), -1),
         "hi": np.array([r.hi for r in rows], dtype=np.float64).reshape(len(rows), -1),
     }
 
 
-BLOCK_PAIRS_DDL = "a bigint, ta int, b bigint, tb int"
+BLOCK_PAIRS_DDL = "a bigint, ta int, b bigint, tb int, t double, size bigint"
 
 
-def _pair_frame(a: dict, rows: np.ndarray, left: np.ndarray, cols: np.ndarray) -> pd.DataFrame:
-    return pd.DataFrame({
-        "a": a["block"][left[rows]], "ta": a["tiles"][left[rows]],
-        "b": a["block"][cols], "tb": a["tiles"][cols],
-    })
+def _tail_distances(a: dict, part: np.ndarray) -> np.ndarray:
+    """Squared distances between the tails of some blocks and of all blocks."""
+    diff = a["cat"][part][:, None, :] - a["cat"][None, :, :]
+    return np.einsum("ijk,ijk->ij", diff, diff)
 
 
-def block_pairs(blocks: DataFrame, eps: float | None = None, k: int | None = None,
-                left_blocks: DataFrame | None = None, left_radius: DataFrame | None = None) -> DataFrame:
-    """Candidate block pairs (a, ta, b, tb), computed without a join between block rows.
+def block_pairs(blocks: DataFrame, eps: float, left_blocks: DataFrame | None = None) -> DataFrame:
+    """Block pairs whose tails lie within ``eps``: (a, ta, b, tb, t, size), computed without a join between block rows.
 
     The block table is bounded by the product of the category counts, so it
     is broadcast as arrays; each task takes a slice of left blocks and tests
-    them against every block with NumPy.
-
-    With ``eps``: unordered pairs (a <= b) whose tail distance is within eps.
-    With ``k``: ordered pairs from each left block to every block that can
-    hold one of its points' k nearest neighbours. The squared radius per
-    left block is ``r2`` from ``left_radius`` (block, r2) when known, else an
-    upper bound from the numeric boxes: the smallest box-to-box upper
-    distance at which the blocks already cover k posts.
+    them against every block with NumPy. ``t`` is the squared distance of the
+    tails and ``size`` the number of points of an average tile pair.
+
+    The pairs are unordered (a <= b), or with ``left_blocks`` ordered from each of those blocks to every block.
     """
     spark = blocks.sparkSession
     arrays = _block_arrays(blocks)
     if len(arrays["block"]) == 0:
         return spark.createDataFrame([], BLOCK_PAIRS_DDL)
     shared = spark.sparkContext.broadcast(arrays)
-    eps2 = None if eps is None else eps * eps
+    eps2, ordered = eps * eps, left_blocks is not None
     # Left blocks per NumPy step, so one step holds a few million tail entries.
     step = max(1, 4_000_000 // max(1, arrays["cat"].size))
 
     def compute(frames):
         a = shared.value
+        size = a["nu"] // a["tiles"] + 1
         for frame in frames:
             left = np.searchsorted(a["block"], frame["block"].to_numpy())
-            known = frame["r2"].to_numpy(dtype=np.float64, na_value=np.nan) if "r2" in frame else None
             for start in range(0, len(left), step):
                 part = left[start:start + step]
-                diff = a["cat"][part][:, None, :] - a["cat"][None, :, :]
-                lb = np.einsum("ijk,ijk->ij", diff, diff)
-                if eps2 is not None:
-                    keep = (lb <= eps2) & (a["block"][None, :] >= a["block"][part][:, None])
-                else:
-                    gap = np.maximum(np.abs(a["hi"][part][:, None, :] - a["lo"][None, :, :]),
-                                     np.abs(a["hi"][None, :, :] - a["lo"][part][:, None, :]))
-                    ub = lb + np.einsum("ijk,ijk->ij", gap, gap)
-                    order = np.argsort(ub, axis=1, kind="stable")
-                    covered = np.cumsum(a["bw"][order], axis=1)
-                    reach = (covered >= k).argmax(axis=1)
-                    has = covered[:, -1] >= k
-                    radius2 = np.where(has, np.take_along_axis(ub, order, axis=1)[np.arange(len(part)), reach], np.inf)
-                    if known is not None:
-                        given = known[start:start + step]
-                        radius2 = np.where(np.isnan(given), radius2, given)
-                    keep = lb <= radius2[:, None]
+                tails = _tail_distances(a, part)
+                keep = tails <= eps2
+                if not ordered:
+                    keep &= a["block"][None, :] >= a["block"][part][:, None]
                 rows, cols = np.nonzero(keep)
-                yield _pair_frame(a, rows, part, cols)
+                yield pd.DataFrame({
+                    "a": a["block"][part[rows]], "ta": a["tiles"][part[rows]],
+                    "b": a["block"][cols], "tb": a["tiles"][cols],
+                    "t": tails[rows, cols], "size": size[part[rows]] + size[cols],
+                })
 
-    if left_radius is not None:
-        left = left_radius.select("block", F.col("r2").cast("double").alias("r2"))
-    else:
-        left = (left_blocks if left_blocks is not None else blocks).select("block").distinct()
-    parallelism = spark.sparkContext.defaultParallelism
-    return left.repartition(parallelism).mapInPandas(compute, BLOCK_PAIRS_DDL)
+    left = (left_blocks if ordered else blocks).select("block").distinct()
+    return left.repartition(spark.sparkContext.defaultParallelism).mapInPandas(compute, BLOCK_PAIRS_DDL)
 
 
 def tile_pairs(pairs: DataFrame, symmetric: bool) -> DataFrame:
-    """Expand block pairs to tile pairs (a, i, b, j) with a pair id.
+    """Expand block pairs to tile pairs (a, i, b, j, t, size) with a pair id.
 
     For symmetric work within one block only i <= j is kept, and a tile
     paired with itself is marked ``same``.
     """
-    tp = pairs.select("a", "b", "ta", "tb").withColumn("i", F.explode(F.sequence(F.lit(0), F.col("ta") - 1)))
+    tp = pairs.withColumn("i", F.explode(F.sequence(F.lit(0), F.col("ta") - 1)))
     tp = tp.withColumn("j", F.explode(F.sequence(F.lit(0), F.col("tb") - 1)))
     if symmetric:
         tp = tp.where((F.col("a") != F.col("b")) | (F.col("i") <= F.col("j")))
         same = (F.col("a") == F.col("b")) & (F.col("i") == F.col("j"))
     else:
         same = F.lit(False)
-    return tp.select("a", "i", "b", "j", F.xxhash64("a", "i", "b", "j").alias("pair"), same.alias("same"))
+    return tp.select("a", "i", "b", "j", "t", "size", F.xxhash64("a", "i", "b", "j").alias("pair"), same.alias("same"))
 
 
 def _width(points: DataFrame) -> int:
-    """Length of the vectors; 0 without any point."""
-    first = points.select(F.size("vec")).first()
+    """Number of numeric features; 0 without any point."""
+    first = points.select(F.size("num")).first()
     return first[0] if first else 0
 
 
+def _batched(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Deal the rows of tile pairs over batches of about ``ROWS_PER_BATCH`` rows, and those over partitions.
+
+    A partition holds a few batches, so the Python work is parallel however
+    small the shuffle is, and a sort of one partition stays in memory.
+    """
+    parallelism = rows.sparkSession.sparkContext.defaultParallelism
+    batches = max(parallelism * 4, math.ceil(n_rows / ROWS_PER_BATCH))
+    rows = rows.withColumn("batch", F.pmod(F.col("pair"), F.lit(batches)))
+    return rows.repartition(max(parallelism * 4, batches // 8), "batch")
+
+
 def pair_rows(left_points: DataFrame, right_points: DataFrame, tps: DataFrame) -> DataFrame:
-    """Rows (batch, pair, side, point columns, v0..vN) for every tile pair; side 0 is the left tile.
+    """Rows (batch, pair, side, t, point columns, v0..vN) for every tile pair; side 0 is the left tile.
 
-    A tile paired with itself appears once, as side 0. Vectors travel as
-    plain double columns so Arrow hands them to NumPy without per-row
-    objects. Tile pairs are spread over batches, and batches over a fixed
-    number of partitions, so the Python work is parallel however small the
-    shuffle is.
+    A tile paired with itself appears once, as side 0. Numeric features travel
+    as plain double columns so Arrow hands them to NumPy without per-row
+    objects.
     """
-    spark = tps.sparkSession
     width = _width(left_points)
-    n_pairs = tps.count()
-    parallelism = spark.sparkContext.defaultParallelism
-    batches = max(parallelism * 4, math.ceil(n_pairs / PAIRS_PER_BATCH))
 
     def expand(points: DataFrame, side: int, cond) -> DataFrame:
-        keep = [points[c] for c in points.columns if c != "vec"]
+        keep = [points[c] for c in points.columns if c not in ("num", "block", "tile")]
         return points.join(tps, cond(points)).select(
-            "pair", F.lit(side).alias("side"), *keep, *[points["vec"][i].alias(f"v{i}") for i in range(width)]
+            "pair", F.lit(side).alias("side"), "t", *keep, *[points["num"][i].alias(f"v{i}") for i in range(width)]
         )
 
     left = expand(left_points, 0, lambda p: (p["block"] == tps["a"]) & (p["tile"] == tps["i"]))
     right = expand(
         right_points, 1, lambda p: (p["block"] == tps["b"]) & (p["tile"] == tps["j"]) & ~tps["same"]
     )
-    rows = left.unionByName(right).withColumn("batch", F.pmod(F.col("pair"), F.lit(batches)))
-    return rows.repartition(min(batches, parallelism * 4), "batch")
-
-
-def query_rows(queries: DataFrame, points: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Rows for a directed search: each query point against every data tile its block pairs with.
-
-    Grouped by data tile (and by chunks of at most ``TILE`` queries), so every
-    data point travels once per query chunk and only the few query points
-    are copied to each partner tile. Same row layout as :func:`pair_rows`.
-    """
-    spark = points.sparkSession
-    width = _width(points)
-    parallelism = spark.sparkContext.defaultParallelism
-    targets = pairs.select("a", "b", F.explode(F.sequence(F.lit(0), F.col("tb") - 1)).alias("j"))
-    asked = queries.join(targets, queries["block"] == targets["a"]).select(
-        *[queries[c] for c in queries.columns], "b", "j"
-    )
-    chunks = stored(
-        asked.groupBy("b", "j").agg(F.ceil(F.count(F.lit(1)) / F.lit(TILE)).cast("int").alias("chunks"))
-    )
-    n_groups = chunks.agg(F.sum("chunks")).first()[0] or 0
-    batches = max(parallelism * 4, math.ceil(n_groups / PAIRS_PER_BATCH))
-    left = asked.join(chunks, ["b", "j"]).withColumn("q", F.pmod(F.xxhash64("uid"), F.col("chunks")).cast("int"))
-    left = left.select(
-        F.xxhash64("b", "j", "q").alias("pair"), F.lit(0).alias("side"),
-        "uid", "w", "block", "tile", *[F.col("vec")[i].alias(f"v{i}") for i in range(width)],
-    )
-    data = points.join(
-        chunks.withColumn("q", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))),
-        (points["block"] == F.col("b")) & (points["tile"] == F.col("j")),
-    )
-    right = data.select(
-        F.xxhash64("b", "j", "q").alias("pair"), F.lit(1).alias("side"),
-        "uid", "w", "block", "tile", *[F.col("vec")[i].alias(f"v{i}") for i in range(width)],
-    )
-    rows = left.unionByName(right).withColumn("batch", F.pmod(F.col("pair"), F.lit(batches)))
-    return rows.repartition(min(batches, parallelism * 4), "batch")
+    return _batched(left.unionByName(right), tps.agg(F.sum("size")).first()[0] or 0)
 
 
 # ---------------------------------------------------------------------------
 # NumPy kernels (run inside applyInPandas, one call per batch of tile pairs)
 
 
-def _sq_distances(x: np.ndarray, y: np.ndarray, chunk: int = 64) -> np.ndarray:
-    """Exact squared distances by differences, chunked to bound memory."""
-    out = np.empty((x.shape[0], y.shape[0]))
-    for start in range(0, x.shape[0], chunk):
-        diff = x[start:start + chunk, None, :] - y[None, :, :]
-        out[start:start + chunk] = np.einsum("ijk,ijk->ij", diff, diff)
+class _Leaves:
+    """Points of a tile in leaves of at most ``LEAF`` close ones: their rows in leaf order, and a box around each leaf."""
+
+    def __init__(self, x: np.ndarray, rows: np.ndarray):
+        parts, todo = [], [rows] if len(rows) else []
+        while todo:
+            part = todo.pop()
+            if len(part) <= LEAF:
+                parts.append(part)
+                continue
+            values = x[part]
+            widest = values[:, np.ptp(values, axis=0).argmax()] if x.shape[1] else np.zeros(len(part))
+            order, half = np.argpartition(widest, len(part) // 2), len(part) // 2
+            todo += [part[order[:half]], part[order[half:]]]
+        self.rows = np.concatenate(parts) if parts else np.zeros(0, np.int64)
+        self.x = x[self.rows]
+        self.ends = np.cumsum([len(part) for part in parts], dtype=np.int64)
+        self.starts = self.ends - [len(part) for part in parts] if parts else self.ends
+        self.low = np.minimum.reduceat(self.x, self.starts) if parts else self.x
+        self.high = np.maximum.reduceat(self.x, self.starts) if parts else self.x
+
+    def __len__(self) -> int:
+        return len(self.starts)
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """Sum of the values, given by row of the batch, in each leaf."""
+        return np.add.reduceat(values[self.rows], self.starts) if len(self) else np.zeros(0)
+
+    def places(self, leaves: np.ndarray) -> np.ndarray:
+        """Places, in leaf order, of the points of some leaves."""
+        return np.concatenate([np.arange(self.starts[i], self.ends[i]) for i in leaves])
+
+
+def _gaps(a: _Leaves, b: _Leaves) -> tuple[np.ndarray, np.ndarray]:
+    """Least and greatest squared distance that points of two leaves can have, for every pair of leaves."""
+    near, far = np.zeros((len(a), len(b))), np.zeros((len(a), len(b)))
+    for d in range(a.x.shape[1]):
+        over, under = a.low[:, d, None] - b.high[None, :, d], b.low[None, :, d] - a.high[:, d, None]
+        near += np.maximum(np.maximum(over, under), 0.0) ** 2
+        far += np.minimum(over, under) ** 2
+    return near, far
+
+
+def _sq_distances(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Exact squared distances by differences, one feature at a time."""
+    out = np.zeros((len(x), len(y)))
+    for d in range(x.shape[1]):
+        diff = x[:, d, None] - y[None, :, d]
+        diff *= diff
+        out += diff
     return out
 
 
+def _within(x: np.ndarray, y: np.ndarray, room: float) -> np.ndarray:
+    """1.0 where a row of ``y`` lies within the squared distance ``room`` of a row of ``x``, else 0.0.
+
+    One matrix product gives all distances up to rounding; those too close to the limit are computed by differences.
+    """
+    middle = x.mean(axis=0)
+    cx, cy = x - middle, y - middle
+    xx, yy = np.einsum("ij,ij->i", cx, cx), np.einsum("ij,ij->i", cy, cy)
+    d2 = np.c_[cx, xx, np.ones(len(x))] @ np.c_[-2.0 * cy, np.ones(len(y)), yy].T
+    slack = 1e-13 * (1.0 + abs(room) + xx.max() + yy.max())
+    unsure = (d2 <= room + slack) & (d2 > room - slack)
+    found = np.less_equal(d2, room, out=d2)
+    if unsure.any():
+        rows, cols = np.nonzero(unsure)
+        diff = x[rows] - y[cols]
+        found[rows, cols] = np.einsum("ij,ij->i", diff, diff) <= room
+    return found
+
+
 class _Batch:
     """A batch of tile pairs as NumPy arrays, with the row ranges of each pair's two sides."""
 
@@ -303,6 +323,7 @@ class _Batch:
         self.x = frame[vcols].to_numpy(dtype=np.float64)
         pair = frame["pair"].to_numpy()
         self.side = frame["side"].to_numpy()
+        self.t = frame["t"].to_numpy()
         self.starts = np.flatnonzero(np.r_[True, pair[1:] != pair[:-1]]) if len(pair) else np.zeros(0, int)
         self.ends = np.r_[self.starts[1:], len(pair)].astype(int)
 
@@ -310,122 +331,206 @@ class _Batch:
         return self.frame[name].to_numpy()
 
     def pairs(self):
-        """(left rows, right rows, same) per tile pair; a self-paired tile has right == left."""
+        """(left rows, right rows, tail distance) per tile pair; right is None for a tile paired with itself."""
         for s, e in zip(self.starts.tolist(), self.ends.tolist()):
             m = s + int(np.searchsorted(self.side[s:e], 1))
-            left = np.arange(s, m)
-            if m == e:
-                yield left, left, True
-            else:
-                yield left, np.arange(m, e), False
+            yield np.arange(s, m), None if m == e else np.arange(m, e), self.t[s]
 
 
 def neighbour_count_kernel(eps: float):
+    """Per point, the weighted number of points of the partner tile within eps."""
     eps2 = eps * eps
 
     def kernel(frame: pd.DataFrame) -> pd.DataFrame:
-        b = _Batch(frame)
-        uid, w = b.column("uid"), b.column("w")
-        uids, counts = [], []
-        for left, right, same in b.pairs():
-            within = _sq_distances(b.x[left], b.x[right]) <= eps2
-            uids.append(uid[left])
-            counts.append(within @ w[right])
-            if not same:
-                uids.append(uid[right])
-                counts.append(within.T @ w[left])
-        if not uids:
-            return pd.DataFrame({"uid": pd.Series(dtype="int64"), "n": pd.Series(dtype="int64")})
-        return pd.DataFrame({"uid": np.concatenate(uids), "n": np.concatenate(counts).astype("int64")})
+        batch = _Batch(frame)
+        w = batch.column("w").astype(np.float64)
+        counts = np.zeros(len(w))
+        for left, right, t in batch.pairs():
+            a = _Leaves(batch.x, left)
+            b = a if right is None else _Leaves(batch.x, right)
+            near, far = _gaps(a, b)
+            full = far + t <= eps2 - SLACK
+            part = (near + t <= eps2 + SLACK) & ~full
+            counts[a.rows] += np.repeat(full @ b.sums(w), a.ends - a.starts)
+            if b is not a:
+                counts[b.rows] += np.repeat(a.sums(w) @ full, b.ends - b.starts)
+            for i in np.flatnonzero(part.any(axis=1)):
+                # Within one tile, two leaves meet once, and a leaf counts its own points once.
+                others = np.flatnonzero(part[i, i:]) + i if b is a else np.flatnonzero(part[i])
+                if not len(others):
+                    continue
+                rows, places = a.rows[a.starts[i]: a.ends[i]], b.places(others)
+                found = _within(a.x[a.starts[i]: a.ends[i]], b.x[places], eps2 - t)
+                counts[rows] += found @ w[b.rows[places]]
+                own = a.ends[i] - a.starts[i] if b is a and others[0] == i else 0
+                counts[b.rows[places[own:]]] += w[rows] @ found[:, own:]
+        return pd.DataFrame({"uid": batch.column("uid"), "n": counts.astype("int64")}).groupby(
+            "uid", as_index=False, sort=False).sum()
 
     return kernel
 
 
-def _k_smallest(d2: np.ndarray, weights: np.ndarray, k: int) -> list[list[float]]:
-    """Per row, the k smallest distances with every column repeated by its weight."""
-    reps = np.minimum(weights, k).astype(int)
-    expanded = np.repeat(d2, reps, axis=1)
-    take = min(k, expanded.shape[1])
-    if take == 0:
-        return [[] for _ in range(d2.shape[0])]
-    part = np.partition(expanded, take - 1, axis=1)[:, :take]
-    part.sort(axis=1)
-    return list(np.sqrt(part))
+def _k_smallest(d2: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
+    """Per row, the k smallest squared distances with every column repeated by its weight; infinity where there are fewer."""
+    if (weights > 1).any():
+        d2 = np.repeat(d2, np.minimum(weights, k).astype(int), axis=1)
+    if d2.shape[1] < k:
+        d2 = np.pad(d2, ((0, 0), (0, k - d2.shape[1])), constant_values=np.inf)
+    return np.sort(np.partition(d2, k - 1, axis=1)[:, :k], axis=1)
+
+
+def _nearest(queries: _Leaves, data: _Leaves, w: np.ndarray, k: int, tails: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """Per query in leaf order, the k smallest squared distances to the data, as far as they lie within its limit.
+
+    ``tails`` and ``limits`` are given by row of the batch, as are the weights ``w``. The leaves most surely near are
+    searched first; what they hold bounds how far the others can matter.
+    """
+    out = np.full((len(queries.rows), k), np.inf)
+    near, far = _gaps(queries, data)
+    sizes = data.sums(w)
+    for i in range(len(queries)):
+        own = slice(queries.starts[i], queries.ends[i])
+        t, limit = tails[queries.rows[own]], limits[queries.rows[own]]
+        order = np.argsort(far[i], kind="stable")
+        first = order[: np.searchsorted(np.cumsum(sizes[order]), k) + 1]
+        places = data.places(first)
+        found = _k_smallest(_sq_distances(queries.x[own], data.x[places]), w[data.rows[places]], k)
+        reach = np.minimum(found[:, -1], limit - t).max() + SLACK
+        rest = np.setdiff1d(np.flatnonzero(near[i] <= reach), first)
+        if len(rest):
+            places = data.places(rest)
+            more = _k_smallest(_sq_distances(queries.x[own], data.x[places]), w[data.rows[places]], k)
+            found = np.sort(np.c_[found, more], axis=1)[:, :k]
+        out[own] = found + t[:, None]
+    return out
 
 
 def k_smallest_kernel(k: int, symmetric: bool):
+    """Per point, its k smallest distances to the partner tile; queries may bring a tail distance and a limit each."""
+
     def kernel(frame: pd.DataFrame) -> pd.DataFrame:
-        b = _Batch(frame)
-        uid, w = b.column("uid"), b.column("w")
-        uids, dists = [], []
-        for left, right, same in b.pairs():
-            d2 = _sq_distances(b.x[left], b.x[right])
-            uids.extend(uid[left].tolist())
-            dists.extend(_k_smallest(d2, w[right], k))
-            if symmetric and not same:
-                uids.extend(uid[right].tolist())
-                dists.extend(_k_smallest(d2.T, w[left], k))
-        return pd.DataFrame({"uid": pd.Series(uids, dtype="int64"), "d": pd.Series(dists, dtype=object)})
+        batch = _Batch(frame)
+        uid, w = batch.column("uid"), batch.column("w")
+        limits = batch.column("r2") if "r2" in frame else np.full(len(uid), np.inf)
+        uids, dists = [np.zeros(0, np.int64)], [np.zeros((0, k))]
+        for left, right, _ in batch.pairs():
+            a = _Leaves(batch.x, left)
+            b = a if right is None else _Leaves(batch.x, right)
+            for queries, data in ((a, b), (b, a)) if symmetric and b is not a else ((a, b),):
+                if len(data) and len(queries) and (symmetric or right is not None):
+                    uids.append(uid[queries.rows])
+                    dists.append(_nearest(queries, data, w, k, batch.t, limits))
+        found = np.sqrt(np.concatenate(dists))
+        return pd.DataFrame({"uid": np.concatenate(uids), "d": pd.Series([d[np.isfinite(d)] for d in found], dtype=object)})
 
     return kernel
 
 
-def _find(parent: dict, i: int) -> int:
-    root = i
-    while parent.get(root, root) != root:
-        root = parent[root]
-    while parent.get(i, i) != root:
-        parent[i], i = root, parent[i]
-    return root
+def _stars(src: np.ndarray, dst: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links as stars: every linked point with the smallest point of its component, which itself is left out."""
+    ids, codes = np.unique(np.concatenate([src, dst]), return_inverse=True)
+    a, b = codes[: len(src)], codes[len(src):]
+    root = np.arange(len(ids))
+    while (root[a] != root[b]).any():
+        ra, rb = root[a], root[b]
+        low = np.minimum(ra, rb)
+        np.minimum.at(root, ra, low)
+        np.minimum.at(root, rb, low)
+        while (root[root] != root).any():
+            root = root[root]
+    moved = root != np.arange(len(ids))
+    return ids[moved], ids[root[moved]]
+
+
+def _spanning_links(near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Few (row, column) entries of a 0/1 matrix that connect all rows and columns which its ones connect."""
+    rows, cols = [], []
+    row_open, col_open = near.any(axis=1), np.ones(near.shape[1], bool)
+    while row_open.any():
+        front = np.array([row_open.argmax()])
+        row_open[front] = False
+        while len(front):
+            new = np.flatnonzero(near[front].any(axis=0) & col_open)
+            col_open[new] = False
+            rows.append(front[near[np.ix_(front, new)].argmax(axis=0)])
+            cols.append(new)
+            front = np.flatnonzero(near[:, new].any(axis=1) & row_open)
+            row_open[front] = False
+            rows.append(front)
+            cols.append(new[near[np.ix_(front, new)].argmax(axis=1)] if len(front) else front)
+    return (np.concatenate(rows), np.concatenate(cols)) if rows else (np.zeros(0, int), np.zeros(0, int))
+
+
+def _core_links(a: _Leaves, b: _Leaves, t: float, eps2: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Links (rows, rows) that connect all core points of two tiles which lie within reach of each other.
+
+    Leaves no wider than the radius hang together, and so do such leaves whose boxes lie within it: their links are those
+    of a tile with itself. Once two groups of leaves are linked, no further pair of them is compared.
+    """
+    group = np.arange(len(a) + (0 if b is a else len(b)))
+    tight = []
+    for side, base in ((a, 0),) if b is a else ((a, 0), (b, len(a))):
+        full = _gaps(side, side)[1] <= eps2 - SLACK
+        tight.append(np.diag(full))
+        rows, cols = np.nonzero(np.triu(full & np.diag(full)[:, None] & np.diag(full)[None, :], 1))
+        moved, root = _stars(rows, cols)
+        group[moved + base] = root + base
+        if b is a:
+            for i in np.flatnonzero(np.diag(full)):
+                members = a.rows[a.starts[i]: a.ends[i]]
+                yield members, np.full(len(members), members[0])
+            yield a.rows[a.starts[moved]], a.rows[a.starts[root]]
+    tight_a, tight_b, base = tight[0], tight[-1], 0 if b is a else len(a)
+
+    near, far = _gaps(a, b)
+    joined = np.outer(tight_a, tight_b) & (group[: len(a), None] == group[None, base:])
+    open_pairs = (near + t <= eps2 + SLACK) & ~joined
+    for i, j in zip(*np.nonzero(np.triu(open_pairs) if b is a else open_pairs)):
+        both = tight_a[i] and tight_b[j]
+        if both and group[i] == group[j + base]:
+            continue
+        left, right = a.rows[a.starts[i]: a.ends[i]], b.rows[b.starts[j]: b.ends[j]]
+        if both and far[i, j] + t <= eps2 - SLACK:
+            rows, cols = np.zeros(1, int), np.zeros(1, int)
+        else:
+            found = _within(a.x[a.starts[i]: a.ends[i]], b.x[b.starts[j]: b.ends[j]], eps2 - t) > 0
+            rows, cols = (k[:1] for k in np.nonzero(found)) if both else _spanning_links(found)
+        if len(rows):
+            yield left[rows], right[cols]
+            if both:
+                group[group == group[j + base]] = group[i]
 
 
 def core_links_kernel(eps: float):
     """Per batch of tile pairs: the core-core components as stars (kind 0) and every
     (non-core, core) pair within eps (kind 1).
 
-    One union-find spans the whole batch, so the stars have fewer edges than
+    The stars span the whole batch and have fewer edges than
     the batch has distinct cores. A non-core point has fewer than
     min_samples neighbours, so it yields fewer than min_samples kind-1 rows.
     """
     eps2 = eps * eps
 
     def kernel(frame: pd.DataFrame) -> pd.DataFrame:
-        b = _Batch(frame)
-        uid = b.column("uid")
-        core = b.column("core").astype(bool)
-        kinds, src, dst = [], [], []
-        parent: dict = {}
-
-        def border(query: np.ndarray, data: np.ndarray, within: np.ndarray) -> None:
-            hit = within & (~core[query])[:, None] & core[data][None, :]
-            rows, cols = np.nonzero(hit)
-            kinds.extend([1] * len(rows))
-            src.extend(uid[query[rows]].tolist())
-            dst.extend(uid[data[cols]].tolist())
-
-        for left, right, same in b.pairs():
-            within = _sq_distances(b.x[left], b.x[right]) <= eps2
-            border(left, right, within)
-            if not same:
-                border(right, left, within.T)
-            rows, cols = np.nonzero(within & core[left][:, None] & core[right][None, :])
-            for u, v in zip(uid[left[rows]].tolist(), uid[right[cols]].tolist()):
-                if u != v:
-                    ru, rv = _find(parent, u), _find(parent, v)
-                    if ru != rv:
-                        parent[max(ru, rv)] = min(ru, rv)
-        # Emit each batch component as a star on its smallest member, which
-        # the global component rounds then only need to merge.
-        for node in list(parent):
-            root = _find(parent, node)
-            if root != node:
-                kinds.append(0)
-                src.append(node)
-                dst.append(root)
+        batch = _Batch(frame)
+        uid, core = batch.column("uid"), batch.column("core").astype(bool)
+        links, borders = [(np.zeros(0, int),) * 2], [(np.zeros(0, int),) * 2]
+        for left, right, t in batch.pairs():
+            a = _Leaves(batch.x, left[core[left]])
+            b = a if right is None else _Leaves(batch.x, right[core[right]])
+            links.extend(_core_links(a, b, t, eps2))
+            for others, cores in ((left, b),) if right is None else ((left, b), (right, a)):
+                loose = _Leaves(batch.x, others[~core[others]])
+                reached = _gaps(loose, cores)[0] + t <= eps2 + SLACK
+                for i in np.flatnonzero(reached.any(axis=1)):
+                    places, own = cores.places(np.flatnonzero(reached[i])), slice(loose.starts[i], loose.ends[i])
+                    rows, cols = np.nonzero(_within(loose.x[own], cores.x[places], eps2 - t))
+                    borders.append((loose.rows[own][rows], cores.rows[places[cols]]))
+        src, dst = _stars(*(uid[np.concatenate(side)] for side in zip(*links)))
+        border_src, border_dst = (uid[np.concatenate(side)] for side in zip(*borders))
         return pd.DataFrame({
-            "kind": pd.Series(kinds, dtype="int32"),
-            "src": pd.Series(src, dtype="int64"),
-            "dst": pd.Series(dst, dtype="int64"),
+            "kind": np.repeat(np.array([0, 1], np.int32), [len(src), len(border_src)]),
+            "src": np.concatenate([src, border_src]), "dst": np.concatenate([dst, border_dst]),
         })
 
     return kernel
@@ -444,14 +549,14 @@ def _points_and_blocks(vectors: DataFrame, numeric_dims: int):
 
 def _radius_tile_pairs(blocks: DataFrame, eps: float) -> DataFrame:
     """Tile pairs of the block pairs within ``eps``, stored once (they feed two joins per pass)."""
-    return stored(tile_pairs(block_pairs(blocks, eps=eps), symmetric=True))
+    return stored(tile_pairs(block_pairs(blocks, eps), symmetric=True))
 
 
 def weighted_neighbour_counts(tiled: DataFrame, blocks: DataFrame, eps: float,
                               tps: DataFrame | None = None) -> DataFrame:
     """(uid, n): weighted number of points within eps of each unique point, itself included."""
     tps = _radius_tile_pairs(blocks, eps) if tps is None else tps
-    rows = pair_rows(tiled, tiled, tps)
+    rows = pair_rows(tiled.drop("vec"), tiled.drop("vec"), tps)
     partial = rows.groupBy("batch").applyInPandas(neighbour_count_kernel(eps), "uid bigint, n bigint")
     return partial.groupBy("uid").agg(F.sum("n").alias("n"))
 
@@ -471,45 +576,114 @@ def _merge_k(partial: DataFrame, k: int) -> DataFrame:
     return merged.select("uid", F.slice("d", 1, k).alias("d"))
 
 
+def _far_queries(points: DataFrame, blocks: DataFrame, k: int) -> DataFrame:
+    """Every block that can hold one of a point's k nearest posts: (uid, w, num, r2, b, tb, t), one row per point and block.
+
+    ``r2`` is the square of a distance that holds k posts: ``dk`` of ``points`` where it is known, else the smallest at
+    which the boxes of the blocks cover k posts.
+    """
+    arrays = _block_arrays(blocks)
+    shared = blocks.sparkSession.sparkContext.broadcast(arrays)
+    step = max(1, 2_000_000 // max(1, len(arrays["block"])))
+
+    def compute(frames):
+        a = shared.value
+        for frame in frames:
+            for block, part in frame.groupby("block"):
+                tails = _tail_distances(a, np.searchsorted(a["block"], [block]))[0]
+                for start in range(0, len(part), step):
+                    asked = part.iloc[start:start + step]
+                    x = np.array(asked["num"].tolist(), dtype=np.float64).reshape(len(asked), -1)
+                    near, far = np.tile(tails, (len(x), 1)), np.tile(tails, (len(x), 1))
+                    for d in range(x.shape[1]):
+                        over, under = x[:, d, None] - a["hi"][None, :, d], a["lo"][None, :, d] - x[:, d, None]
+                        near += np.maximum(np.maximum(over, under), 0.0) ** 2
+                        far += np.minimum(over, under) ** 2
+                    order = np.argsort(far, axis=1, kind="stable")
+                    covered = np.cumsum(a["bw"][order], axis=1) >= k
+                    bound = np.take_along_axis(far, order, axis=1)[np.arange(len(x)), covered.argmax(axis=1)]
+                    bound = np.where(covered[:, -1], bound, np.inf)
+                    r2 = np.fmin(asked["dk"].to_numpy(dtype=np.float64) ** 2, bound) + SLACK
+                    rows, cols = np.nonzero(near <= r2[:, None])
+                    yield pd.DataFrame({
+                        "uid": asked["uid"].to_numpy()[rows], "w": asked["w"].to_numpy()[rows],
+                        "num": asked["num"].to_numpy()[rows], "r2": r2[rows],
+                        "b": a["block"][cols], "tb": a["tiles"][cols], "t": tails[cols],
+                    })
+
+    return points.select("uid", "w", "num", "block", "dk").mapInPandas(
+        compute, "uid bigint, w bigint, num array<double>, r2 double, b bigint, tb int, t double")
+
+
+def query_rows(queries: DataFrame, points: DataFrame) -> DataFrame:
+    """Rows for a directed search: each query point against every tile of the block ``b`` it asks.
+
+    Grouped by data tile (and by chunks of about ``TILE`` queries), so every
+    data point travels once per query chunk and only the few query points
+    are copied to each partner tile. Same row layout as :func:`pair_rows`.
+    """
+    width = _width(points)
+    asked = stored(queries.withColumn("j", F.explode(F.sequence(F.lit(0), F.col("tb") - 1))).drop("tb"))
+    chunks = stored(
+        asked.groupBy("b", "j").agg(F.ceil(F.count(F.lit(1)) / F.lit(TILE)).cast("int").alias("chunks"))
+    )
+
+    def expand(rows: DataFrame, side: int) -> DataFrame:
+        return rows.select(F.xxhash64("b", "j", "q").alias("pair"), F.lit(side).alias("side"), "t", "r2", "uid", "w",
+                           *[F.col("num")[i].alias(f"v{i}") for i in range(width)])
+
+    left = asked.join(chunks, ["b", "j"]).withColumn("q", F.pmod(F.xxhash64("uid"), F.col("chunks")).cast("int"))
+    data = points.join(
+        chunks.withColumn("q", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))),
+        (points["block"] == F.col("b")) & (points["tile"] == F.col("j")),
+    ).withColumns({"t": F.lit(0.0), "r2": F.lit(0.0)})
+    return _batched(expand(left, 0).unionByName(expand(data, 1)), asked.count() + points.count())
+
+
 def k_distance(vectors: DataFrame, k: int = K_NEIGHBOURS, eps: float = EPS, numeric_dims: int = 6) -> DataFrame:
     """Per post, the distance to its k-th nearest post, itself counted (null under k posts).
 
-    Round one searches the block pairs within ``eps``; a point whose k-th
-    candidate lies within ``eps`` is exact, since every closer point was a
-    candidate. The few remaining points get a second round whose radius per
-    block is an upper bound from the block boxes: the smallest box radius
-    that already covers k posts.
+    Round one searches each point's own block and is exact where the k-th
+    distance found there is no longer than the way to the nearest other block.
+    The few remaining points then search every block that can hold one of
+    their k nearest posts. The result does not depend on ``eps``.
     """
     points, membership, blocks, tiled = _points_and_blocks(vectors, numeric_dims)
-    tps = _radius_tile_pairs(blocks, eps)
-    first = pair_rows(tiled, tiled, tps).groupBy("batch").applyInPandas(
-        k_smallest_kernel(k, symmetric=True), "uid bigint, d array<double>"
-    )
-    first = stored(_merge_k(first, k))
-    resolved = first.where((F.size("d") >= k) & (F.element_at("d", k) <= F.lit(eps)))
-    unresolved = tiled.join(resolved.select("uid"), "uid", "left_anti")
-
-    # Second round: per block with unresolved points, a radius that holds
-    # every such point's k nearest posts: the largest k-th candidate distance
-    # found in round one (a real upper bound), or, when a point had fewer
-    # than k candidates, a bound from the block boxes. Every block within
-    # that radius of the block is searched.
-    bound = F.when(F.size("d") >= k, F.element_at("d", k) * F.element_at("d", k))
-    radius = (
-        unresolved.join(first, "uid", "left")
-        .groupBy("block")
-        .agg(F.max(bound).alias("r2"), F.count_if(bound.isNull()).alias("open"))
-        .select("block", F.when(F.col("open") == 0, F.col("r2")).alias("r2"))
-    )
-    wide = stored(block_pairs(blocks, k=k, left_radius=radius))
-    second = query_rows(unresolved, tiled, wide).groupBy("batch").applyInPandas(
+    size = (2 * F.col("nu") / F.col("tiles")).cast("bigint")
+    own = blocks.select(F.col("block").alias("a"), F.col("tiles").alias("ta"), F.col("block").alias("b"),
+                        F.col("tiles").alias("tb"), F.lit(0.0).alias("t"), size.alias("size"))
+    rows = pair_rows(tiled.drop("vec"), tiled.drop("vec"), stored(tile_pairs(own, symmetric=True)))
+    first = rows.groupBy("batch").applyInPandas(k_smallest_kernel(k, symmetric=True), "uid bigint, d array<double>")
+    first = stored(_merge_k(first, k).select("uid", F.when(F.size("d") >= k, F.element_at("d", k)).alias("dk")))
+
+    placed = tiled.drop("vec").join(first, "uid").join(F.broadcast(nearest_tails(blocks)), "block")
+    is_near = F.coalesce(F.col("dk") * F.col("dk") <= F.col("gap"), F.lit(False))
+    second = query_rows(_far_queries(placed.where(~is_near), blocks, k), tiled).groupBy("batch").applyInPandas(
         k_smallest_kernel(k, symmetric=False), "uid bigint, d array<double>"
     )
-    second = _merge_k(second, k)
-    final = resolved.unionByName(second)
-    return membership.join(final, "uid", "left").select(
-        "id", F.when(F.size("d") >= k, F.element_at("d", k)).alias("k_distance")
-    )
+    second = _merge_k(second, k).select("uid", F.when(F.size("d") >= k, F.element_at("d", k)).alias("dk"))
+    final = placed.where(is_near).select("uid", "dk").unionByName(second)
+    return membership.join(final, "uid", "left").select("id", F.col("dk").alias("k_distance"))
+
+
+def nearest_tails(blocks: DataFrame) -> DataFrame:
+    """(block, gap): squared distance from each block's tail to the nearest other one, infinite for a single block."""
+    arrays = _block_arrays(blocks)
+    shared = blocks.sparkSession.sparkContext.broadcast(arrays)
+    step = max(1, 4_000_000 // max(1, arrays["cat"].size if "cat" in arrays else 1))
+
+    def compute(frames):
+        a = shared.value
+        for frame in frames:
+            left = np.searchsorted(a["block"], frame["block"].to_numpy())
+            for start in range(0, len(left), step):
+                part = left[start:start + step]
+                tails = _tail_distances(a, part)
+                tails[np.arange(len(part)), part] = np.inf
+                yield pd.DataFrame({"block": a["block"][part], "gap": tails.min(axis=1)})
+
+    parallelism = blocks.sparkSession.sparkContext.defaultParallelism
+    return blocks.select("block").repartition(parallelism).mapInPandas(compute, "block bigint, gap double")
 
 
 def _star_round(edges: DataFrame, large: bool) -> DataFrame:
@@ -599,7 +773,8 @@ def clustered_points(vectors: DataFrame, eps: float = EPS, min_samples: int = MI
     counts = weighted_neighbour_counts(tiled, blocks, eps, tps)
     flagged = stored(tiled.join(counts, "uid").withColumn("core", F.col("n") >= F.lit(min_samples)).drop("n"))
 
-    links = stored(pair_rows(flagged, flagged, tps).groupBy("batch").applyInPandas(
+    moved = flagged.drop("vec", "w")
+    links = stored(pair_rows(moved, moved, tps).groupBy("batch").applyInPandas(
         core_links_kernel(eps), "kind int, src bigint, dst bigint"
     ))
     cores = flagged.where("core").select(F.col("uid").alias("node"))
@@ -626,20 +801,31 @@ def dbscan(vectors: DataFrame, eps: float = EPS, min_samples: int = MIN_SAMPLES,
 
 def lowest_cluster_kernel(eps: float):
     """Per query point, the lowest value ``w`` of a data point within eps."""
-    eps2 = eps * eps
+    eps2, none = eps * eps, np.iinfo(np.int64).max
 
     def kernel(frame: pd.DataFrame) -> pd.DataFrame:
-        b = _Batch(frame)
-        uid, value = b.column("uid"), b.column("w")
-        uids, lowest = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for queries, data, no_data in b.pairs():
-            if no_data:
+        batch = _Batch(frame)
+        uid, value = batch.column("uid"), batch.column("w")
+        lowest = np.full(len(uid), none)
+        for left, right, t in batch.pairs():
+            if right is None or not len(left):
                 continue
-            within = _sq_distances(b.x[queries], b.x[data]) <= eps2
-            hit = within.any(axis=1)
-            uids.append(uid[queries[hit]])
-            lowest.append(np.where(within[hit], value[data], np.iinfo(np.int64).max).min(axis=1))
-        return pd.DataFrame({"uid": np.concatenate(uids), "cluster": np.concatenate(lowest)})
+            queries, data = _Leaves(batch.x, left), _Leaves(batch.x, right)
+            reached = _gaps(queries, data)[0] + t <= eps2 + SLACK
+            least = np.minimum.reduceat(value[data.rows], data.starts)
+            for i in range(len(queries)):
+                own = slice(queries.starts[i], queries.ends[i])
+                rows = queries.rows[own]
+                for j in sorted(np.flatnonzero(reached[i]), key=least.__getitem__):
+                    # Leaves come by their lowest value, so the rest cannot improve what all queries have.
+                    if least[j] >= lowest[rows].max():
+                        break
+                    there = slice(data.starts[j], data.ends[j])
+                    within = _within(queries.x[own], data.x[there], eps2 - t) > 0
+                    found = np.where(within, value[data.rows[there]], none).min(axis=1)
+                    lowest[rows] = np.minimum(lowest[rows], found)
+        hit = lowest < none
+        return pd.DataFrame({"uid": uid[hit], "cluster": lowest[hit]})
 
     return kernel
 
@@ -657,9 +843,8 @@ def nearest_clusters(vectors: DataFrame, cores: DataFrame, eps: float = EPS, num
     queries, known = stored(queries), stored(known)
     blocks = stored(block_table(queries.unionByName(known), numeric_dims))
     asked = tiled_points(queries, blocks)
-    reach = asked.select("block").distinct().withColumn("r2", F.lit(eps * eps))
-    pairs = stored(block_pairs(blocks, k=1, left_radius=reach))
-    found = query_rows(asked, tiled_points(known, blocks), pairs).groupBy("batch").applyInPandas(
-        lowest_cluster_kernel(eps), "uid bigint, cluster bigint")
+    tps = stored(tile_pairs(block_pairs(blocks, eps, left_blocks=asked), symmetric=False))
+    rows = pair_rows(asked.drop("vec"), tiled_points(known, blocks).drop("vec"), tps)
+    found = rows.groupBy("batch").applyInPandas(lowest_cluster_kernel(eps), "uid bigint, cluster bigint")
     lowest = found.groupBy("uid").agg(F.min("cluster").alias("cluster"))
     return membership.join(lowest, "uid", "left").select("id", F.coalesce("cluster", F.lit(-1)).cast("bigint").alias("cluster"))

@@ -9,6 +9,7 @@ counts, follower numbers) is a built-in Spark expression.
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -16,7 +17,7 @@ from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions import captions
@@ -36,6 +37,7 @@ PARTS = {
 # Words that tell which count a counter shows; the first that occurs in its label decides.
 COUNTERS = {"comment": "comments", "republication": "shares", "share": "shares"}
 MISSING = "N/A"
+BATCH_BYTES = 4 << 20
 
 # Elements that never have content or an end tag.
 VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -175,6 +177,17 @@ def _extract_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield frame
 
 
+def _small_batches(spark: SparkSession) -> None:
+    """Have this session send at most about ``BATCH_BYTES`` at a time to Python workers, or less if it is set so.
+
+    A worker holds a batch of pages several times over, so its memory must not grow with the number of pages.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    size = re.match(r"[0-9]+$", spark.conf.get(setting, None) or "")
+    if not size or int(size[0]) > BATCH_BYTES:
+        spark.conf.set(setting, str(BATCH_BYTES))
+
+
 def _spread(pages: DataFrame) -> DataFrame:
     """Spread pages over the cluster's cores when the input has fewer partitions than cores.
 
@@ -182,6 +195,7 @@ def _spread(pages: DataFrame) -> DataFrame:
     otherwise parse on one core; a large input already has many partitions
     and is left as it is (no shuffle of the HTML).
     """
+    _small_batches(pages.sparkSession)
     cores = pages.sparkSession.sparkContext.defaultParallelism
     if pages.rdd.getNumPartitions() < cores:
         return pages.repartition(cores)

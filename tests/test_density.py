@@ -77,3 +77,30 @@ def test_blocked_search_equals_brute_force(spark, seed):
     assert np.allclose([kd[i] for i in ids], kth)
     clusters = {r.id: r.cluster for r in density.dbscan(vec, eps, min_samples, numeric_dims=3).collect()}
     assert [clusters[i] for i in ids] == label.tolist()
+
+
+@pytest.mark.parametrize("tile", [density.TILE, 400])
+def test_crowded_blocks_equal_brute_force(spark, monkeypatch, tile):
+    monkeypatch.setattr(density, "TILE", tile)
+    rng = np.random.default_rng(tile)
+    n = 1500
+    numeric = np.round(rng.lognormal(0, 1.2, size=(n, 2)), 1)  # many points near each other, a few far away, some alike
+    x = np.concatenate([numeric, (rng.random((n, 1)) < 0.3) * 1.5, (rng.random((n, 1)) < 0.01) * 9.0], axis=1)
+    ids = rng.permutation(n)
+    vec = _vectors(spark, ids, x).localCheckpoint()
+    eps, min_samples, k = 1.6, 12, 5
+    neighbours, kth, label = _brute(ids, x, eps, min_samples, k)
+    assert len(set(label)) > 1
+    counts = {r.id: r.neighbours for r in density.neighbour_counts(vec, eps, min_samples, numeric_dims=2).collect()}
+    assert [counts[i] for i in ids] == neighbours.tolist()
+    kd = {r.id: r.k_distance for r in density.k_distance(vec, k, eps, numeric_dims=2).collect()}
+    assert np.allclose([kd[i] for i in ids], kth)
+    clusters = {r.id: r.cluster for r in density.dbscan(vec, eps, min_samples, numeric_dims=2).collect()}
+    assert [clusters[i] for i in ids] == label.tolist()
+
+
+def test_points_of_one_block_travel_once(spark):
+    vec = _vectors(spark, range(3000), np.arange(3000.0)[:, None])
+    _, _, blocks, tiled = density._points_and_blocks(vec, 1)
+    rows = density.pair_rows(tiled.drop("vec"), tiled.drop("vec"), density._radius_tile_pairs(blocks, 1.0))
+    assert rows.count() == 3000

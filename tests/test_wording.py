@@ -9,6 +9,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same
 from postlens.operators import age_labels, confidence, validation, wording
@@ -76,6 +77,16 @@ def test_republished_posts_match_brute_force(spark, percent):
     assert wording.republished_posts(posts.where("false")).count() == 0
 
 
+def test_unlike_posts_with_a_common_rare_word_leave_the_join_early(spark):
+    """Made-up posts of one author that all use the word 'x', and else share nothing: no pair of them is written."""
+    sets = spark.createDataFrame([("a", k, ["x", *(f"w{k}_{i}" for i in range(19))]) for k in range(300)],
+                                 "author_link string, first long, words array<string>")
+    seen = wording._candidate_pairs(sets, 50)
+    assert seen.count() < 300
+    twins = sets.unionByName(sets.withColumns({"first": F.col("first") + 300, "words": F.slice("words", 1, 18)}))
+    assert wording._similar_sets(twins, 80).count() == 300
+
+
 def test_slot_ranges_match_a_plain_bootstrap(spark):
     rng = np.random.default_rng(3)
     slot = rng.integers(0, 3, 120)
