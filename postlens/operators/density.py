@@ -21,12 +21,17 @@ Work is organised as follows:
    splits both tiles into leaves of at most ``LEAF`` close points. The boxes
    around two leaves mostly tell that all of their points are neighbours, or
    none; only the others are compared point by point. A kernel emits only
-   aggregates: neighbour counts, the k smallest distances, links that join
-   core points, or the lowest cluster within reach. Many tile pairs share one
-   pandas call, so the Python overhead stays per batch.
-5. Clusters are the connected components of the core links, found with
-   alternating large-star / small-star rounds (Kiveris et al., 2014), each
-   round checkpointed to the shared checkpoint folder.
+   aggregates: neighbour counts or the k smallest distances. Many tile pairs
+   share one pandas call, so the Python overhead stays per batch.
+
+Clusters do not need every neighbour. Points of one block are gathered in
+cells so small that all of a cell's points are neighbours. The boxes around the
+points of two cells tell most of what matters: which cells surely hold only
+core points, and which surely belong together. Points are compared only where
+boxes leave it open, so that work follows the number of cells, not of pairs of
+points. Clusters are the connected components of the linked cells, found with
+alternating large-star / small-star rounds (Kiveris et al., 2014), each round
+checkpointed to the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -47,11 +52,14 @@ K_NEIGHBOURS = 5
 TILE = 32_768
 LEAF = 128
 ROWS_PER_BATCH = 131_072
+LEAST_ROWS = 2048
 # Squared distances closer than this to a limit are not decided by boxes.
 SLACK = 1e-9
 # The block table is broadcast for pairing; it is bounded by the product of
 # the category counts. Larger tables mean the tail is not categorical.
 MAX_BLOCKS = 100_000
+# Above every cluster number and post id.
+NONE = np.iinfo(np.int64).max
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -139,22 +147,20 @@ def _tail_distances(a: dict, part: np.ndarray) -> np.ndarray:
     return np.einsum("ijk,ijk->ij", diff, diff)
 
 
-def block_pairs(blocks: DataFrame, eps: float, left_blocks: DataFrame | None = None) -> DataFrame:
+def block_pairs(blocks: DataFrame, eps: float) -> DataFrame:
     """Block pairs whose tails lie within ``eps``: (a, ta, b, tb, t, size), computed without a join between block rows.
 
     The block table is bounded by the product of the category counts, so it
     is broadcast as arrays; each task takes a slice of left blocks and tests
     them against every block with NumPy. ``t`` is the squared distance of the
-    tails and ``size`` the number of points of an average tile pair.
-
-    The pairs are unordered (a <= b), or with ``left_blocks`` ordered from each of those blocks to every block.
+    tails and ``size`` the number of points of an average tile pair. The pairs are unordered (a <= b).
     """
     spark = blocks.sparkSession
     arrays = _block_arrays(blocks)
     if len(arrays["block"]) == 0:
         return spark.createDataFrame([], BLOCK_PAIRS_DDL)
     shared = spark.sparkContext.broadcast(arrays)
-    eps2, ordered = eps * eps, left_blocks is not None
+    eps2 = eps * eps
     # Left blocks per NumPy step, so one step holds a few million tail entries.
     step = max(1, 4_000_000 // max(1, arrays["cat"].size))
 
@@ -166,9 +172,7 @@ def block_pairs(blocks: DataFrame, eps: float, left_blocks: DataFrame | None = N
             for start in range(0, len(left), step):
                 part = left[start:start + step]
                 tails = _tail_distances(a, part)
-                keep = tails <= eps2
-                if not ordered:
-                    keep &= a["block"][None, :] >= a["block"][part][:, None]
+                keep = (tails <= eps2) & (a["block"][None, :] >= a["block"][part][:, None])
                 rows, cols = np.nonzero(keep)
                 yield pd.DataFrame({
                     "a": a["block"][part[rows]], "ta": a["tiles"][part[rows]],
@@ -176,23 +180,19 @@ def block_pairs(blocks: DataFrame, eps: float, left_blocks: DataFrame | None = N
                     "t": tails[rows, cols], "size": size[part[rows]] + size[cols],
                 })
 
-    left = (left_blocks if ordered else blocks).select("block").distinct()
-    return left.repartition(spark.sparkContext.defaultParallelism).mapInPandas(compute, BLOCK_PAIRS_DDL)
+    return blocks.select("block").repartition(spark.sparkContext.defaultParallelism).mapInPandas(compute, BLOCK_PAIRS_DDL)
 
 
-def tile_pairs(pairs: DataFrame, symmetric: bool) -> DataFrame:
+def tile_pairs(pairs: DataFrame) -> DataFrame:
     """Expand block pairs to tile pairs (a, i, b, j, t, size) with a pair id.
 
-    For symmetric work within one block only i <= j is kept, and a tile
-    paired with itself is marked ``same``.
+    Within one block only i <= j is kept, and a tile paired with itself is
+    marked ``same``.
     """
     tp = pairs.withColumn("i", F.explode(F.sequence(F.lit(0), F.col("ta") - 1)))
     tp = tp.withColumn("j", F.explode(F.sequence(F.lit(0), F.col("tb") - 1)))
-    if symmetric:
-        tp = tp.where((F.col("a") != F.col("b")) | (F.col("i") <= F.col("j")))
-        same = (F.col("a") == F.col("b")) & (F.col("i") == F.col("j"))
-    else:
-        same = F.lit(False)
+    tp = tp.where((F.col("a") != F.col("b")) | (F.col("i") <= F.col("j")))
+    same = (F.col("a") == F.col("b")) & (F.col("i") == F.col("j"))
     return tp.select("a", "i", "b", "j", "t", "size", F.xxhash64("a", "i", "b", "j").alias("pair"), same.alias("same"))
 
 
@@ -205,13 +205,13 @@ def _width(points: DataFrame) -> int:
 def _batched(rows: DataFrame, n_rows: int) -> DataFrame:
     """Deal the rows of tile pairs over batches of about ``ROWS_PER_BATCH`` rows, and those over partitions.
 
-    A partition holds a few batches, so the Python work is parallel however
-    small the shuffle is, and a sort of one partition stays in memory.
+    A partition holds a few batches, so the Python work is parallel unless
+    there are few rows, and a sort of one partition stays in memory.
     """
-    parallelism = rows.sparkSession.sparkContext.defaultParallelism
-    batches = max(parallelism * 4, math.ceil(n_rows / ROWS_PER_BATCH))
+    least = min(rows.sparkSession.sparkContext.defaultParallelism * 4, math.ceil((n_rows + 1) / LEAST_ROWS))
+    batches = max(least, math.ceil(n_rows / ROWS_PER_BATCH))
     rows = rows.withColumn("batch", F.pmod(F.col("pair"), F.lit(batches)))
-    return rows.repartition(max(parallelism * 4, batches // 8), "batch")
+    return rows.repartition(max(least, batches // 8), "batch")
 
 
 def pair_rows(left_points: DataFrame, right_points: DataFrame, tps: DataFrame) -> DataFrame:
@@ -293,9 +293,11 @@ def _sq_distances(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return out
 
 
-def _within(x: np.ndarray, y: np.ndarray, room: float) -> np.ndarray:
+def _within(x: np.ndarray, y: np.ndarray, room: float | np.ndarray) -> np.ndarray:
     """1.0 where a row of ``y`` lies within the squared distance ``room`` of a row of ``x``, else 0.0.
 
+    ``room`` is one number, or a column with one for each row of ``x``.
+
     One matrix product gives all distances up to rounding; those too close to the limit are computed by differences.
     """
     middle = x.mean(axis=0)
@@ -308,7 +310,7 @@ def _within(x: np.ndarray, y: np.ndarray, room: float) -> np.ndarray:
     if unsure.any():
         rows, cols = np.nonzero(unsure)
         diff = x[rows] - y[cols]
-        found[rows, cols] = np.einsum("ij,ij->i", diff, diff) <= room
+        found[rows, cols] = np.einsum("ij,ij->i", diff, diff) <= np.broadcast_to(room, found.shape)[rows, cols]
     return found
 
 
@@ -461,77 +463,108 @@ def _spanning_links(near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (np.concatenate(rows), np.concatenate(cols)) if rows else (np.zeros(0, int), np.zeros(0, int))
 
 
-def _core_links(a: _Leaves, b: _Leaves, t: float, eps2: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Links (rows, rows) that connect all core points of two tiles which lie within reach of each other.
+class _Boxes(_Batch):
+    """A batch of tile pairs whose rows are boxes: least values first, then greatest ones."""
 
-    Leaves no wider than the radius hang together, and so do such leaves whose boxes lie within it: their links are those
-    of a tile with itself. Once two groups of leaves are linked, no further pair of them is compared.
-    """
-    group = np.arange(len(a) + (0 if b is a else len(b)))
-    tight = []
-    for side, base in ((a, 0),) if b is a else ((a, 0), (b, len(a))):
-        full = _gaps(side, side)[1] <= eps2 - SLACK
-        tight.append(np.diag(full))
-        rows, cols = np.nonzero(np.triu(full & np.diag(full)[:, None] & np.diag(full)[None, :], 1))
-        moved, root = _stars(rows, cols)
-        group[moved + base] = root + base
-        if b is a:
-            for i in np.flatnonzero(np.diag(full)):
-                members = a.rows[a.starts[i]: a.ends[i]]
-                yield members, np.full(len(members), members[0])
-            yield a.rows[a.starts[moved]], a.rows[a.starts[root]]
-    tight_a, tight_b, base = tight[0], tight[-1], 0 if b is a else len(a)
-
-    near, far = _gaps(a, b)
-    joined = np.outer(tight_a, tight_b) & (group[: len(a), None] == group[None, base:])
-    open_pairs = (near + t <= eps2 + SLACK) & ~joined
-    for i, j in zip(*np.nonzero(np.triu(open_pairs) if b is a else open_pairs)):
-        both = tight_a[i] and tight_b[j]
-        if both and group[i] == group[j + base]:
-            continue
-        left, right = a.rows[a.starts[i]: a.ends[i]], b.rows[b.starts[j]: b.ends[j]]
-        if both and far[i, j] + t <= eps2 - SLACK:
-            rows, cols = np.zeros(1, int), np.zeros(1, int)
-        else:
-            found = _within(a.x[a.starts[i]: a.ends[i]], b.x[b.starts[j]: b.ends[j]], eps2 - t) > 0
-            rows, cols = (k[:1] for k in np.nonzero(found)) if both else _spanning_links(found)
-        if len(rows):
-            yield left[rows], right[cols]
-            if both:
-                group[group == group[j + base]] = group[i]
-
-
-def core_links_kernel(eps: float):
-    """Per batch of tile pairs: the core-core components as stars (kind 0) and every
-    (non-core, core) pair within eps (kind 1).
-
-    The stars span the whole batch and have fewer edges than
-    the batch has distinct cores. A non-core point has fewer than
-    min_samples neighbours, so it yields fewer than min_samples kind-1 rows.
-    """
+    def pieces(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, float]]:
+        """(rows, other rows, least and greatest squared distance between their points, tail distance).
+
+        Every ordered pair of boxes comes once; a piece holds few enough of them to stay small.
+        """
+        low, high = np.split(self.x, 2, axis=1)
+        for left, right, t in self.pairs():
+            for rows, others in ((left, left),) if right is None else ((left, right), (right, left)):
+                step = max(1, 1_000_000 // max(1, len(others)))
+                for part in (rows[k: k + step] for k in range(0, len(rows), step)):
+                    near, far = np.full((len(part), len(others)), t), np.full((len(part), len(others)), t)
+                    for d in range(low.shape[1]):
+                        over = low[part, d, None] - high[None, others, d]
+                        under = low[None, others, d] - high[part, d, None]
+                        near += np.maximum(np.maximum(over, under), 0.0) ** 2
+                        far += np.minimum(over, under) ** 2
+                    yield part, others, near, far, t
+
+
+def sure_neighbours_kernel(eps: float):
+    """Per cell, the weight of all cells that lie within eps of it as a whole."""
+
+    def kernel(frame: pd.DataFrame) -> pd.DataFrame:
+        boxes = _Boxes(frame)
+        w, n = boxes.column("w").astype(np.float64), np.zeros(len(frame))
+        for rows, others, _, far, _ in boxes.pieces():
+            n[rows] += (far <= eps * eps - SLACK) @ w[others]
+        return pd.DataFrame({"uid": boxes.column("uid"), "n": n.astype("int64")})
+
+    return kernel
+
+
+def sure_links_kernel(eps: float):
+    """Links (src, dst) that connect all cells of the batch which lie within eps of each other as a whole."""
+
+    def kernel(frame: pd.DataFrame) -> pd.DataFrame:
+        boxes = _Boxes(frame)
+        uid, links = boxes.column("uid"), [(np.zeros(0, np.int64),) * 2]
+        for rows, others, _, far, _ in boxes.pieces():
+            a, b = _spanning_links(far <= eps * eps - SLACK)
+            links.append((uid[rows[a]], uid[others[b]]))
+        src, dst = _stars(*(np.concatenate(side) for side in zip(*links)))
+        return pd.DataFrame({"src": src, "dst": dst})
+
+    return kernel
+
+
+def sure_lowest_kernel(eps: float):
+    """Per cell, the lowest value ``has`` of the cells that lie within eps of it as a whole."""
+
+    def kernel(frame: pd.DataFrame) -> pd.DataFrame:
+        boxes = _Boxes(frame)
+        has, lowest = boxes.column("has"), np.full(len(frame), NONE)
+        for rows, others, _, far, _ in boxes.pieces():
+            if len(others):
+                found = np.where(far <= eps * eps - SLACK, has[others], NONE).min(axis=1)
+                lowest[rows] = np.minimum(lowest[rows], found)
+        return pd.DataFrame({"uid": boxes.column("uid"), "sure": lowest})[lowest < NONE]
+
+    return kernel
+
+
+def open_pairs_kernel(eps: float):
+    """Pairs (a, b, t) of cells that may hold neighbours, where ``has`` of b is below ``wants`` of a."""
+
+    def kernel(frame: pd.DataFrame) -> pd.DataFrame:
+        boxes = _Boxes(frame)
+        uid, wants, has = (boxes.column(name) for name in ("uid", "wants", "has"))
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        for rows, others, near, _, t in boxes.pieces():
+            a, b = np.nonzero((near <= eps * eps + SLACK) & (has[None, others] < wants[rows, None]))
+            found.append((uid[rows[a]], uid[others[b]], np.full(len(a), t)))
+        return pd.DataFrame(dict(zip("abt", (np.concatenate(side) for side in zip(*found)))))
+
+    return kernel
+
+
+def reached_kernel(eps: float):
+    """Per query row, the weight ``n`` and the lowest value ``lowest`` of the data points within eps, where there are any."""
     eps2 = eps * eps
 
     def kernel(frame: pd.DataFrame) -> pd.DataFrame:
         batch = _Batch(frame)
-        uid, core = batch.column("uid"), batch.column("core").astype(bool)
-        links, borders = [(np.zeros(0, int),) * 2], [(np.zeros(0, int),) * 2]
-        for left, right, t in batch.pairs():
-            a = _Leaves(batch.x, left[core[left]])
-            b = a if right is None else _Leaves(batch.x, right[core[right]])
-            links.extend(_core_links(a, b, t, eps2))
-            for others, cores in ((left, b),) if right is None else ((left, b), (right, a)):
-                loose = _Leaves(batch.x, others[~core[others]])
-                reached = _gaps(loose, cores)[0] + t <= eps2 + SLACK
-                for i in np.flatnonzero(reached.any(axis=1)):
-                    places, own = cores.places(np.flatnonzero(reached[i])), slice(loose.starts[i], loose.ends[i])
-                    rows, cols = np.nonzero(_within(loose.x[own], cores.x[places], eps2 - t))
-                    borders.append((loose.rows[own][rows], cores.rows[places[cols]]))
-        src, dst = _stars(*(uid[np.concatenate(side)] for side in zip(*links)))
-        border_src, border_dst = (uid[np.concatenate(side)] for side in zip(*borders))
-        return pd.DataFrame({
-            "kind": np.repeat(np.array([0, 1], np.int32), [len(src), len(border_src)]),
-            "src": np.concatenate([src, border_src]), "dst": np.concatenate([dst, border_dst]),
-        })
+        uid, w = batch.column("uid"), batch.column("w")
+        n, lowest = np.zeros(len(uid)), np.full(len(uid), NONE)
+        for left, right, _ in batch.pairs():
+            if right is None or not len(left):
+                continue
+            queries, data = _Leaves(batch.x, left), _Leaves(batch.x, right)
+            room = eps2 - batch.t[queries.rows]
+            reached = _gaps(queries, data)[0] <= np.maximum.reduceat(room, queries.starts)[:, None] + SLACK
+            for i, j in zip(*np.nonzero(reached)):
+                own, there = slice(queries.starts[i], queries.ends[i]), slice(data.starts[j], data.ends[j])
+                rows, values = queries.rows[own], w[data.rows[there]]
+                within = _within(queries.x[own], data.x[there], room[own, None])
+                n[rows] += within @ values.astype(np.float64)
+                lowest[rows] = np.minimum(lowest[rows], np.where(within > 0, values, NONE).min(axis=1))
+        hit = lowest < NONE
+        return pd.DataFrame({"uid": uid[hit], "n": n[hit].astype("int64"), "lowest": lowest[hit]})
 
     return kernel
 
@@ -549,7 +582,7 @@ def _points_and_blocks(vectors: DataFrame, numeric_dims: int):
 
 def _radius_tile_pairs(blocks: DataFrame, eps: float) -> DataFrame:
     """Tile pairs of the block pairs within ``eps``, stored once (they feed two joins per pass)."""
-    return stored(tile_pairs(block_pairs(blocks, eps), symmetric=True))
+    return stored(tile_pairs(block_pairs(blocks, eps)))
 
 
 def weighted_neighbour_counts(tiled: DataFrame, blocks: DataFrame, eps: float,
@@ -652,7 +685,7 @@ def k_distance(vectors: DataFrame, k: int = K_NEIGHBOURS, eps: float = EPS, nume
     size = (2 * F.col("nu") / F.col("tiles")).cast("bigint")
     own = blocks.select(F.col("block").alias("a"), F.col("tiles").alias("ta"), F.col("block").alias("b"),
                         F.col("tiles").alias("tb"), F.lit(0.0).alias("t"), size.alias("size"))
-    rows = pair_rows(tiled.drop("vec"), tiled.drop("vec"), stored(tile_pairs(own, symmetric=True)))
+    rows = pair_rows(tiled.drop("vec"), tiled.drop("vec"), stored(tile_pairs(own)))
     first = rows.groupBy("batch").applyInPandas(k_smallest_kernel(k, symmetric=True), "uid bigint, d array<double>")
     first = stored(_merge_k(first, k).select("uid", F.when(F.size("d") >= k, F.element_at("d", k)).alias("dk")))
 
@@ -759,6 +792,123 @@ def dense_rank_of(values: DataFrame, column: str) -> DataFrame:
     )
 
 
+def with_cells(points: DataFrame, eps: float, numeric_dims: int) -> DataFrame:
+    """Points with their ``cell``; points of one cell have the same tail and lie within ``eps`` of each other."""
+    side = eps / math.sqrt(max(1, numeric_dims)) * (1 - 1e-6)
+    places = [F.floor(F.col("num")[i] / F.lit(side) + 0.5) for i in range(numeric_dims)]
+    return points.withColumn("cell", F.xxhash64("cat", *places))
+
+
+def cell_boxes(points: DataFrame, numeric_dims: int) -> DataFrame:
+    """One row per cell: smallest ``uid``, weight, tail, lowest ``w``, tiles, and its box as ``num``, least values first."""
+    values = [F.col("num")[i] for i in range(numeric_dims)]
+    return points.groupBy("cell").agg(
+        F.min("uid").alias("uid"), F.sum("w").alias("w"), F.min("w").alias("lowest"), F.any_value("cat").alias("cat"),
+        F.ceil(F.count(F.lit(1)) / F.lit(TILE)).cast("int").alias("parts"),
+        F.array(*[F.min(v) for v in values], *[F.max(v) for v in values]).alias("num"))
+
+
+def box_tile_pairs(boxes: DataFrame, eps: float, numeric_dims: int) -> tuple[DataFrame, DataFrame]:
+    """The blocks of the boxes, and their tile pairs within ``eps``."""
+    blocks = stored(block_table(boxes, 2 * numeric_dims))
+    return blocks, _radius_tile_pairs(blocks, eps)
+
+
+def over_boxes(boxes: DataFrame, pairs: tuple[DataFrame, DataFrame], kernel, ddl: str) -> DataFrame:
+    """What a kernel finds for the boxes of all tile pairs; ``boxes`` brings the columns that the kernel reads."""
+    blocks, tps = pairs
+    tiles = F.broadcast(blocks.select("cat", "block", "tiles"))
+    placed = boxes.join(tiles, "cat").withColumn("tile", F.pmod(F.xxhash64("uid"), F.col("tiles")).cast("int"))
+    placed = placed.drop("cat", "tiles")
+    return pair_rows(placed, placed, tps).groupBy("batch").applyInPandas(kernel, ddl)
+
+
+def reached_points(queries: DataFrame, points: DataFrame, boxes: DataFrame, asked: DataFrame, eps: float,
+                   numeric_dims: int) -> DataFrame:
+    """(uid, n, lowest) per query point and asked cell with a point in reach, see :func:`reached_kernel`.
+
+    Queries and points bring the ``uid`` of their cell's box as ``home``; ``asked`` holds the pairs (a, b, t) of boxes to
+    compare. A point of an asked cell travels once, a query once per asked cell whose box it can reach.
+    """
+    cells = boxes.select(F.col("uid").alias("b"), F.col("num").alias("box"), F.col("parts").alias("tb"))
+    gap = F.col("t")
+    for i in range(numeric_dims):
+        x, low, high = F.col("num")[i], F.col("box")[i], F.col("box")[i + numeric_dims]
+        gap += F.pow(F.greatest(low - x, x - high, F.lit(0.0)), F.lit(2.0))
+    asking = queries.join(asked.join(cells, "b"), F.col("home") == F.col("a")).where(gap <= eps * eps + SLACK).select(
+        "uid", "w", "num", F.lit(0.0).alias("r2"), "b", "tb", "t")
+    data = points.join(cells, F.col("home") == F.col("b")).select(
+        "uid", "w", "num", F.col("b").alias("block"), F.pmod(F.xxhash64("uid"), F.col("tb")).cast("int").alias("tile"))
+    return query_rows(asking, data).groupBy("batch").applyInPandas(
+        reached_kernel(eps), "uid bigint, n bigint, lowest bigint")
+
+
+def _at_home(points: DataFrame, boxes: DataFrame) -> DataFrame:
+    return points.join(boxes.select("cell", F.col("uid").alias("home")), "cell")
+
+
+def core_points(points: DataFrame, eps: float, min_samples: int, numeric_dims: int) -> DataFrame:
+    """Points with ``core``: do posts of weight ``min_samples`` lie within ``eps``?
+
+    Most cells have enough posts in cells that lie in reach as a whole. Only points of the others are compared.
+    """
+    boxes = stored(cell_boxes(points, numeric_dims))
+    pairs = box_tile_pairs(boxes, eps, numeric_dims)
+    sure = over_boxes(boxes.select("uid", "w", "num", "cat"), pairs, sure_neighbours_kernel(eps), "uid bigint, n bigint")
+    crowded = sure.groupBy("uid").agg(F.sum("n").alias("n")).where(F.col("n") >= min_samples).select("uid", F.lit(0).alias("wants"))
+    boxes = stored(boxes.join(crowded, "uid", "left").withColumns(
+        {"wants": F.coalesce("wants", F.lit(1)), "has": F.lit(0)}))
+    asked = stored(over_boxes(boxes.select("uid", "num", "cat", "wants", "has"), pairs, open_pairs_kernel(eps),
+                              "a bigint, b bigint, t double"))
+    placed = _at_home(points, boxes)
+    counts = reached_points(placed, placed, boxes, asked, eps, numeric_dims).groupBy("uid").agg(F.sum("n").alias("n"))
+    found = points.join(boxes.select("cell", "wants"), "cell").join(counts, "uid", "left")
+    return found.withColumn("core", (F.col("wants") == 0) | (F.coalesce("n", F.lit(0)) >= min_samples)).drop("wants", "n")
+
+
+def linked_cores(cores: DataFrame, eps: float, numeric_dims: int) -> DataFrame:
+    """(uid, label) of core points: the smallest ``uid`` that a chain of core points within ``eps`` of the next leads to.
+
+    Cells that lie in reach as a whole are linked first. Points are compared only between cells still apart after that.
+    """
+    boxes = stored(cell_boxes(cores, numeric_dims))
+    pairs = box_tile_pairs(boxes, eps, numeric_dims)
+    nodes = boxes.select(F.col("uid").alias("node"))
+    links = stored(over_boxes(boxes.select("uid", "num", "cat"), pairs, sure_links_kernel(eps), "src bigint, dst bigint"))
+    groups = stored(connected_components(nodes, links).select(F.col("node").alias("uid"), "label"))
+    labelled = boxes.join(groups, "uid").select("uid", "num", "cat", F.col("label").alias("wants"), F.col("label").alias("has"))
+    asked = stored(over_boxes(labelled, pairs, open_pairs_kernel(eps), "a bigint, b bigint, t double"))
+    placed = stored(_at_home(cores, boxes).join(groups.withColumnRenamed("uid", "home"), "home").withColumn("w", F.col("label")))
+    met = reached_points(placed, placed, boxes, asked, eps, numeric_dims)
+    more = placed.select("uid", F.col("label").alias("src")).join(met, "uid").select("src", F.col("lowest").alias("dst"))
+    joined = connected_components(groups.select(F.col("label").alias("node")).distinct(), more)
+    return placed.select("uid", F.col("label").alias("node")).join(joined, "node").select("uid", "label")
+
+
+def lowest_in_reach(queries: DataFrame, cores: DataFrame, eps: float, numeric_dims: int) -> DataFrame:
+    """(uid, cluster): for each query point with a core point within ``eps``, the lowest cluster ``w`` of those.
+
+    A core cell in reach as a whole bounds the cluster of all points of a cell. They are compared only with cells that
+    could hold a lower one.
+    """
+    sides = [with_cells(points, eps, numeric_dims) for points in (queries.withColumn("w", F.lit(0).cast("bigint")), cores)]
+    named = [cell_boxes(points, numeric_dims).withColumn("uid", F.xxhash64("cell", F.lit(side)))
+             for side, points in enumerate(sides)]
+    none, never = F.lit(int(NONE)), F.lit(-1).cast("bigint")
+    boxes = stored(named[0].withColumns({"has": none, "wants": none}).unionByName(
+        named[1].withColumns({"has": F.col("lowest"), "wants": never})))
+    pairs = box_tile_pairs(boxes, eps, numeric_dims)
+    sure = over_boxes(boxes.select("uid", "num", "cat", "has"), pairs, sure_lowest_kernel(eps), "uid bigint, sure bigint")
+    sure = stored(sure.groupBy("uid").agg(F.min("sure").alias("sure")))
+    bounded = boxes.join(sure, "uid", "left").withColumn("wants", F.least("wants", "sure"))
+    asked = stored(over_boxes(bounded.select("uid", "num", "cat", "has", "wants"), pairs, open_pairs_kernel(eps),
+                              "a bigint, b bigint, t double"))
+    asking, known = (points.withColumn("home", F.xxhash64("cell", F.lit(side))) for side, points in enumerate(sides))
+    met = reached_points(asking, known, boxes, asked, eps, numeric_dims).select("uid", F.col("lowest").alias("cluster"))
+    whole = asking.join(sure.withColumnRenamed("uid", "home"), "home").select("uid", F.col("sure").alias("cluster"))
+    return met.unionByName(whole).groupBy("uid").agg(F.min("cluster").alias("cluster"))
+
+
 def clustered_points(vectors: DataFrame, eps: float = EPS, min_samples: int = MIN_SAMPLES,
                      numeric_dims: int = 6) -> tuple[DataFrame, DataFrame]:
     """Density clusters of the distinct vectors, (uid, vec, core, cluster), and the membership (id, uid) of posts.
@@ -768,27 +918,14 @@ def clustered_points(vectors: DataFrame, eps: float = EPS, min_samples: int = MI
     non-core post within ``eps`` of a core takes the lowest such cluster.
     Clusters are numbered by their smallest core id; noise is -1.
     """
-    points, membership, blocks, tiled = _points_and_blocks(vectors, numeric_dims)
-    tps = _radius_tile_pairs(blocks, eps)
-    counts = weighted_neighbour_counts(tiled, blocks, eps, tps)
-    flagged = stored(tiled.join(counts, "uid").withColumn("core", F.col("n") >= F.lit(min_samples)).drop("n"))
-
-    moved = flagged.drop("vec", "w")
-    links = stored(pair_rows(moved, moved, tps).groupBy("batch").applyInPandas(
-        core_links_kernel(eps), "kind int, src bigint, dst bigint"
-    ))
-    cores = flagged.where("core").select(F.col("uid").alias("node"))
-    components = connected_components(cores, links.where("kind = 0"))
-    core_labels = components.select(F.col("node").alias("uid"), "label")
-    border = (
-        links.where("kind = 1")
-        .join(core_labels.select(F.col("uid").alias("dst"), "label"), "dst")
-        .groupBy(F.col("src").alias("uid"))
-        .agg(F.min("label").alias("label"))
-    )
-    ranks = dense_rank_of(core_labels, "label")
-    unit_labels = core_labels.unionByName(border).join(ranks, "label").select("uid", F.col("rank").alias("cluster"))
-    clustered = flagged.join(unit_labels, "uid", "left").select(
+    points, membership = unique_points(vectors, numeric_dims)
+    points = stored(with_cells(points, eps, numeric_dims))
+    flagged = stored(core_points(points, eps, min_samples, numeric_dims))
+    labels = stored(linked_cores(flagged.where("core"), eps, numeric_dims))
+    numbered = stored(labels.join(dense_rank_of(labels, "label"), "label").select("uid", F.col("rank").alias("cluster")))
+    cores = flagged.drop("w").join(numbered.withColumnRenamed("cluster", "w"), "uid").select("uid", "w", "num", "cat")
+    border = lowest_in_reach(flagged.where("NOT core").select("uid", "num", "cat"), cores, eps, numeric_dims)
+    clustered = flagged.join(numbered.unionByName(border), "uid", "left").select(
         "uid", "vec", "core", F.coalesce(F.col("cluster"), F.lit(-1)).cast("bigint").alias("cluster"))
     return clustered, membership
 
@@ -799,52 +936,14 @@ def dbscan(vectors: DataFrame, eps: float = EPS, min_samples: int = MIN_SAMPLES,
     return membership.join(clustered.select("uid", "cluster"), "uid").select("id", "cluster")
 
 
-def lowest_cluster_kernel(eps: float):
-    """Per query point, the lowest value ``w`` of a data point within eps."""
-    eps2, none = eps * eps, np.iinfo(np.int64).max
-
-    def kernel(frame: pd.DataFrame) -> pd.DataFrame:
-        batch = _Batch(frame)
-        uid, value = batch.column("uid"), batch.column("w")
-        lowest = np.full(len(uid), none)
-        for left, right, t in batch.pairs():
-            if right is None or not len(left):
-                continue
-            queries, data = _Leaves(batch.x, left), _Leaves(batch.x, right)
-            reached = _gaps(queries, data)[0] + t <= eps2 + SLACK
-            least = np.minimum.reduceat(value[data.rows], data.starts)
-            for i in range(len(queries)):
-                own = slice(queries.starts[i], queries.ends[i])
-                rows = queries.rows[own]
-                for j in sorted(np.flatnonzero(reached[i]), key=least.__getitem__):
-                    # Leaves come by their lowest value, so the rest cannot improve what all queries have.
-                    if least[j] >= lowest[rows].max():
-                        break
-                    there = slice(data.starts[j], data.ends[j])
-                    within = _within(queries.x[own], data.x[there], eps2 - t) > 0
-                    found = np.where(within, value[data.rows[there]], none).min(axis=1)
-                    lowest[rows] = np.minimum(lowest[rows], found)
-        hit = lowest < none
-        return pd.DataFrame({"uid": uid[hit], "cluster": lowest[hit]})
-
-    return kernel
-
-
 def nearest_clusters(vectors: DataFrame, cores: DataFrame, eps: float = EPS, numeric_dims: int = 6) -> DataFrame:
     """(id, cluster): for each new vector the lowest cluster with a core point within ``eps``, else -1.
 
-    ``cores`` holds the core points of a clustering, (vec, cluster). Only they are searched, block by block as in the
-    clustering itself; nothing is clustered again.
+    ``cores`` holds the core points of a clustering, (vec, cluster). Only they are searched; nothing is clustered again.
     """
     queries, membership = unique_points(vectors, numeric_dims)
-    known = cores.select(F.monotonically_increasing_id().alias("uid"), F.col("cluster").alias("w"), "vec",
+    known = cores.select(F.monotonically_increasing_id().alias("uid"), F.col("cluster").alias("w"),
                          F.slice("vec", 1, numeric_dims).alias("num"),
                          F.slice("vec", numeric_dims + 1, F.size("vec")).alias("cat"))
-    queries, known = stored(queries), stored(known)
-    blocks = stored(block_table(queries.unionByName(known), numeric_dims))
-    asked = tiled_points(queries, blocks)
-    tps = stored(tile_pairs(block_pairs(blocks, eps, left_blocks=asked), symmetric=False))
-    rows = pair_rows(asked.drop("vec"), tiled_points(known, blocks).drop("vec"), tps)
-    found = rows.groupBy("batch").applyInPandas(lowest_cluster_kernel(eps), "uid bigint, cluster bigint")
-    lowest = found.groupBy("uid").agg(F.min("cluster").alias("cluster"))
+    lowest = lowest_in_reach(stored(queries.select("uid", "num", "cat")), stored(known), eps, numeric_dims)
     return membership.join(lowest, "uid", "left").select("id", F.coalesce("cluster", F.lit(-1)).cast("bigint").alias("cluster"))

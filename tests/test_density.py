@@ -104,3 +104,15 @@ def test_points_of_one_block_travel_once(spark):
     _, _, blocks, tiled = density._points_and_blocks(vec, 1)
     rows = density.pair_rows(tiled.drop("vec"), tiled.drop("vec"), density._radius_tile_pairs(blocks, 1.0))
     assert rows.count() == 3000
+
+
+def test_clusters_send_few_points_between_blocks(spark, monkeypatch):
+    """Neighbouring blocks of many close points are linked by their boxes, so no point is compared with another."""
+    compared = []
+    query_rows = density.query_rows
+    monkeypatch.setattr(density, "query_rows", lambda queries, points: compared.append(queries.count()) or query_rows(queries, points))
+    rng = np.random.default_rng(3)
+    x = np.concatenate([rng.random((3000, 2)), np.eye(6)[rng.integers(0, 6, 3000)]], axis=1)
+    clusters = density.dbscan(_vectors(spark, range(3000), x), eps=4.5, numeric_dims=2)
+    assert [tuple(r) for r in clusters.select("cluster").distinct().collect()] == [(0,)]
+    assert compared and sum(compared) == 0
