@@ -879,6 +879,8 @@ def linked_cores(cores: DataFrame, eps: float, numeric_dims: int) -> DataFrame:
     labelled = boxes.join(groups, "uid").select("uid", "num", "cat", F.col("label").alias("wants"), F.col("label").alias("has"))
     asked = stored(over_boxes(labelled, pairs, open_pairs_kernel(eps), "a bigint, b bigint, t double"))
     placed = stored(_at_home(cores, boxes).join(groups.withColumnRenamed("uid", "home"), "home").withColumn("w", F.col("label")))
+    if asked.isEmpty():
+        return placed.select("uid", "label")
     met = reached_points(placed, placed, boxes, asked, eps, numeric_dims)
     more = placed.select("uid", F.col("label").alias("src")).join(met, "uid").select("src", F.col("lowest").alias("dst"))
     joined = connected_components(groups.select(F.col("label").alias("node")).distinct(), more)
