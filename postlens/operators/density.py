@@ -44,7 +44,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlens.session import fresh_dir
+from postlens.session import stored
 
 EPS = 4.5
 MIN_SAMPLES = 28
@@ -62,16 +62,6 @@ MAX_BLOCKS = 100_000
 NONE = np.iinfo(np.int64).max
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """Write ``df`` to a new folder of the shared checkpoint storage and read it back, which cuts the lineage.
-
-    Files are written after adaptive execution has merged small partitions, so small tables stay cheap to read.
-    """
-    path = fresh_dir(df.sparkSession, "density")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 # ---------------------------------------------------------------------------
 # Points, blocks and tile pairs
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from compare import assert_same
 from postlens.operators import age_labels, confidence, validation, wording
 from postlens.plans import advice
+from postlens.session import checkpoint_root
 from postlens.sources.tables import POSTS_DDL, RAW_POSTS_DDL
 
 
@@ -87,6 +88,21 @@ def test_unlike_posts_with_a_common_rare_word_leave_the_join_early(spark):
     assert wording._similar_sets(twins, 80).count() == 300
 
 
+def test_repeats_are_found_with_less_scratch_space_than_the_texts(spark):
+    """Made-up posts that draw on few words: what is stored of them takes less room than their texts."""
+    def scratch():
+        return sum(os.path.getsize(os.path.join(folder, name)) for folder, _, names in os.walk(
+            checkpoint_root(spark).removeprefix("file:")) for name in names)
+
+    words = F.transform(F.sequence(F.lit(1), F.lit(60)), lambda k: F.concat(F.lit("word"), F.pmod(F.xxhash64("id", k), F.lit(500))))
+    posts = spark.range(0, 6000, 1, 2).select(
+        "id", F.lit("A").alias("author"), F.concat(F.lit("l"), F.col("id") % 300).alias("author_link"), F.array_join(words, " ").alias("text"),
+        F.lit(None).cast("timestamp_ntz").alias("date"), *[F.lit(1).cast("bigint").alias(c) for c in ("likes", "comments", "shares")])
+    before = scratch()
+    assert wording.republished_posts(posts).count() == 0
+    assert 0 < scratch() - before < posts.agg(F.sum(F.octet_length("text"))).first()[0]
+
+
 def test_slot_ranges_match_a_plain_bootstrap(spark):
     rng = np.random.default_rng(3)
     slot = rng.integers(0, 3, 120)
