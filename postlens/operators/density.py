@@ -67,20 +67,22 @@ NONE = np.iinfo(np.int64).max
 
 
 def unique_points(vectors: DataFrame, numeric_dims: int) -> tuple[DataFrame, DataFrame]:
-    """Collapse identical vectors: (uid, w, vec, num, cat) and the membership (id, uid).
+    """Collapse identical vectors: stored (uid, w, vec, num, cat) and the membership (id, uid).
 
-    ``uid`` is the smallest post id holding the vector and ``w`` the number
-    of posts holding it. The aggregation combines map-side, and the
-    membership join is an equi-join that adaptive execution can split when
-    one vector is very frequent.
+    ``uid`` is the smallest post id holding the vector and ``w`` the number of posts holding it. The aggregation combines
+    map-side. The membership join goes by a hash, as sorting whole vectors takes most of the time of a clustering; adaptive
+    execution can split it when one vector is very frequent.
     """
     points = vectors.groupBy("features").agg(F.min("id").alias("uid"), F.count(F.lit(1)).alias("w"))
-    points = points.select(
+    points = stored(points.select(
         "uid", "w", F.col("features").alias("vec"),
         F.slice("features", 1, numeric_dims).alias("num"),
         F.slice("features", numeric_dims + 1, F.size("features")).alias("cat"),
-    )
-    membership = vectors.join(points.select(F.col("vec").alias("features"), "uid"), "features").select("id", "uid")
+    ))
+    named = points.select(F.xxhash64("vec").alias("hash"), "vec", "uid")
+    # Written as two bounds, equality of the vectors stays out of the sort keys.
+    same = (F.col("features") >= F.col("vec")) & (F.col("features") <= F.col("vec"))
+    membership = vectors.withColumn("hash", F.xxhash64("features")).join(named, "hash").where(same).select("id", "uid")
     return points, membership
 
 
@@ -565,7 +567,6 @@ def reached_kernel(eps: float):
 
 def _points_and_blocks(vectors: DataFrame, numeric_dims: int):
     points, membership = unique_points(vectors, numeric_dims)
-    points = stored(points)
     blocks = stored(block_table(points, numeric_dims))
     return points, membership, blocks, tiled_points(points, blocks)
 
@@ -911,8 +912,7 @@ def clustered_points(vectors: DataFrame, eps: float = EPS, min_samples: int = MI
     Clusters are numbered by their smallest core id; noise is -1.
     """
     points, membership = unique_points(vectors, numeric_dims)
-    points = stored(with_cells(points, eps, numeric_dims))
-    flagged = stored(core_points(points, eps, min_samples, numeric_dims))
+    flagged = stored(core_points(with_cells(points, eps, numeric_dims), eps, min_samples, numeric_dims))
     labels = stored(linked_cores(flagged.where("core"), eps, numeric_dims))
     numbered = stored(labels.join(dense_rank_of(labels, "label"), "label").select("uid", F.col("rank").alias("cluster")))
     cores = flagged.drop("w").join(numbered.withColumnRenamed("cluster", "w"), "uid").select("uid", "w", "num", "cat")
@@ -937,5 +937,5 @@ def nearest_clusters(vectors: DataFrame, cores: DataFrame, eps: float = EPS, num
     known = cores.select(F.monotonically_increasing_id().alias("uid"), F.col("cluster").alias("w"),
                          F.slice("vec", 1, numeric_dims).alias("num"),
                          F.slice("vec", numeric_dims + 1, F.size("vec")).alias("cat"))
-    lowest = lowest_in_reach(stored(queries.select("uid", "num", "cat")), stored(known), eps, numeric_dims)
+    lowest = lowest_in_reach(queries.select("uid", "num", "cat"), stored(known), eps, numeric_dims)
     return membership.join(lowest, "uid", "left").select("id", F.coalesce("cluster", F.lit(-1)).cast("bigint").alias("cluster"))

@@ -37,19 +37,15 @@ def encode_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segment.encode_features(_features(spark, tables_dir))
 
 
-def _vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _vectors(spark: SparkSession, tables_dir: str, features: DataFrame | None = None) -> DataFrame:
     """Encoded vectors, written under the shared folder and read back.
 
-    Encoding reads the features three times (levels, moments, vectors), so
-    they are cached for the duration of this job and released after it.
+    Encoding reads the features three times (levels, moments, vectors), so they start from stored ``features``.
     """
-    features = _features(spark, tables_dir).persist()
-    try:
-        with new_output(spark, tables_dir, "segmentation", "vectors") as path:
-            segment.encode_features(features).write.parquet(path)
-            return spark.read.parquet(path)
-    finally:
-        features.unpersist()
+    features = segmentation_features(spark, tables_dir) if features is None else features
+    with new_output(spark, tables_dir, "segmentation", "vectors") as path:
+        segment.encode_features(features).write.parquet(path)
+        return spark.read.parquet(path)
 
 
 def k_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,7 +68,7 @@ def cluster_posts(features: DataFrame, vectors: DataFrame, path: str) -> DataFra
 def segment_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Density cluster of every enriched post; the clustered posts are written as Parquet."""
     features = segmentation_features(spark, tables_dir)
-    vectors = _vectors(spark, tables_dir)
+    vectors = _vectors(spark, tables_dir, features)
     with new_output(spark, tables_dir, "segmentation", "clustered_posts") as path:
         return cluster_posts(features, vectors, path)
 

@@ -116,3 +116,16 @@ def test_clusters_send_few_points_between_blocks(spark, monkeypatch):
     clusters = density.dbscan(_vectors(spark, range(3000), x), eps=4.5, numeric_dims=2)
     assert [tuple(r) for r in clusters.select("cluster").distinct().collect()] == [(0,)]
     assert compared and sum(compared) == 0
+
+
+def test_posts_find_their_vector_without_sorting_vectors(spark):
+    vec = _vectors(spark, range(200), (np.arange(200) // 4 % 25 - 12.0)[:, None])
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        points, membership = density.unique_points(vec, 1)
+        assert "Sort [features" not in membership._jdf.queryExecution().executedPlan().toString()
+        assert {(r.id, r.uid) for r in membership.collect()} == {(k, k // 4 % 25 * 4) for k in range(200)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert {r.w for r in points.collect()} == {8}
