@@ -6,9 +6,9 @@ secret from its shape, its neighbours and traits of the whole file, and so also
 finds secrets that no pattern describes. It is trained on the patterns' own
 finds in a bounded sample of documents.
 
-A token can be part of a secret only if it holds a digit. All others are
-outside, which cuts the chain into short independent runs, each decoded exactly
-by the Viterbi algorithm.
+Every token of a text can be part of a secret. Most are so plainly outside that
+no labels of their neighbours could change it; these cut the chain into short
+independent runs, each decoded exactly by the Viterbi algorithm.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ import hashlib
 import random
 import re
 import string
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -36,17 +35,34 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")
 MIN_ASSIGNED, MIN_ACCESS = 12, 18
 
-_DIGIT = re.compile(r"[0-9]")
-_TOKEN_TAIL = re.compile(r"[A-Za-z0-9+/_.=-]*")
-_WORD_BEFORE = re.compile(r"(\S{0,24})\s*\Z")
-_WORD_AFTER = re.compile(r"\s*(\S{0,24})")
 _KEY_LETTERS = string.ascii_letters + string.digits
-_TOKEN_LETTERS = _KEY_LETTERS + "+/_.=-"
+_MARKS = "+/_.=-"
+
+
+def _kinds(code: int) -> tuple[int, int]:
+    """Bits for what a character is (upper, lower, digit, each mark), and its kind: 0 for none, 1 for space, 2 and up in tokens.
+
+    All characters beyond ASCII have code 128.
+    """
+    letter = chr(code) if code < 128 else ""
+    groups = (string.ascii_uppercase, string.ascii_lowercase, string.digits, *_MARKS)
+    bits = [k for k, group in enumerate(groups) if letter and letter in group]
+    return sum(1 << k for k in bits), 2 + min(bits[0], 3) if bits else int(letter.isspace())
+
+
+_BITS = np.array([_kinds(code)[0] for code in range(129)], np.int32)
+_KIND = bytes(_kinds(code)[1] if code <= 128 else 0 for code in range(256))
+# Vowels and hexadecimal digits, to be counted in one sum with the changes of kind.
+_COUNTED = np.array([(chr(code) in "aeiouyAEIOUY") << 20 | (chr(code) in "0123456789abcdef") << 40 for code in range(129)])
 
 OUTSIDE, BEGIN, INSIDE = 0, 1, 2
-FEATURE_BITS = 12
 MAX_TRAINING_DOCS = 4000
 MAX_TRAINING_RUNS = 20_000
+RUN_TOKENS = 8
+# Runs without a secret that each training document shows at most.
+PLAIN_RUNS = 1
+# How many values each feature of a token has, see `token_features`.
+FEATURE_SIZES = (1, 6, 48, 12, 64, 54, 54, 129, 1024, 1024, 2, 2, 2)
 
 Span = tuple[int, int, int]  # start, kind, end
 
@@ -63,47 +79,53 @@ def pattern_spans(text: str, lowered: str | None = None) -> list[Span]:
     return sorted(spans)
 
 
-def token_runs(text: str) -> Iterator[list[tuple[int, int]]]:
-    """Runs of neighbouring tokens that hold a digit; a token without one, or a letter between, ends a run."""
-    run: list[tuple[int, int]] = []
-    at = 0
-    while digit := _DIGIT.search(text, at):
-        start = at + len(text[at: digit.start()].rstrip(_TOKEN_LETTERS))
-        end = _TOKEN_TAIL.match(text, digit.start()).end()
-        if run and any(c.isalnum() for c in text[run[-1][1]: start]):
-            yield run
-            run = []
-        run.append((start, end))
-        at = end
-    if run:
-        yield run
-
-
-def _features(text: str, run: list[tuple[int, int]], traits: list[str]) -> list[list[int]]:
-    """Hashed features of each token of a run: shape, neighbouring words, traits of the file."""
-    rows = []
-    for k, (start, end) in enumerate(run):
-        token = text[start:end]
-        shape = "".join(name for name, test in (("u", str.isupper), ("l", str.islower)) if any(map(test, token)))
-        before = _WORD_BEFORE.search(text[max(0, start - 32): start])
-        further = _WORD_BEFORE.search(text[max(0, start - 64): max(0, start - 32) + before.start()])
-        size = min(len(token), 48).bit_length() if len(token) < 12 else 12 + min(len(token), 60) // 4
-        names = [
-            "bias", f"size={size}", f"shape={shape}{size}", f"hex={not token.strip('0123456789abcdef')}{size > 14}",
-            f"digits={token.isdigit()}{size}", f"marks={sorted(set(re.sub('[A-Za-z0-9]', '', token)))}",
-            f"variety={len(set(token)) * 4 // max(4, min(len(token), 32))}",
-            f"before={re.sub('[^a-z=:]', '', before[1].lower())[-12:]}",
-            f"further={re.sub('[^a-z=:]', '', further[1].lower())[-12:]}",
-            f"after={_WORD_AFTER.match(text, end)[1][:1]}", f"place={min(k, 3)}", *traits,
-        ]
-        rows.append([zlib.crc32(name.encode()) >> (32 - FEATURE_BITS) for name in names])
-    return rows
-
-
-def _traits(lowered: str) -> list[str]:
-    """Traits of the whole file."""
-    return [f"named={any(word in lowered for word in KEYWORDS)}", f"assigns={'=' in lowered}",
-            f"braces={'{' in lowered}"]
+def token_features(text: str, lowered: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All tokens of a text: their starts, ends and features, and whether a letter beyond ASCII parts them from the next one.
+
+    Features are the size, the shape, the next character, the two tokens before, and traits of the whole file.
+    """
+    codes = np.minimum(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32), 128).astype(np.uint8)
+    kinds = np.frombuffer(codes.tobytes().translate(_KIND), np.uint8)
+    edges = np.flatnonzero(np.diff(kinds > 1, prepend=False, append=False))
+    starts, ends = edges[::2], edges[1::2]
+    if not len(starts):
+        return starts, ends, np.zeros((0, len(FEATURE_SIZES)), np.int64), np.zeros(0, bool)
+    length = ends - starts
+    size = np.minimum(length, 20) // 4
+    # A text that ends with a token has no edge to give for its end.
+    within = edges[: len(edges) - (ends[-1] == len(codes))]
+    bits = np.bitwise_or.reduceat(_BITS[codes], within)[::2]
+    counted = _COUNTED[codes]
+    counted[1:] += kinds[1:] != kinds[:-1]
+    counts = np.add.reduceat(counted, within)[::2]
+    # The first character of a token is no change of kind within it.
+    turns = (counts & 0xFFFFF) - (starts > 0)
+    vowels, hexadecimal = counts >> 20 & 0xFFFFF, counts >> 40
+    solid = np.flatnonzero(kinds != 1)
+    after = np.append(codes[solid], 0)[np.searchsorted(solid, ends)].astype(np.int64)
+    after[np.append(kinds[solid], 0)[np.searchsorted(solid, ends)] > 1] = 1
+    tail = after.astype(np.uint64)
+    for back in range(1, 9):
+        # Letters count alike in either case.
+        letters = np.where(length >= back, codes[np.maximum(ends - back, 0)] | 32, 0)
+        tail = tail * np.uint64(257) + letters.astype(np.uint64)
+    context = np.concatenate([[0, 0], (tail * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(54)).astype(np.int64)])
+    columns = [
+        0, size, (bits & 7) * 6 + size, (hexadecimal == length) * 6 + size, bits >> 3,
+        turns * 8 // length * 6 + size, vowels * 8 // length * 6 + size,
+        after, context[1:-1], context[:-2], *_traits(lowered),
+    ]
+    features = np.empty((len(starts), len(columns)), np.int64)
+    for k, (column, first) in enumerate(zip(columns, np.cumsum((0, *FEATURE_SIZES)))):
+        features[:, k] = column + first
+    foreign = np.flatnonzero(codes == 128)
+    parted = np.searchsorted(foreign, ends) < np.searchsorted(foreign, np.append(starts[1:], len(codes)))
+    return starts, ends, features, parted
+
+
+def _traits(lowered: str) -> list[bool]:
+    """Traits of the whole file: does it name secrets, assign values, hold braces?"""
+    return [any(word in lowered for word in KEYWORDS), "=" in lowered, "{" in lowered]
 
 
 @dataclass
@@ -113,9 +135,25 @@ class TokenTagger:
     emit: np.ndarray
     move: np.ndarray
 
-    def decode(self, features: list[list[int]]) -> list[int]:
+    def open_tokens(self, scores: np.ndarray) -> np.ndarray:
+        """Tokens that may be part of a secret.
+
+        For the others, any labelling of the text gets better when the token becomes outside and a secret that went on
+        after it begins anew there.
+        """
+        anew = (self.move[BEGIN] - self.move[INSIDE]).min()
+        ahead = np.append(scores[1:, BEGIN] - scores[1:, INSIDE], 0.0)[:len(scores)] + anew
+        gain = np.full(len(scores), np.inf)
+        for label in (BEGIN, INSIDE):
+            before = (self.move[:, OUTSIDE] - self.move[:, label]).min()
+            for following, instead in ((OUTSIDE, OUTSIDE), (BEGIN, BEGIN), (INSIDE, BEGIN)):
+                moved = before + self.move[OUTSIDE, instead] - self.move[label, following]
+                more = ahead if following == INSIDE else 0.0
+                gain = np.minimum(gain, scores[:, OUTSIDE] - scores[:, label] + moved + more)
+        return np.flatnonzero(gain <= 1e-9)
+
+    def decode(self, scores: np.ndarray) -> list[int]:
         """The most probable labels of a run (Viterbi); the run lies between outside tokens."""
-        scores = [self.emit[row].sum(axis=0) for row in features]
         best = scores[0] + self.move[OUTSIDE]
         back = []
         for score in scores[1:]:
@@ -127,6 +165,14 @@ class TokenTagger:
             labels.append(int(step[labels[-1]]))
         return labels[::-1]
 
+    def labels(self, features: np.ndarray, parted: np.ndarray) -> dict[int, int]:
+        """The most probable labels of a text's tokens, by number; those not named are outside."""
+        scores = self.emit[features].sum(axis=1)
+        maybe = self.open_tokens(scores)
+        cuts = np.flatnonzero((np.diff(maybe) > 1) | parted[maybe[:-1]]) + 1
+        return {int(k): label for run in np.split(maybe, cuts) if len(run)
+                for k, label in zip(run, self.decode(scores[run])) if label != OUTSIDE}
+
 
 def fit(runs: list[tuple[list[list[int]], list[int]]], rounds: int = 150, rate: float = 0.1,
         decay: float = 1e-3) -> TokenTagger:
@@ -138,7 +184,7 @@ def fit(runs: list[tuple[list[list[int]], list[int]]], rounds: int = 150, rate:
     pieces = [(f[k: k + 16], y[k: k + 16]) for f, y in runs for k in range(0, len(y), 16)]
     barred = np.zeros((3, 3))
     barred[OUTSIDE, INSIDE] = -1e4
-    emit, move = np.zeros((1 << FEATURE_BITS, 3)), np.zeros((3, 3))
+    emit, move = np.zeros((sum(FEATURE_SIZES), 3)), np.zeros((3, 3))
     emit[:, OUTSIDE] = 1e-3
     if not pieces:
         return TokenTagger(emit, move + barred)
@@ -183,38 +229,45 @@ def fit(runs: list[tuple[list[list[int]], list[int]]], rounds: int = 150, rate:
     return TokenTagger(emit, move + barred)
 
 
-def _labelled_runs(text: str) -> Iterator[tuple[list[list[int]], list[int]]]:
-    """Runs of a text, labelled by the fixed patterns."""
+def _labelled_runs(text: str, plain: int | None = None) -> Iterator[tuple[list[list[int]], list[int]]]:
+    """Runs of a text's tokens, labelled by the fixed patterns; of those without a secret at most ``plain``.
+
+    Those with the longest tokens are taken, as they are the hardest to tell from secrets.
+    """
     lowered = text.lower()
-    spans, traits = pattern_spans(text, lowered), _traits(lowered)
-    for run in token_runs(text):
-        labels = []
-        for start, end in run:
-            inside = [s for s in spans if s[0] < end and start < s[2]]
-            goes_on = any(s[0] < start and labels and labels[-1] != OUTSIDE and s[0] < run[len(labels) - 1][1]
-                          for s in inside)
-            labels.append(INSIDE if goes_on else BEGIN if inside else OUTSIDE)
-        yield _features(text, run, traits), labels
-        if BEGIN in labels:
-            # The patterns know few alphabets. Shown again in mixed letters and
-            # digits, their finds teach the shape of keys of other makes.
-            start, end = run[labels.index(BEGIN)]
-            redrawn = "".join(random.Random(text[start:end]).choices(_KEY_LETTERS, k=end - start))
-            if _DIGIT.search(redrawn):
-                yield _features(text[:start] + redrawn + text[end:], run, traits), labels
+    starts, ends, features, _ = token_features(text, lowered)
+    # A find ends with the secret itself, which is one token.
+    secret = {int(np.searchsorted(starts, end - 1, side="right")) - 1 for _, _, end in pattern_spans(text, lowered)}
+    telling = {k // RUN_TOKENS for k in secret}
+    others = [k for k in range(-(-len(starts) // RUN_TOKENS)) if k not in telling]
+    if plain is not None and len(others) > plain:
+        longest = np.maximum.reduceat(ends - starts, np.arange(0, len(starts), RUN_TOKENS))
+        others = sorted(others, key=lambda run: -longest[run])[:plain]
+    redrawn = text
+    for k in sorted(secret):
+        # The patterns know few alphabets. Shown again in mixed letters, with and without digits, their finds teach the
+        # shape of keys of other makes.
+        draw = random.Random(text[starts[k]: ends[k]])
+        letters = draw.choice((_KEY_LETTERS, string.ascii_letters))
+        redrawn = redrawn[:starts[k]] + "".join(draw.choices(letters, k=int(ends[k] - starts[k]))) + redrawn[ends[k]:]
+    again = token_features(redrawn, lowered)[2] if secret else features
+    for run in sorted([*telling, *others]):
+        tokens = range(run * RUN_TOKENS, min(len(starts), (run + 1) * RUN_TOKENS))
+        labels = [BEGIN if k in secret else OUTSIDE for k in tokens]
+        for shown in (features, again) if run in telling else (features,):
+            yield shown[tokens.start: tokens.stop].tolist(), labels
 
 
 def train(docs: DataFrame, max_docs: int = MAX_TRAINING_DOCS, max_runs: int = MAX_TRAINING_RUNS) -> TokenTagger:
-    """Train the tagger on about ``max_docs`` documents that hold a digit, and at most ``max_runs`` of their runs."""
-    texts = docs.select("text").filter(F.col("text").rlike("[0-9]"))
-    total = docs.count()
-    share = min(1.0, 4 * max_docs / max(1, total))
+    """Train the tagger on about ``max_docs`` documents, and at most ``max_runs`` of their runs."""
+    texts = docs.select("text").filter(F.length("text") > 0)
+    share = min(1.0, max_docs / max(1, docs.count()))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch.column("text")):
                 for text in part:
-                    runs = [r for _, r in zip(range(50), _labelled_runs(text))]
+                    runs = [r for _, r in zip(range(50), _labelled_runs(text, PLAIN_RUNS))]
                     yield pa.RecordBatch.from_pydict({
                         "features": pa.array([f for f, _ in runs], pa.list_(pa.list_(pa.int32()))),
                         "labels": pa.array([y for _, y in runs], pa.list_(pa.int32()))})
@@ -227,18 +280,11 @@ def train(docs: DataFrame, max_docs: int = MAX_TRAINING_DOCS, max_runs: int = MA
 def secret_spans(text: str, tagger: TokenTagger) -> list[Span]:
     """Pattern spans, and the tagger's where no pattern span overlaps them."""
     lowered = text.lower()
-    spans, traits = pattern_spans(text, lowered), None
-    tagged = []
-    for run in token_runs(text):
-        traits = traits or _traits(lowered)
-        start = None
-        labels = tagger.decode(_features(text, run, traits))
-        for k, (label, (begin, end)) in enumerate(zip(labels, run)):
-            if label != OUTSIDE:
-                start = begin if label == BEGIN or start is None else start
-                if k + 1 == len(run) or labels[k + 1] != INSIDE:
-                    tagged.append((start, 3, end))
-                    start = None
+    spans = pattern_spans(text, lowered)
+    starts, ends, features, parted = token_features(text, lowered)
+    tagged: list[Span] = []
+    for k, label in tagger.labels(features, parted).items():
+        tagged.append((int(starts[k]) if label == BEGIN else tagged.pop()[0], 3, int(ends[k])))
     return sorted(spans + [t for t in tagged if not any(s[0] < t[2] and t[0] < s[2] for s in spans)])
 
 
